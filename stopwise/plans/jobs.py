@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stopwise.operators import delays as D
 from stopwise.operators import events as E
 from stopwise.operators import reports as R
+from stopwise.operators import transfers as T
 from stopwise.plans.workspace import run_dir, stored_table
 from stopwise.sources import feed as S
 from stopwise.sources.delay_feed import read_delay_reports, report_quality
@@ -266,3 +267,56 @@ def rule_risk_run(spark: SparkSession, feed_dir: str) -> DataFrame:
     write_csv(summary, f"{out}/summary")
     write_csv(R.stop_hotspots(scored), f"{out}/stop_map")
     return summary
+
+
+# ---------------------------------------------------------------- transfers
+
+def _pairs(spark: SparkSession, feed_dir: str, mode: str) -> DataFrame:
+    return T.transfer_pairs(labelled_events(spark, feed_dir), mode)
+
+
+def transfer_pairs_nearest(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return _pairs(spark, feed_dir, "nearest")
+
+
+def transfer_pairs_first_eligible(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return _pairs(spark, feed_dir, "first_eligible")
+
+
+def transfer_reliability(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return T.transfer_reliability(_pairs(spark, feed_dir, "nearest"))
+
+
+def fragile_transfers(spark: SparkSession, feed_dir: str, k: int = 10) -> DataFrame:
+    return T.fragile_transfers(T.transfer_reliability(_pairs(spark, feed_dir, "nearest")), k)
+
+
+def cap_transfer_pairs(spark: SparkSession, feed_dir: str, cap: int = T.TRANSFER_CAP) -> DataFrame:
+    capped = T.cap_transfer_pairs(_pairs(spark, feed_dir, "nearest"), cap)
+    return capped.select("stop_id", "in_trip_id", "in_stop_sequence", "out_trip_id", "out_stop_sequence",
+                         "transfer_success", "wait_minutes_sched", "wait_minutes_effective")
+
+
+def transfer_reliability_run(spark: SparkSession, feed_dir: str, k: int = 10) -> DataFrame:
+    """Batch transfer job: writes the per-group report and the fragile list as CSV.
+
+    The job stores the pairs once; a failure is reported and the returned
+    table is empty, so the rest of a batch run goes on.
+    """
+    out = run_dir(spark, "transfer_risk")
+    try:
+        pairs_path = f"{out}/pairs"
+        _pairs(spark, feed_dir, "nearest").write.mode("overwrite").parquet(pairs_path)
+        rel = T.transfer_reliability(spark.read.parquet(pairs_path))
+        write_csv(rel, f"{out}/transfer_risk")
+        write_csv(T.fragile_transfers(spark.read.csv(f"{out}/transfer_risk", header=True,
+                                                     schema=RELIABILITY_SCHEMA), k), f"{out}/fragile")
+        return spark.read.csv(f"{out}/transfer_risk", header=True, schema=RELIABILITY_SCHEMA)
+    except Exception as exc:
+        import logging
+        logging.getLogger(__name__).error("transfer job failed: %s", exc)
+        return spark.createDataFrame([], RELIABILITY_SCHEMA)
+
+
+RELIABILITY_SCHEMA = ("stop_id string, in_route_id string, out_route_id string, success_rate double, "
+                      "avg_wait_sched double, n_pairs bigint")
