@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stopwise.operators import delays as D
 from stopwise.operators import events as E
 from stopwise.operators import reports as R
+from stopwise.operators import scenarios as X
 from stopwise.operators import transfers as T
 from stopwise.plans.workspace import run_dir, stored_table
 from stopwise.sources import feed as S
@@ -320,3 +321,25 @@ def transfer_reliability_run(spark: SparkSession, feed_dir: str, k: int = 10) ->
 
 RELIABILITY_SCHEMA = ("stop_id string, in_route_id string, out_route_id string, success_rate double, "
                       "avg_wait_sched double, n_pairs bigint")
+
+
+# ---------------------------------------------------------------- what-if edits
+
+def pad_dwell(spark: SparkSession, feed_dir: str, route_id: str | None = EXAMPLE_ROUTE,
+              minutes: float = 1.0) -> DataFrame:
+    out = X.pad_dwell(stop_events(spark, feed_dir), route_id, minutes)
+    return out.select(*E.EVENT_KEY, "route_id", "dwell_time_seconds", "long_dwell", "dwell_time_normalized",
+                      "total_dwell_time")
+
+
+def retime_departures(spark: SparkSession, feed_dir: str, route_id: str | None = EXAMPLE_ROUTE,
+                      minutes: float = 1.0) -> DataFrame:
+    out = X.retime_departures(stop_events(spark, feed_dir), route_id, minutes)
+    return out.select(*E.EVENT_KEY, "route_id", "departure_s", "travel_time_seconds", "speed_kmh",
+                      "speed_normalized", "slow_speed")
+
+
+def stagger_trips(spark: SparkSession, feed_dir: str, route_id: str = EXAMPLE_ROUTE,
+                  factor: float = 0.9) -> DataFrame:
+    out = X.stagger_trips(stop_events(spark, feed_dir), route_id, factor)
+    return out.select(*E.EVENT_KEY, "departure_s", "travel_time_seconds", "speed_kmh", "speed_normalized")
