@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from stopwise.operators import delays as D
 from stopwise.operators import events as E
+from stopwise.operators import evaluation as V
+from stopwise.operators import features as FT
 from stopwise.operators import reports as R
 from stopwise.operators import scenarios as X
 from stopwise.operators import transfers as T
@@ -343,3 +345,102 @@ def stagger_trips(spark: SparkSession, feed_dir: str, route_id: str = EXAMPLE_RO
                   factor: float = 0.9) -> DataFrame:
     out = X.stagger_trips(stop_events(spark, feed_dir), route_id, factor)
     return out.select(*E.EVENT_KEY, "departure_s", "travel_time_seconds", "speed_kmh", "speed_normalized")
+
+
+# ---------------------------------------------------------------- features
+
+def id_dictionaries(spark: SparkSession, feed_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Route and stop dictionaries (id, code, freq), stored once per feed."""
+    ev = stop_events(spark, feed_dir)
+    routes_d = stored_table(spark, "route_dictionary", feed_dir, lambda: FT.id_dictionary(ev, "route_id"))
+    stops_d = stored_table(spark, "stop_dictionary", feed_dir, lambda: FT.id_dictionary(ev, "stop_id"))
+    return routes_d, stops_d
+
+
+def id_codes_frequencies(spark: SparkSession, feed_dir: str) -> DataFrame:
+    rd, sd = id_dictionaries(spark, feed_dir)
+    return FT.encode_ids(stop_events(spark, feed_dir), rd, sd).select(
+        *E.EVENT_KEY, "route_id_code", "stop_id_code", "route_freq", "stop_freq")
+
+
+def training_table(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The stored training table: key, 34 features and the label for every event."""
+    def build():
+        rd, sd = id_dictionaries(spark, feed_dir)
+        return FT.training_table(FT.encode_ids(labelled_events(spark, feed_dir), rd, sd))
+    return stored_table(spark, "training_table", feed_dir, build)
+
+
+def build_training_table(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return training_table(spark, feed_dir)
+
+
+def align_features(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return FT.align_features(training_table(spark, feed_dir), FT.FEATURES).select(*E.EVENT_KEY, "features")
+
+
+def class_weights(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return FT.class_weights(labelled_events(spark, feed_dir))
+
+
+def stratified_split(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return FT.stratified_split(labelled_events(spark, feed_dir).select(*E.EVENT_KEY, "delay_target"))
+
+
+def stratified_cap(spark: SparkSession, feed_dir: str, cap: int = FT.TRAINING_CAP) -> DataFrame:
+    return FT.stratified_cap(labelled_events(spark, feed_dir).select(*E.EVENT_KEY, "delay_target"), cap=cap)
+
+
+def standardize_features(spark: SparkSession, feed_dir: str) -> DataFrame:
+    table = FT.stratified_split(training_table(spark, feed_dir))
+    stats = FT.scaling_stats(table.where(~F.col("is_test")))
+    stats.write.mode("overwrite").parquet(run_dir(spark, "scaling_stats"))
+    return FT.standardize(table, stats).select(*E.EVENT_KEY, "is_test", "features")
+
+
+# ---------------------------------------------------------------- evaluation of rule scores
+
+def rule_score_pairs(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """(score, actual): tiered rule risk against the observed delay label, per event."""
+    return D.tiered_risk(labelled_events(spark, feed_dir)).select(
+        F.col("delay_risk").alias("score"), F.col("delay_target").alias("actual"))
+
+
+def confusion_matrix(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return V.confusion_matrix(rule_score_pairs(spark, feed_dir))
+
+
+def class_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return V.class_report(rule_score_pairs(spark, feed_dir))
+
+
+def roc_curve(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return V.roc_curve(rule_score_pairs(spark, feed_dir))
+
+
+def roc_auc(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return V.roc_auc(rule_score_pairs(spark, feed_dir))
+
+
+def pr_curve(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return V.pr_curve(rule_score_pairs(spark, feed_dir)).select("threshold", "precision", "recall")
+
+
+def average_precision(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return V.average_precision(rule_score_pairs(spark, feed_dir))
+
+
+def best_f1_threshold(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return V.best_f1_threshold(rule_score_pairs(spark, feed_dir))
+
+
+def brier_score(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return V.brier_score(rule_score_pairs(spark, feed_dir))
+
+
+def reliability_curve(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return V.reliability_curve(rule_score_pairs(spark, feed_dir))
+
+
+def calibrate_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return V.calibrate_scores(rule_score_pairs(spark, feed_dir))
