@@ -15,13 +15,14 @@ from stopwise.operators import delays as D
 from stopwise.operators import events as E
 from stopwise.operators import evaluation as V
 from stopwise.operators import features as FT
+from stopwise.operators import model as M
 from stopwise.operators import reports as R
 from stopwise.operators import scenarios as X
 from stopwise.operators import transfers as T
 from stopwise.plans.workspace import run_dir, stored_table
 from stopwise.sources import feed as S
 from stopwise.sources.delay_feed import read_delay_reports, report_quality
-from stopwise.sources.report_files import write_csv
+from stopwise.sources.report_files import write_csv, write_metrics
 
 EXAMPLE_ROUTE = "10000"
 EXAMPLE_HOURS = (7, 8, 17)
@@ -444,3 +445,98 @@ def reliability_curve(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def calibrate_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
     return V.calibrate_scores(rule_score_pairs(spark, feed_dir))
+
+
+# ---------------------------------------------------------------- delay model
+
+_BUNDLES: dict[tuple[str, str, str], object] = {}
+
+
+def model_bundle(spark: SparkSession, feed_dir: str, model_type: str = "weighted"):
+    """Train (once per application, feed and preset) and save a model bundle; returns (bundle, path)."""
+    key = (spark.sparkContext.applicationId, feed_dir, str(model_type))
+    if key not in _BUNDLES:
+        rd, sd = id_dictionaries(spark, feed_dir)
+        bundle = M.train_bundle(spark, training_table(spark, feed_dir), rd, sd, model_type)
+        path = M.save_bundle(spark, bundle, run_dir(spark, f"model_{M.preset(model_type).name}"))
+        write_metrics(spark, bundle.meta["metrics"], f"{path}/metrics")
+        _BUNDLES[key] = (bundle, path)
+    return _BUNDLES[key]
+
+
+METRIC_SCHEMA = ("model_type string, n_train bigint, n_test bigint, roc_auc double, average_precision double, "
+                 "brier double, threshold double")
+
+
+def _metrics_row(spark: SparkSession, bundle) -> DataFrame:
+    m = bundle.meta["metrics"]
+    row = (m["model_type"], m["n_train"], m["n_test"], m["roc_auc"], m["average_precision"], m["brier"],
+           m["threshold"])
+    return spark.createDataFrame([row], METRIC_SCHEMA)
+
+
+def train_weighted_gbt(spark: SparkSession, feed_dir: str) -> DataFrame:
+    bundle, _ = model_bundle(spark, feed_dir, "weighted")
+    return _metrics_row(spark, bundle)
+
+
+def train_plain_gbt(spark: SparkSession, feed_dir: str) -> DataFrame:
+    bundle, _ = model_bundle(spark, feed_dir, "plain")
+    return _metrics_row(spark, bundle)
+
+
+def grid_search_cv(spark: SparkSession, feed_dir: str) -> DataFrame:
+    bundle, _ = model_bundle(spark, feed_dir, "weighted")
+    rows = [(int(r["maxDepth"]), float(r["subsamplingRate"]), float(r["metric"]), bool(r["is_best"]))
+            for r in bundle.meta["tuning"]]
+    return spark.createDataFrame(rows, "max_depth int, subsample double, mean_average_precision double, "
+                                       "is_best boolean")
+
+
+def early_stopping_fit(spark: SparkSession, feed_dir: str) -> DataFrame:
+    bundle, _ = model_bundle(spark, feed_dir, "weighted")
+    rows = [(r["round"], r["train_logloss"], r["validation_logloss"], r["kept"])
+            for r in bundle.meta["early_stopping"]]
+    return spark.createDataFrame(rows, "round int, train_logloss double, validation_logloss double, kept boolean")
+
+
+def feature_importance(spark: SparkSession, feed_dir: str, top_n: int = 20) -> DataFrame:
+    bundle, _ = model_bundle(spark, feed_dir, "weighted")
+    return spark.createDataFrame(M.feature_importance(bundle, top_n), "rank int, feature string, importance double")
+
+
+def _score_all(spark: SparkSession, feed_dir: str, bundle) -> DataFrame:
+    return M.score_features(bundle, M.feature_table_for(bundle, labelled_events(spark, feed_dir)))
+
+
+def score_stop_events(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Score every event with the saved weighted bundle and store the scores once."""
+    _, path = model_bundle(spark, feed_dir, "weighted")
+    bundle = M.load_bundle(spark, path)
+    out = run_dir(spark, "scored_events")
+    _score_all(spark, feed_dir, bundle).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def model_roundtrip(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Score with the trained bundle, reload it in a fresh session, score again and compare."""
+    bundle, path = model_bundle(spark, feed_dir, "weighted")
+    before_path = run_dir(spark, "scores_before_reload")
+    _score_all(spark, feed_dir, bundle).write.mode("overwrite").parquet(before_path)
+    fresh = spark.newSession()
+    reloaded = M.load_bundle(fresh, path)
+    after = M.score_features(reloaded, M.feature_table_for(
+        reloaded, fresh.read.parquet(stored_path_of(spark, "labelled_events", feed_dir))))
+    after_path = run_dir(spark, "scores_after_reload")
+    after.write.mode("overwrite").parquet(after_path)
+    b = spark.read.parquet(before_path).select(*E.EVENT_KEY, F.col("delay_risk").alias("risk_before"))
+    a = spark.read.parquet(after_path).select(*E.EVENT_KEY, F.col("delay_risk").alias("risk_after"))
+    return b.join(a, E.EVENT_KEY, "full").withColumn(
+        "equal", F.coalesce(F.abs(F.col("risk_before") - F.col("risk_after")) <= 1e-12, F.lit(False)))
+
+
+def stored_path_of(spark: SparkSession, kind: str, feed_dir: str) -> str:
+    from stopwise.plans.workspace import stored_path
+    if kind == "labelled_events":
+        labelled_events(spark, feed_dir)
+    return stored_path(spark, kind, feed_dir)
