@@ -540,3 +540,39 @@ def stored_path_of(spark: SparkSession, kind: str, feed_dir: str) -> str:
     if kind == "labelled_events":
         labelled_events(spark, feed_dir)
     return stored_path(spark, kind, feed_dir)
+
+
+# ---------------------------------------------------------------- streaming
+
+def ingest_delay_reports(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Settle the delay-report feed as a stream (run to the end of the input), then read the table."""
+    from stopwise.streaming import delay_ingest as SI
+    root = run_dir(spark, "settled_delays")
+    query = SI.start_ingest(SI.report_stream(spark, feed_dir), f"{root}/table", f"{root}/checkpoint")
+    query.awaitTermination()
+    return SI.read_settled(spark, f"{root}/table")
+
+
+def score_events_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Score the stored training table read as a stream with the saved weighted bundle."""
+    from stopwise.streaming import scoring as SS
+    _, path = model_bundle(spark, feed_dir, "weighted")
+    bundle = M.load_bundle(spark, path)
+    table = training_table(spark, feed_dir)
+    from stopwise.plans.workspace import stored_path
+    source = stored_path(spark, "training_table", feed_dir)
+    root = run_dir(spark, "scored_stream")
+    query = SS.start_scoring(SS.feature_stream(spark, source, table.schema), bundle, f"{root}/scores",
+                             f"{root}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/scores")
+
+
+def explain_events(spark: SparkSession, feed_dir: str, sample_size: int = 1000, seed: int = 42) -> DataFrame:
+    """Tree Shapley contributions of the weighted model for a seeded sample of events."""
+    from stopwise.operators import explain as XP
+    bundle, path = model_bundle(spark, feed_dir, "weighted")
+    sample = XP.seeded_sample(training_table(spark, feed_dir), sample_size, seed)
+    scaled = FT.standardize(sample, bundle.stats, bundle.features, bundle.meta["numeric_features"])
+    trees, weights = XP.load_trees(spark, f"{path}/gbt", list(bundle.model.treeWeights))
+    return XP.explain(scaled, trees, weights, bundle.features)
