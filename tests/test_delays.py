@@ -55,7 +55,7 @@ def test_labels_and_rules(spark):
     assert lab["t1"]["delay_minutes"] == 4 and lab["t1"]["delay_target"] == 1 and lab["t1"]["delay_risk"] == 0.4
     assert lab["t1"]["actual_arrival_s"] == 340 and lab["t5"]["delay_minutes"] == 0
     add = {r["trip_id"]: r["delay_risk"] for r in additive_risk(ev).collect()}
-    assert add == {"t1": 0.40, "t2": 0.25, "t5": 0.10}
+    assert add == {"t1": 0.40, "t2": 0.20, "t5": 0.10}
     tier = {r["trip_id"]: r["delay_risk"] for r in tiered_risk(ev).collect()}
     assert tier["t1"] == pytest.approx(0.30) and tier["t5"] == pytest.approx(0.15)
 

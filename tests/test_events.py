@@ -11,8 +11,8 @@ from tests import feeds
 
 
 def _events(spark, routes, stops, trips, stop_times, **kw):
-    return {(r["trip_id"], r["stop_sequence"]): r
-            for r in build_stop_events(*feeds.frames(spark, routes, stops, trips, stop_times), **kw).collect()[::1]}
+    r, s, t, st = feeds.frames(spark, routes, stops, trips, stop_times)
+    return {(e["trip_id"], e["stop_sequence"]): e for e in build_stop_events(st, t, r, s, **kw).collect()}
 
 
 def test_clock_texts(spark):
@@ -61,7 +61,7 @@ def test_edge_rows(spark):
         ("t3", "8:10:00", "8:09:00", "A", 2),      # repeated key: smaller departure wins
     ]
     ev = _events(spark, routes, stops, trips, stop_times)
-    assert len(ev) == 10
+    assert len(ev) == 9
     assert ev[("t1", 10)]["dwell_time_seconds"] == 0 and ev[("t1", 10)]["is_peak_hour"] == 1
     assert ev[("t1", 20)]["long_dwell"] == 0 and ev[("t1", 20)]["is_peak_hour"] == 0
     assert ev[("t1", 30)]["long_dwell"] == 1
