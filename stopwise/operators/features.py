@@ -121,11 +121,18 @@ def class_weights(df: DataFrame, label: str = "delay_target") -> DataFrame:
 
 
 def scaling_stats(train: DataFrame, numeric=NUMERIC_FEATURES) -> DataFrame:
-    """One row: mean and population standard deviation of every numeric feature."""
+    """One row: mean and population standard deviation of every numeric feature.
+
+    The row is computed once and carried as literals: a floating-point sum
+    merges partitions in no fixed order, so recomputing it could move the
+    statistics by a rounding step between training and scoring.
+    """
     aggs = []
     for f in numeric:
         aggs += [F.avg(f).alias(f"{f}__mean"), F.stddev_pop(f).alias(f"{f}__sd")]
-    return train.agg(*aggs)
+    agg = train.agg(*aggs)
+    row = agg.first()
+    return train.sparkSession.createDataFrame([tuple(row)], agg.schema)
 
 
 def standardize(df: DataFrame, stats: DataFrame, feature_names=FEATURES, numeric=NUMERIC_FEATURES,
