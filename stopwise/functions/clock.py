@@ -11,18 +11,28 @@ PEAK_HOURS = (7, 8, 9, 16, 17, 18)
 CLOCK_PATTERN = r"^(\d+):(\d{2}):(\d{2})$"
 
 
+def trim_space(text: Column) -> Column:
+    """The text without surrounding white space."""
+    return F.trim(text, F.lit(" \t\n\r\f\u000b"))
+
+
+def clock_seconds_trimmed(t: Column) -> Column:
+    """``clock_seconds`` of a text that is already trimmed (one pattern test, one split)."""
+    parts = F.split(t, ":")
+    h = F.get(parts, 0).try_cast("bigint")
+    m = F.get(parts, 1).try_cast("bigint")
+    s = F.get(parts, 2).try_cast("bigint")
+    total = F.try_add(F.try_add(F.try_multiply(h, F.lit(3600)), m * 60), s)
+    return F.coalesce(F.when(t.rlike(CLOCK_PATTERN), total), F.lit(0).cast("bigint"))
+
+
 def clock_seconds(text: Column) -> Column:
     """Seconds of the service day for an ``H:MM:SS`` text; hours may pass 23.
 
     Surrounding white space is ignored. Null, empty and malformed texts give 0,
     as the schedule treats an untimed stop as midnight.
     """
-    t = F.regexp_replace(text, r"^\s+|\s+$", "")
-    h = F.regexp_extract(t, CLOCK_PATTERN, 1).try_cast("bigint")
-    m = F.regexp_extract(t, CLOCK_PATTERN, 2).try_cast("bigint")
-    s = F.regexp_extract(t, CLOCK_PATTERN, 3).try_cast("bigint")
-    total = F.try_add(F.try_add(F.try_multiply(h, F.lit(3600)), m * 60), s)
-    return F.coalesce(F.when(t.rlike(CLOCK_PATTERN), total), F.lit(0).cast("bigint"))
+    return clock_seconds_trimmed(trim_space(text))
 
 
 def hour_of_day(seconds: Column) -> Column:

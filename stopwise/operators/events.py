@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.bands import trip_length_category
-from stopwise.functions.clock import PEAK_HOURS, clock_seconds, hour_of_day, is_peak, minute_of_hour
+from stopwise.functions.clock import PEAK_HOURS, clock_seconds_trimmed, hour_of_day, is_peak, minute_of_hour, trim_space
 from stopwise.functions.geo import haversine_km
 
 LONG_DWELL_SECONDS = 60
@@ -61,13 +61,22 @@ def dwell_flags(dwell: Column) -> list[Column]:
     ]
 
 
-def normalize_times(stop_times: DataFrame, peak_hours=PEAK_HOURS) -> DataFrame:
-    """Seconds of the service day, clock parts, dwell and peak flags per stop-time row."""
-    df = stop_times.select(
+def clock_columns(stop_times: DataFrame) -> DataFrame:
+    """Key, stop and the arrival and departure seconds of each stop-time row."""
+    trimmed = stop_times.select(
         "trip_id", "stop_sequence", "stop_id",
-        clock_seconds(F.col("arrival_time")).alias("arrival_s"),
-        clock_seconds(F.col("departure_time")).alias("departure_s"),
+        trim_space(F.col("arrival_time")).alias("_arr"), trim_space(F.col("departure_time")).alias("_dep"))
+    df = trimmed.select(
+        "trip_id", "stop_sequence", "stop_id",
+        clock_seconds_trimmed(F.col("_arr")).alias("arrival_s"),
+        clock_seconds_trimmed(F.col("_dep")).alias("departure_s"),
     )
+    return df
+
+
+def normalize_times(stop_times: DataFrame, peak_hours=PEAK_HOURS) -> DataFrame:
+    """Seconds of the service day, clock parts, dwell and peak flags per stop-time row."""
+    df = clock_columns(stop_times)
     dwell = F.greatest(F.col("departure_s") - F.col("arrival_s"), F.lit(0).cast("bigint"))
     return df.select(
         "trip_id", "stop_sequence", "stop_id", "arrival_s", "departure_s",
@@ -85,14 +94,19 @@ def normalize_times(stop_times: DataFrame, peak_hours=PEAK_HOURS) -> DataFrame:
 def distinct_visits(timed: DataFrame) -> DataFrame:
     """One row per (trip_id, stop_sequence).
 
-    Verbatim repeats collapse; for a key that still has several rows the one
-    with the smallest (departure_s, arrival_s, stop_id) wins. The aggregate is
-    partial before the shuffle, so a key repeated many times costs nothing.
+    Verbatim repeats collapse in a hash aggregate that combines on the map
+    side, so a row repeated many times costs nothing downstream. For a key
+    that still has several rows, the one with the smallest (departure_s,
+    arrival_s, stop_id) wins; that choice is a first-row filter over the trip
+    window, which shares its shuffle with every later per-trip step.
     """
-    best = F.min(F.struct("departure_s", "arrival_s", "stop_id")).alias("v")
-    return (timed.groupBy(*EVENT_KEY).agg(best)
-            .select(*EVENT_KEY, F.col("v.stop_id").alias("stop_id"),
-                    F.col("v.arrival_s").alias("arrival_s"), F.col("v.departure_s").alias("departure_s")))
+    cols = [*EVENT_KEY, "stop_id", "arrival_s", "departure_s"]
+    uniq = timed.select(*cols).dropDuplicates(cols)
+    w = Window.partitionBy("trip_id").orderBy("stop_sequence", "departure_s", "arrival_s", "stop_id")
+    prev = F.lag("stop_sequence").over(w)
+    return (uniq.withColumn("_prev_seq", prev)
+            .where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("stop_sequence")))
+            .drop("_prev_seq"))
 
 
 def attach_attributes(visits: DataFrame, trips: DataFrame, routes: DataFrame, stops: DataFrame) -> DataFrame:
@@ -218,7 +232,7 @@ def build_stop_events(stop_times: DataFrame, trips: DataFrame, routes: DataFrame
                       peak_hours=PEAK_HOURS, headway_bucket_seconds: int = HEADWAY_BUCKET_SECONDS) -> DataFrame:
     """The stop-event table with every joined attribute and derived feature."""
     timed = stop_times.select("trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time")
-    visits = distinct_visits(normalize_times(timed, peak_hours))
+    visits = distinct_visits(clock_columns(timed))
     df = attach_attributes(visits, trips, routes, stops)
     dwell = F.greatest(F.col("departure_s") - F.col("arrival_s"), F.lit(0).cast("bigint"))
     df = df.select(

@@ -264,7 +264,7 @@ def train_bundle(spark: SparkSession, table: DataFrame, route_dict: DataFrame, s
 
 
 def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> str:
-    """Write every part of the bundle under one folder."""
+    """Write every part of the bundle under one folder; ``meta`` is written last and marks it complete."""
     root = path.rstrip("/")
     bundle.model.write().overwrite().save(f"{root}/gbt")
     if bundle.calibrator is not None:

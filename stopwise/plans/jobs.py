@@ -19,7 +19,7 @@ from stopwise.operators import model as M
 from stopwise.operators import reports as R
 from stopwise.operators import scenarios as X
 from stopwise.operators import transfers as T
-from stopwise.plans.workspace import run_dir, stored_table
+from stopwise.plans.workspace import run_dir, shared_dir, stored_table
 from stopwise.sources import feed as S
 from stopwise.sources.delay_feed import read_delay_reports, report_quality
 from stopwise.sources.report_files import write_csv, write_metrics
@@ -452,15 +452,36 @@ def calibrate_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
 _BUNDLES: dict[tuple[str, str, str], object] = {}
 
 
-def model_bundle(spark: SparkSession, feed_dir: str, model_type: str = "weighted"):
-    """Train (once per application, feed and preset) and save a model bundle; returns (bundle, path)."""
-    key = (spark.sparkContext.applicationId, feed_dir, str(model_type))
-    if key not in _BUNDLES:
-        rd, sd = id_dictionaries(spark, feed_dir)
-        bundle = M.train_bundle(spark, training_table(spark, feed_dir), rd, sd, model_type)
-        path = M.save_bundle(spark, bundle, run_dir(spark, f"model_{M.preset(model_type).name}"))
-        write_metrics(spark, bundle.meta["metrics"], f"{path}/metrics")
-        _BUNDLES[key] = (bundle, path)
+def bundle_home(spark: SparkSession, feed_dir: str, model_type) -> str:
+    """Registry folder of the bundle trained on ``feed_dir`` with a preset (name and settings)."""
+    import hashlib
+    key = hashlib.sha1(f"{feed_dir}|{M.preset(model_type)!r}".encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/stopwise/models/{M.preset(model_type).name}-{key}"
+
+
+def model_bundle(spark: SparkSession, feed_dir: str, model_type="weighted", reuse_saved: bool = True):
+    """The bundle for a feed and preset, with its folder: trained once, then loaded.
+
+    A bundle saved in the registry by an earlier application is loaded
+    instead of training again; ``reuse_saved=False`` always trains.
+    """
+    key = (spark.sparkContext.applicationId, feed_dir, repr(M.preset(model_type)))
+    if key in _BUNDLES:
+        return _BUNDLES[key]
+    home = bundle_home(spark, feed_dir, model_type)
+    if reuse_saved:
+        try:
+            bundle = M.load_bundle(spark, home)
+            _BUNDLES[key] = (bundle, home)
+            return _BUNDLES[key]
+        except Exception:
+            pass
+    path = home if reuse_saved else run_dir(spark, f"model_{M.preset(model_type).name}")
+    rd, sd = id_dictionaries(spark, feed_dir)
+    bundle = M.train_bundle(spark, training_table(spark, feed_dir), rd, sd, model_type)
+    M.save_bundle(spark, bundle, path)
+    write_metrics(spark, bundle.meta["metrics"], f"{path}/metrics")
+    _BUNDLES[key] = (bundle, path)
     return _BUNDLES[key]
 
 
