@@ -16,23 +16,31 @@ def trim_space(text: Column) -> Column:
     return F.trim(text, F.lit(" \t\n\r\f\u000b"))
 
 
-def clock_seconds_trimmed(t: Column) -> Column:
-    """``clock_seconds`` of a text that is already trimmed (one pattern test, one split)."""
+def clock_seconds_trimmed(t: Column, on_bad_time: str = "zero") -> Column:
+    """``clock_seconds`` of a text that is already trimmed (one pattern test, one split).
+
+    ``on_bad_time="null"`` gives null instead of 0 for null, empty or malformed texts.
+    """
     parts = F.split(t, ":")
     h = F.get(parts, 0).try_cast("bigint")
     m = F.get(parts, 1).try_cast("bigint")
     s = F.get(parts, 2).try_cast("bigint")
     total = F.try_add(F.try_add(F.try_multiply(h, F.lit(3600)), m * 60), s)
-    return F.coalesce(F.when(t.rlike(CLOCK_PATTERN), total), F.lit(0).cast("bigint"))
+    parsed = F.when(t.rlike(CLOCK_PATTERN), total)
+    if on_bad_time == "null":
+        return parsed
+    if on_bad_time != "zero":
+        raise ValueError(f"on_bad_time must be 'zero' or 'null', not {on_bad_time!r}")
+    return F.coalesce(parsed, F.lit(0).cast("bigint"))
 
 
-def clock_seconds(text: Column) -> Column:
+def clock_seconds(text: Column, on_bad_time: str = "zero") -> Column:
     """Seconds of the service day for an ``H:MM:SS`` text; hours may pass 23.
 
     Surrounding white space is ignored. Null, empty and malformed texts give 0,
     as the schedule treats an untimed stop as midnight.
     """
-    return clock_seconds_trimmed(trim_space(text))
+    return clock_seconds_trimmed(trim_space(text), on_bad_time)
 
 
 def hour_of_day(seconds: Column) -> Column:

@@ -54,6 +54,12 @@ def trip_window() -> Window:
     return Window.partitionBy("trip_id").orderBy("stop_sequence")
 
 
+def dwell_seconds(arrival_s: Column, departure_s: Column) -> Column:
+    """Departure minus arrival, floored at 0; null when either time is null."""
+    return F.when(arrival_s.isNotNull() & departure_s.isNotNull(),
+                  F.greatest(departure_s - arrival_s, F.lit(0).cast("bigint")))
+
+
 def dwell_flags(dwell: Column) -> list[Column]:
     return [
         (dwell > LONG_DWELL_SECONDS).cast("int").alias("long_dwell"),
@@ -61,23 +67,27 @@ def dwell_flags(dwell: Column) -> list[Column]:
     ]
 
 
-def clock_columns(stop_times: DataFrame) -> DataFrame:
+def clock_columns(stop_times: DataFrame, on_bad_time: str = "zero") -> DataFrame:
     """Key, stop and the arrival and departure seconds of each stop-time row."""
     trimmed = stop_times.select(
         "trip_id", "stop_sequence", "stop_id",
         trim_space(F.col("arrival_time")).alias("_arr"), trim_space(F.col("departure_time")).alias("_dep"))
     df = trimmed.select(
         "trip_id", "stop_sequence", "stop_id",
-        clock_seconds_trimmed(F.col("_arr")).alias("arrival_s"),
-        clock_seconds_trimmed(F.col("_dep")).alias("departure_s"),
+        clock_seconds_trimmed(F.col("_arr"), on_bad_time).alias("arrival_s"),
+        clock_seconds_trimmed(F.col("_dep"), on_bad_time).alias("departure_s"),
     )
     return df
 
 
-def normalize_times(stop_times: DataFrame, peak_hours=PEAK_HOURS) -> DataFrame:
-    """Seconds of the service day, clock parts, dwell and peak flags per stop-time row."""
-    df = clock_columns(stop_times)
-    dwell = F.greatest(F.col("departure_s") - F.col("arrival_s"), F.lit(0).cast("bigint"))
+def normalize_times(stop_times: DataFrame, peak_hours=PEAK_HOURS, on_bad_time: str = "zero") -> DataFrame:
+    """Seconds of the service day, clock parts, dwell and peak flags per stop-time row.
+
+    A blank or malformed time counts as 0 (midnight) by default; with
+    ``on_bad_time="null"`` it stays null, and so do the values derived from it.
+    """
+    df = clock_columns(stop_times, on_bad_time)
+    dwell = dwell_seconds(F.col("arrival_s"), F.col("departure_s"))
     return df.select(
         "trip_id", "stop_sequence", "stop_id", "arrival_s", "departure_s",
         hour_of_day(F.col("arrival_s")).alias("arrival_hour"),
@@ -229,12 +239,18 @@ def stop_headways(events: DataFrame, bucket_seconds: int = HEADWAY_BUCKET_SECOND
 
 
 def build_stop_events(stop_times: DataFrame, trips: DataFrame, routes: DataFrame, stops: DataFrame,
-                      peak_hours=PEAK_HOURS, headway_bucket_seconds: int = HEADWAY_BUCKET_SECONDS) -> DataFrame:
-    """The stop-event table with every joined attribute and derived feature."""
+                      peak_hours=PEAK_HOURS, headway_bucket_seconds: int = HEADWAY_BUCKET_SECONDS,
+                      headway_series: tuple[str, ...] = ("route_id", "stop_id"),
+                      on_bad_time: str = "zero") -> DataFrame:
+    """The stop-event table with every joined attribute and derived feature.
+
+    ``headway_series`` may add ``service_id`` or ``direction_id`` to keep
+    service days or directions apart; ``on_bad_time`` is as in ``normalize_times``.
+    """
     timed = stop_times.select("trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time")
-    visits = distinct_visits(clock_columns(timed))
+    visits = distinct_visits(clock_columns(timed, on_bad_time))
     df = attach_attributes(visits, trips, routes, stops)
-    dwell = F.greatest(F.col("departure_s") - F.col("arrival_s"), F.lit(0).cast("bigint"))
+    dwell = dwell_seconds(F.col("arrival_s"), F.col("departure_s"))
     df = df.select(
         "*",
         hour_of_day(F.col("arrival_s")).alias("arrival_hour"),
@@ -248,5 +264,5 @@ def build_stop_events(stop_times: DataFrame, trips: DataFrame, routes: DataFrame
         *mode_flags(F.col("route_type")),
     )
     df = trip_totals(segment_metrics(df))
-    df = stop_headways(df, headway_bucket_seconds)
+    df = stop_headways(df, headway_bucket_seconds, headway_series)
     return df.select(*EVENT_COLUMNS)

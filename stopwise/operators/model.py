@@ -12,7 +12,8 @@ import json
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
+                                       LogisticRegressionModel)
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -185,7 +186,25 @@ def raw_scores(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     return model.transform(_vectors(rows)).withColumn("raw_score", vector_to_array("probability")[1])
 
 
-def fit_calibrator(scored_valid: DataFrame) -> IsotonicRegressionModel:
+CALIBRATIONS = ("isotonic", "sigmoid", "none")
+
+
+def fit_calibrator(scored_valid: DataFrame, method: str = "isotonic"):
+    """Monotone map from raw score to probability, fitted on validation rows.
+
+    ``isotonic``: least-squares non-decreasing fit on one weighted row per
+    distinct raw score. ``sigmoid``: one-feature logistic regression on the
+    raw score (Platt scaling). ``none``: no calibrator.
+    """
+    if method not in CALIBRATIONS:
+        raise ValueError(f"unknown calibration: {method!r}")
+    if method == "none":
+        return None
+    if method == "sigmoid":
+        rows = scored_valid.select(array_to_vector(F.array("raw_score")).alias("_rs"),
+                                   F.col(LABEL).cast("double").alias("label"))
+        return LogisticRegression(featuresCol="_rs", labelCol="label", regParam=0.0,
+                                  probabilityCol="_p", rawPredictionCol="_raw", predictionCol="_pred").fit(rows)
     per = scored_valid.groupBy(F.col("raw_score")).agg(
         F.avg(F.col(LABEL).cast("double")).alias("label"), F.count(F.lit(1)).cast("double").alias("n"))
     est = IsotonicRegression(featuresCol="raw_score", labelCol="label", weightCol="n",
@@ -193,9 +212,13 @@ def fit_calibrator(scored_valid: DataFrame) -> IsotonicRegressionModel:
     return est.fit(per)
 
 
-def calibrated(cal: IsotonicRegressionModel | None, scored: DataFrame) -> DataFrame:
+def calibrated(cal, scored: DataFrame) -> DataFrame:
+    """Add ``delay_risk``: the calibrated raw score, clamped to [0, 1]."""
     if cal is None:
         return scored.withColumn("delay_risk", F.col("raw_score"))
+    if isinstance(cal, LogisticRegressionModel):
+        out = cal.transform(scored.withColumn("_rs", array_to_vector(F.array("raw_score"))))
+        return out.withColumn("delay_risk", vector_to_array("_p")[1]).drop("_rs", "_p", "_raw", "_pred")
     out = cal.setFeaturesCol("raw_score").setPredictionCol("_cal").transform(scored)
     return out.withColumn("delay_risk", F.least(F.greatest(F.col("_cal"), F.lit(0.0)), F.lit(1.0))).drop("_cal")
 
@@ -220,7 +243,8 @@ class Bundle:
 
 
 def train_bundle(spark: SparkSession, table: DataFrame, route_dict: DataFrame, stop_dict: DataFrame,
-                 model_type: str, seed: int = FT.DEFAULT_SEED, parallelism: int = 4) -> Bundle:
+                 model_type: str, seed: int = FT.DEFAULT_SEED, parallelism: int = 4,
+                 calibration: str = "isotonic") -> Bundle:
     """Split, scale, tune, early-stop, calibrate and evaluate one preset."""
     p = preset(model_type)
     rows, stats = prepare_rows(table, seed, p.weighted)
@@ -234,7 +258,7 @@ def train_bundle(spark: SparkSession, table: DataFrame, route_dict: DataFrame, s
     curve, best_round = early_stopping(fit_rows, valid_rows, p, params, seed)
     final = _classifier(p, seed, **{**params, "maxIter": best_round}).fit(
         _vectors(fit_rows).withColumn(LABEL, F.col(LABEL).cast("double")))
-    cal = fit_calibrator(raw_scores(final, valid_rows))
+    cal = fit_calibrator(raw_scores(final, valid_rows), calibration)
     valid_scored = calibrated(cal, raw_scores(final, valid_rows))
     threshold = V.best_f1_threshold(_pairs(valid_scored)).first()["threshold"]
     test_scored = calibrated(cal, raw_scores(final, test_rows)).cache()
@@ -258,7 +282,7 @@ def train_bundle(spark: SparkSession, table: DataFrame, route_dict: DataFrame, s
         "model_type": p.name, "features": FT.FEATURES, "numeric_features": FT.NUMERIC_FEATURES,
         "params": {**params, "maxIter": best_round, **{k: v for k, v in p.fixed.items() if k != "maxIter"}},
         "best_round": best_round, "tuning": tuning, "early_stopping": curve, "metrics": metrics,
-        "trained_at": datetime.now(timezone.utc).isoformat(), "seed": seed,
+        "trained_at": datetime.now(timezone.utc).isoformat(), "seed": seed, "calibration": calibration,
     }
     return Bundle(final, cal, stats, route_dict, stop_dict, meta)
 
@@ -280,7 +304,10 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> str:
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
     root = path.rstrip("/")
     meta = json.loads(spark.read.json(f"{root}/meta").first()["meta"])
-    cal = IsotonicRegressionModel.load(f"{root}/calibrator") if meta.get("has_calibrator") else None
+    cal = None
+    if meta.get("has_calibrator"):
+        kind = LogisticRegressionModel if meta.get("calibration") == "sigmoid" else IsotonicRegressionModel
+        cal = kind.load(f"{root}/calibrator")
     return Bundle(
         GBTClassificationModel.load(f"{root}/gbt"), cal, spark.read.parquet(f"{root}/scaler"),
         spark.read.parquet(f"{root}/route_dictionary"), spark.read.parquet(f"{root}/stop_dictionary"), meta)

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopwise.functions.schema import require_columns
+
 MIN_WAIT_MINUTES = 2
 MAX_WAIT_MINUTES = 20
 ALIGHT_BUFFER_MINUTES = 0
@@ -28,6 +30,9 @@ PAIR_COLUMNS = [
     "wait_minutes_effective", "transfer_success", "same_route", "hour_diff", "suggested_offset_min",
 ]
 
+EVENT_INPUT_COLUMNS = ["trip_id", "stop_sequence", "stop_id", "route_id", "arrival_s", "departure_s",
+                       "arrival_hour", "is_peak_hour", "delay_minutes"]
+
 _DEP_FIELDS = ["departure_s", "trip_id", "stop_sequence", "route_id", "arrival_hour", "delay_minutes"]
 
 
@@ -94,6 +99,7 @@ def transfer_pairs(events: DataFrame, mode: str = "nearest", min_wait: int = MIN
     A transfer succeeds when the delayed arrival plus the alighting buffer is
     no later than the delayed departure. The effective wait ignores the buffer.
     """
+    require_columns(events, EVENT_INPUT_COLUMNS, "transfer events")
     m = match_departures(events, mode, min_wait, max_wait)
     a_arr, a_delay = F.col("_a.arrival_s"), F.coalesce(F.col("_a.delay_minutes"), F.lit(0))
     b_dep, b_delay = F.col("_m.departure_s"), F.coalesce(F.col("_m.delay_minutes"), F.lit(0))

@@ -449,7 +449,7 @@ def calibrate_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- delay model
 
-_BUNDLES: dict[tuple[str, str, str], object] = {}
+_BUNDLES: dict[tuple[str, str, str], tuple] = {}
 
 
 def bundle_home(spark: SparkSession, feed_dir: str, model_type) -> str:
@@ -459,30 +459,33 @@ def bundle_home(spark: SparkSession, feed_dir: str, model_type) -> str:
     return f"{shared_dir(spark)}/stopwise/models/{M.preset(model_type).name}-{key}"
 
 
-def model_bundle(spark: SparkSession, feed_dir: str, model_type="weighted", reuse_saved: bool = True):
-    """The bundle for a feed and preset, with its folder: trained once, then loaded.
+def model_bundle(spark: SparkSession, feed_dir: str, model_type="weighted", retrain: bool = False,
+                 publish: bool = True):
+    """The bundle for a feed and preset, with its folder.
 
-    A bundle saved in the registry by an earlier application is loaded
-    instead of training again; ``reuse_saved=False`` always trains.
+    Without ``retrain`` a bundle trained earlier in this application, or
+    published to the registry by an earlier application, is reused. Training
+    publishes the new bundle to the registry folder unless ``publish`` is
+    false, in which case it goes to a fresh run folder.
     """
     key = (spark.sparkContext.applicationId, feed_dir, repr(M.preset(model_type)))
-    if key in _BUNDLES:
-        return _BUNDLES[key]
+    cached = _BUNDLES.get(key)
+    if cached is not None and (not retrain or cached[2]):
+        return cached[0], cached[1]
     home = bundle_home(spark, feed_dir, model_type)
-    if reuse_saved:
+    if not retrain:
         try:
-            bundle = M.load_bundle(spark, home)
-            _BUNDLES[key] = (bundle, home)
-            return _BUNDLES[key]
+            _BUNDLES[key] = (M.load_bundle(spark, home), home, False)
+            return _BUNDLES[key][0], home
         except Exception:
             pass
-    path = home if reuse_saved else run_dir(spark, f"model_{M.preset(model_type).name}")
+    path = home if publish else run_dir(spark, f"model_{M.preset(model_type).name}")
     rd, sd = id_dictionaries(spark, feed_dir)
     bundle = M.train_bundle(spark, training_table(spark, feed_dir), rd, sd, model_type)
     M.save_bundle(spark, bundle, path)
     write_metrics(spark, bundle.meta["metrics"], f"{path}/metrics")
-    _BUNDLES[key] = (bundle, path)
-    return _BUNDLES[key]
+    _BUNDLES[key] = (bundle, path, True)
+    return bundle, path
 
 
 METRIC_SCHEMA = ("model_type string, n_train bigint, n_test bigint, roc_auc double, average_precision double, "
@@ -497,12 +500,14 @@ def _metrics_row(spark: SparkSession, bundle) -> DataFrame:
 
 
 def train_weighted_gbt(spark: SparkSession, feed_dir: str) -> DataFrame:
-    bundle, _ = model_bundle(spark, feed_dir, "weighted")
+    """Train the class-weighted preset and publish its bundle; one metrics row."""
+    bundle, _ = model_bundle(spark, feed_dir, "weighted", retrain=True)
     return _metrics_row(spark, bundle)
 
 
 def train_plain_gbt(spark: SparkSession, feed_dir: str) -> DataFrame:
-    bundle, _ = model_bundle(spark, feed_dir, "plain")
+    """Train the unweighted preset with the wide grid and publish its bundle; one metrics row."""
+    bundle, _ = model_bundle(spark, feed_dir, "plain", retrain=True)
     return _metrics_row(spark, bundle)
 
 

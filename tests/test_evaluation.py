@@ -76,3 +76,11 @@ def test_running_totals_match_cumsum(spark):
         for i, v in rows:
             total += v
             assert got[i] == total
+
+
+def test_sigmoid_calibration_is_monotone(spark, pairs):
+    from stopwise.operators.model import calibrated, fit_calibrator
+    rows = pairs.select(F.col("score").alias("raw_score"), F.col("actual").alias("delay_target"))
+    cal = fit_calibrator(rows, "sigmoid")
+    out = [r["delay_risk"] for r in calibrated(cal, rows).orderBy("raw_score").collect()]
+    assert all(0 <= v <= 1 for v in out) and out == sorted(out)

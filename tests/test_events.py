@@ -106,3 +106,19 @@ def test_headways_across_time_buckets(spark):
         got = stop_headways(df, bucket_seconds=width).select(
             "trip_id", "stop_sequence", "headway_prev_seconds", "headway_next_seconds").collect()
         assert {(r[0], r[1]): (r[2], r[3]) for r in got} == want
+
+
+def test_bad_times_can_stay_null(spark):
+    from stopwise.operators.events import normalize_times
+    st = spark.createDataFrame([("t", "", "soon", "A", 1), ("t", "8:00:00", "8:01:00", "A", 2)], feeds.STOP_TIMES)
+    rows = {r["stop_sequence"]: r for r in normalize_times(st, on_bad_time="null").collect()}
+    assert rows[1]["arrival_s"] is None and rows[1]["dwell_time_seconds"] is None
+    assert rows[2]["dwell_time_seconds"] == 60
+
+
+def test_missing_transfer_columns_are_named(spark):
+    from stopwise.functions.schema import MissingColumnsError
+    from stopwise.operators.transfers import transfer_pairs
+    df = spark.createDataFrame([("t", 1)], "trip_id string, stop_sequence int")
+    with pytest.raises(MissingColumnsError, match="arrival_s"):
+        transfer_pairs(df)

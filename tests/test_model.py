@@ -17,7 +17,7 @@ QUICK = M.Preset("weighted", True, "average_precision", grid={"maxDepth": [3, 4]
 
 @pytest.fixture(scope="module")
 def trained(spark, smoke_dir):
-    return jobs.model_bundle(spark, smoke_dir, QUICK, reuse_saved=False)
+    return jobs.model_bundle(spark, smoke_dir, QUICK, retrain=True, publish=False)
 
 
 def test_metrics_are_sane(trained):
