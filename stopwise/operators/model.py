@@ -243,10 +243,16 @@ class Bundle:
 
 
 def train_bundle(spark: SparkSession, table: DataFrame, route_dict: DataFrame, stop_dict: DataFrame,
-                 model_type: str, seed: int = FT.DEFAULT_SEED, parallelism: int = 4,
+                 model_type: str, seed: int = FT.DEFAULT_SEED, parallelism: int | None = None,
                  calibration: str = "isotonic") -> Bundle:
-    """Split, scale, tune, early-stop, calibrate and evaluate one preset."""
+    """Split, scale, tune, early-stop, calibrate and evaluate one preset.
+
+    Cross-validation fits up to ``parallelism`` candidates at once (default:
+    the cluster's default parallelism, at most 8).
+    """
     p = preset(model_type)
+    if parallelism is None:
+        parallelism = max(1, min(8, spark.sparkContext.defaultParallelism))
     rows, stats = prepare_rows(table, seed, p.weighted)
     rows = rows.checkpoint(eager=True)
     fit_rows = rows.where(~F.col("is_test") & ~F.col("is_valid")).cache()
