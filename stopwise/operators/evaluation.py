@@ -8,6 +8,7 @@ trapezoid; ROC AUC counts ties as one half.
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -128,19 +129,14 @@ def fit_isotonic(pairs: DataFrame):
     Pairs are first reduced to one weighted row per distinct score, so the
     estimator sees at most the number of distinct scores.
     """
-    from pyspark.ml.regression import IsotonicRegression
     per = pairs.groupBy("score").agg(F.avg("actual").alias("label"), F.count(F.lit(1)).alias("n"))
-    est = IsotonicRegression(featuresCol="score", labelCol="label", weightCol="n", isotonic=True)
-    from pyspark.ml.feature import VectorAssembler
-    data = VectorAssembler(inputCols=["score"], outputCol="_x").transform(per)
-    model = est.setFeaturesCol("_x").fit(data)
-    return model, per
+    est = IsotonicRegression(featuresCol="score", labelCol="label", weightCol="n", isotonic=True,
+                             predictionCol="calibrated")
+    return est.fit(per), per
 
 
 def calibrate_scores(pairs: DataFrame) -> DataFrame:
     """Per distinct score: the isotonic fit and the number of pairs."""
-    from pyspark.ml.feature import VectorAssembler
     model, per = fit_isotonic(pairs)
-    data = VectorAssembler(inputCols=["score"], outputCol="_x").transform(per)
-    return (model.setFeaturesCol("_x").setPredictionCol("calibrated").transform(data)
-            .select("score", F.least(F.greatest(F.col("calibrated"), F.lit(0.0)), F.lit(1.0)).alias("calibrated"), "n"))
+    return model.transform(per).select(
+        "score", F.least(F.greatest(F.col("calibrated"), F.lit(0.0)), F.lit(1.0)).alias("calibrated"), "n")

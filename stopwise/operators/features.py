@@ -10,7 +10,7 @@ sampling.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.operators.events import EVENT_KEY
@@ -83,7 +83,6 @@ def rank_in_class(df: DataFrame, label: str, seed: int) -> DataFrame:
     ordered = df.withColumn("_h", _seeded_hash(seed))
     ranked = position(ordered, [F.col(label), F.col("_h"), *[F.col(c) for c in EVENT_KEY]], "_gpos")
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
     before = Window.orderBy(label).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(label, "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return (ranked.join(F.broadcast(offsets), label)
@@ -95,7 +94,7 @@ def stratified_split(df: DataFrame, label: str = "delay_target", test_size: floa
     """Mark round(test_size * n) rows of each class (by seeded hash) as test rows."""
     ranked = rank_in_class(df, label, seed)
     return (ranked.withColumn(out, F.col("_rank") <= F.round(F.col("_n") * F.lit(test_size)))
-            .drop("_rank", "_n"))
+            .select(*df.columns, out))
 
 
 def stratified_cap(df: DataFrame, label: str = "delay_target", cap: int = TRAINING_CAP,
@@ -107,7 +106,7 @@ def stratified_cap(df: DataFrame, label: str = "delay_target", cap: int = TRAINI
              .when(F.col(label) == 1, keep_pos)
              .otherwise(F.lit(cap) - keep_pos))
     ranked = rank_in_class(df, label, seed).crossJoin(F.broadcast(stats))
-    return ranked.where(F.col("_rank") <= quota).drop("_rank", "_n", "_rows", "_pos")
+    return ranked.where(F.col("_rank") <= quota).select(*df.columns)
 
 
 def class_weights(df: DataFrame, label: str = "delay_target") -> DataFrame:

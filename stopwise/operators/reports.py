@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.bands import HIGH_RISK, MEDIUM_RISK, marker_tier, risk_category
 from stopwise.functions.clock import PEAK_HOURS
+from stopwise.plans.prefix import position
 
 # Display order used when a report needs "the first" event of a group.
 DISPLAY_ORDER = ["route_id", "stop_id", "arrival_s", "trip_id", "stop_sequence"]
@@ -285,9 +286,23 @@ def top_stops(stop_table: DataFrame, k: int = 10) -> DataFrame:
 
 def route_names(events: DataFrame) -> DataFrame:
     """Distinct non-blank route short names with their 1-based text order."""
-    from stopwise.plans.prefix import position
     names = (events.select("route_short_name")
              .where(F.col("route_short_name").isNotNull() & (F.trim("route_short_name") != ""))
              .distinct())
     ranked = position(names, [F.col("route_short_name")], "position")
     return ranked.select(F.col("position").cast("int").alias("position"), "route_short_name")
+
+
+def route_hour_delays(labelled: DataFrame) -> DataFrame:
+    """Observed delay per route and arrival hour: events, mean delay minutes, delayed and late shares.
+
+    The measured counterpart of the rule risks, for finding the route-hours
+    where schedules run late. Events without a route are left out.
+    """
+    return (labelled.where(F.col("route_id").isNotNull())
+            .groupBy("route_id", "arrival_hour").agg(
+                F.count(F.lit(1)).alias("events"),
+                F.avg("delay_minutes").alias("avg_delay_minutes"),
+                F.avg(F.col("is_delayed").cast("double")).alias("delayed_share"),
+                F.avg(F.col("delay_target").cast("double")).alias("late_share"),
+            ))

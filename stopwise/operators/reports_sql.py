@@ -144,3 +144,8 @@ SELECT count(*) AS total_events, avg(delay_risk) AS avg_delay_risk,
   avg(delay_risk) FILTER (WHERE is_peak_hour = 1) AS peak_avg_risk,
   avg(delay_risk) FILTER (WHERE is_peak_hour = 0) AS off_peak_avg_risk
 FROM a"""
+
+ROUTE_HOUR_DELAYS_SQL = _W + """SELECT route_id, arrival_hour, count(*) AS events,
+  avg(delay_minutes) AS avg_delay_minutes, avg(CAST(is_delayed AS DOUBLE)) AS delayed_share,
+  avg(CAST(delay_target AS DOUBLE)) AS late_share
+FROM labelled WHERE route_id IS NOT NULL GROUP BY route_id, arrival_hour"""

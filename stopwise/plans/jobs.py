@@ -8,21 +8,29 @@ reports, rules and models never recompute the event plan.
 
 from __future__ import annotations
 
+import hashlib
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.operators import delays as D
 from stopwise.operators import events as E
 from stopwise.operators import evaluation as V
+from stopwise.operators import explain as XP
 from stopwise.operators import features as FT
 from stopwise.operators import model as M
 from stopwise.operators import reports as R
 from stopwise.operators import scenarios as X
 from stopwise.operators import transfers as T
-from stopwise.plans.workspace import run_dir, shared_dir, stored_table
+from stopwise.plans.workspace import run_dir, shared_dir, stored_path, stored_table
 from stopwise.sources import feed as S
 from stopwise.sources.delay_feed import read_delay_reports, report_quality
 from stopwise.sources.report_files import write_csv, write_metrics
+from stopwise.streaming import delay_ingest as SI
+from stopwise.streaming import scoring as SS
+
+LOG = logging.getLogger(__name__)
 
 EXAMPLE_ROUTE = "10000"
 EXAMPLE_HOURS = (7, 8, 17)
@@ -241,6 +249,11 @@ def top_stops(spark: SparkSession, feed_dir: str, k: int = 10) -> DataFrame:
     return R.top_stops(R.stop_risk(scored_events(spark, feed_dir)), k)
 
 
+def route_hour_delays(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Observed delay per route and arrival hour from the settled reports."""
+    return R.route_hour_delays(labelled_events(spark, feed_dir))
+
+
 def route_names(spark: SparkSession, feed_dir: str) -> DataFrame:
     return R.route_names(stop_events(spark, feed_dir))
 
@@ -301,6 +314,10 @@ def cap_transfer_pairs(spark: SparkSession, feed_dir: str, cap: int = T.TRANSFER
                          "transfer_success", "wait_minutes_sched", "wait_minutes_effective")
 
 
+RELIABILITY_SCHEMA = ("stop_id string, in_route_id string, out_route_id string, success_rate double, "
+                      "avg_wait_sched double, n_pairs bigint")
+
+
 def transfer_reliability_run(spark: SparkSession, feed_dir: str, k: int = 10) -> DataFrame:
     """Batch transfer job: writes the per-group report and the fragile list as CSV.
 
@@ -317,14 +334,10 @@ def transfer_reliability_run(spark: SparkSession, feed_dir: str, k: int = 10) ->
                                                      schema=RELIABILITY_SCHEMA), k), f"{out}/fragile")
         return spark.read.csv(f"{out}/transfer_risk", header=True, schema=RELIABILITY_SCHEMA)
     except Exception as exc:
-        import logging
-        logging.getLogger(__name__).error("transfer job failed: %s", exc)
+        LOG.error("transfer job failed: %s", exc)
         return spark.createDataFrame([], RELIABILITY_SCHEMA)
 
 
-RELIABILITY_SCHEMA = ("stop_id string, in_route_id string, out_route_id string, success_rate double, "
-                      "avg_wait_sched double, n_pairs bigint")
-
 
 # ---------------------------------------------------------------- what-if edits
 
@@ -385,11 +398,13 @@ def class_weights(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return FT.stratified_split(labelled_events(spark, feed_dir).select(*E.EVENT_KEY, "delay_target"))
+    rows = labelled_events(spark, feed_dir).select(*E.EVENT_KEY, "delay_target")
+    return FT.stratified_split(rows).select(*E.EVENT_KEY, "delay_target", "is_test")
 
 
 def stratified_cap(spark: SparkSession, feed_dir: str, cap: int = FT.TRAINING_CAP) -> DataFrame:
-    return FT.stratified_cap(labelled_events(spark, feed_dir).select(*E.EVENT_KEY, "delay_target"), cap=cap)
+    rows = labelled_events(spark, feed_dir).select(*E.EVENT_KEY, "delay_target")
+    return FT.stratified_cap(rows, cap=cap).select(*E.EVENT_KEY, "delay_target")
 
 
 def standardize_features(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -454,7 +469,6 @@ _BUNDLES: dict[tuple[str, str, str], tuple] = {}
 
 def bundle_home(spark: SparkSession, feed_dir: str, model_type) -> str:
     """Registry folder of the bundle trained on ``feed_dir`` with a preset (name and settings)."""
-    import hashlib
     key = hashlib.sha1(f"{feed_dir}|{M.preset(model_type)!r}".encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/stopwise/models/{M.preset(model_type).name}-{key}"
 
@@ -562,7 +576,6 @@ def model_roundtrip(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def stored_path_of(spark: SparkSession, kind: str, feed_dir: str) -> str:
-    from stopwise.plans.workspace import stored_path
     if kind == "labelled_events":
         labelled_events(spark, feed_dir)
     return stored_path(spark, kind, feed_dir)
@@ -572,7 +585,6 @@ def stored_path_of(spark: SparkSession, kind: str, feed_dir: str) -> str:
 
 def ingest_delay_reports(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Settle the delay-report feed as a stream (run to the end of the input), then read the table."""
-    from stopwise.streaming import delay_ingest as SI
     root = run_dir(spark, "settled_delays")
     query = SI.start_ingest(SI.report_stream(spark, feed_dir), f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
@@ -581,11 +593,9 @@ def ingest_delay_reports(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def score_events_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Score the stored training table read as a stream with the saved weighted bundle."""
-    from stopwise.streaming import scoring as SS
     _, path = model_bundle(spark, feed_dir, "weighted")
     bundle = M.load_bundle(spark, path)
     table = training_table(spark, feed_dir)
-    from stopwise.plans.workspace import stored_path
     source = stored_path(spark, "training_table", feed_dir)
     root = run_dir(spark, "scored_stream")
     query = SS.start_scoring(SS.feature_stream(spark, source, table.schema), bundle, f"{root}/scores",
@@ -596,7 +606,6 @@ def score_events_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def explain_events(spark: SparkSession, feed_dir: str, sample_size: int = 1000, seed: int = 42) -> DataFrame:
     """Tree Shapley contributions of the weighted model for a seeded sample of events."""
-    from stopwise.operators import explain as XP
     bundle, path = model_bundle(spark, feed_dir, "weighted")
     sample = XP.seeded_sample(training_table(spark, feed_dir), sample_size, seed)
     scaled = FT.standardize(sample, bundle.stats, bundle.features, bundle.meta["numeric_features"])
