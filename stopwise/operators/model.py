@@ -88,7 +88,9 @@ class ScoreEvaluator(Evaluator):
 
 
 def _classifier(p: Preset, seed: int, **params) -> GBTClassifier:
-    gbt = GBTClassifier(featuresCol="features", labelCol=LABEL, seed=seed, cacheNodeIds=True,
+    # Trees of depth 10 or less are cheap to send to executors, so node ids are not
+    # cached; boosting state is still checkpointed every 10 rounds to cut lineage.
+    gbt = GBTClassifier(featuresCol="features", labelCol=LABEL, seed=seed, cacheNodeIds=False,
                         checkpointInterval=10, lossType="logistic")
     if p.weighted:
         gbt.setWeightCol("weight")
@@ -104,6 +106,19 @@ def _grid(p: Preset, gbt: GBTClassifier):
     return b.build()
 
 
+ROWS_PER_PARTITION = 250_000
+
+
+def training_partitions(spark: SparkSession, rows: int) -> int:
+    """Partitions for the boosting input: about 250k rows each, at most 4 per core.
+
+    Every boosting level is one Spark job with one task per partition; tiny
+    partitions only add scheduling work, which also slows parallel tuning.
+    """
+    cap = max(1, 4 * spark.sparkContext.defaultParallelism)
+    return max(1, min(cap, -(-rows // ROWS_PER_PARTITION)))
+
+
 def _vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector("features"))
 
@@ -255,7 +270,8 @@ def train_bundle(spark: SparkSession, table: DataFrame, route_dict: DataFrame, s
         parallelism = max(1, min(8, spark.sparkContext.defaultParallelism))
     rows, stats = prepare_rows(table, seed, p.weighted)
     rows = rows.checkpoint(eager=True)
-    fit_rows = rows.where(~F.col("is_test") & ~F.col("is_valid")).cache()
+    fit_rows = rows.where(~F.col("is_test") & ~F.col("is_valid"))
+    fit_rows = fit_rows.repartition(training_partitions(spark, fit_rows.count())).cache()
     valid_rows = rows.where(F.col("is_valid"))
     test_rows = rows.where(F.col("is_test"))
     tuning = tune(fit_rows, p, seed, parallelism)
