@@ -58,3 +58,17 @@ def test_stored_feed_tables(spark, smoke_dir):
     feed = read_feed(spark, smoke_dir)
     assert feed.stop_times.where(F.col("trip_id").isNull()).count() == 0
     assert dict(feed.routes.dtypes)["route_id"] == "string"
+
+
+def test_feed_profile_and_ingest_jobs(spark, smoke_dir):
+    from stopwise.plans import jobs
+    prof = jobs.feed_profile(spark, smoke_dir).first()
+    assert prof["events"] == jobs.stop_events(spark, smoke_dir).count()
+    assert prof["stop_times_rows"] >= prof["events"]
+    assert prof["calendar_rows"] == 11
+    rows = {r["table_name"]: (r["rows"], r["missing_columns"]) for r in jobs.ingest_gtfs_feed(spark, smoke_dir).collect()}
+    assert set(rows) == {"routes", "stops", "trips", "stop_times", "calendar", "calendar_dates"}
+    assert all(m == [] for _, m in rows.values())
+    assert rows["stop_times"][0] == prof["stop_times_rows"]
+    preview = jobs.preview_feed(spark, smoke_dir)
+    assert preview.count() == min(10_000, prof["stop_times_rows"])

@@ -84,3 +84,16 @@ def test_importance_laws(trained):
 def test_unknown_model_type():
     with pytest.raises(ValueError):
         M.preset("forest")
+
+
+def test_stream_restart_adds_no_duplicates(spark, smoke_dir, trained, scratch):
+    bundle, _ = trained
+    table = M.feature_table_for(bundle, jobs.labelled_events(spark, smoke_dir))
+    src = f"{scratch}/features"
+    table.repartition(3).write.parquet(src)
+    for _ in range(2):
+        SS.start_scoring(SS.feature_stream(spark, src, table.schema), bundle, f"{scratch}/scores",
+                         f"{scratch}/ckpt").awaitTermination()
+    out = spark.read.parquet(f"{scratch}/scores")
+    assert out.count() == table.count()
+    assert out.select("trip_id", "stop_sequence").distinct().count() == table.count()
