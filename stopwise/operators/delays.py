@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.operators.events import EVENT_KEY
+from stopwise.plans.quantiles import exact_quantiles
 
 LABEL_THRESHOLD_MINUTES = 3
 SEVERITY_SCALE_MINUTES = 10.0
@@ -67,15 +68,13 @@ def label_events(events: DataFrame, settled: DataFrame, threshold: int = LABEL_T
 def tier_cuts(events: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """One row: median total_stops and 75th percentile dwell over all events.
 
-    The exact form interpolates linearly between order statistics; both
-    columns are integers with a bounded range, so the exact aggregate holds
-    only the distinct values. The approximate form uses a quantile sketch.
+    The exact form interpolates linearly between order statistics found by
+    distributed running counts. The approximate form uses a quantile sketch.
     """
     if exact:
-        return events.agg(
-            F.percentile("total_stops", 0.5).alias("median_stops"),
-            F.percentile("dwell_time_seconds", 0.75).alias("dwell_p75"),
-        )
+        stops = exact_quantiles(events, "total_stops", [0.5], names=["median_stops"])
+        dwell = exact_quantiles(events, "dwell_time_seconds", [0.75], names=["dwell_p75"])
+        return stops.crossJoin(dwell)
     return events.agg(
         F.percentile_approx("total_stops", 0.5, accuracy).cast("double").alias("median_stops"),
         F.percentile_approx("dwell_time_seconds", 0.75, accuracy).cast("double").alias("dwell_p75"),

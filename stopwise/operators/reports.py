@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stopwise.functions.bands import HIGH_RISK, MEDIUM_RISK, marker_tier, risk_category
 from stopwise.functions.clock import PEAK_HOURS
 from stopwise.plans.prefix import position
+from stopwise.plans.quantiles import exact_quantiles
 
 # Display order used when a report needs "the first" event of a group.
 DISPLAY_ORDER = ["route_id", "stop_id", "arrival_s", "trip_id", "stop_sequence"]
@@ -172,18 +173,16 @@ def _box(df: DataFrame, keys: list[str]) -> DataFrame:
 def hourly_risk_spread(scored: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Box statistics of risk per arrival hour.
 
-    The exact form uses linear interpolation between order statistics; its
-    aggregate keeps one counter per distinct risk value of the hour, which is
-    small for delay-based or rule risk. For continuous model scores use
-    ``exact=False``: a quantile sketch with rank error 1/accuracy.
+    The exact form interpolates linearly between order statistics found by
+    distributed running counts (no hour is gathered in one task). The
+    approximate form uses a quantile sketch with rank error 1/accuracy.
     """
-    r = F.col("delay_risk")
     if exact:
-        q = F.percentile(r, [0.25, 0.5, 0.75])
+        quart = exact_quantiles(scored, "delay_risk", [0.25, 0.5, 0.75], ["arrival_hour"], ["q1", "median", "q3"])
     else:
-        q = F.percentile_approx(r, [0.25, 0.5, 0.75], accuracy)
-    quart = scored.groupBy("arrival_hour").agg(q.alias("_q")).select(
-        "arrival_hour", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+        q = F.percentile_approx(F.col("delay_risk"), [0.25, 0.5, 0.75], accuracy)
+        quart = scored.groupBy("arrival_hour").agg(q.alias("_q")).select(
+            "arrival_hour", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     rows = scored.select("arrival_hour", "delay_risk").join(quart, "arrival_hour")
     box = _box(rows, ["arrival_hour"])
     return box.select(
