@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from stopwise.operators.delays import additive_risk, label_events, settle_delays, tiered_risk
 from stopwise.sources.delay_feed import DELAY_REPORT_SCHEMA, report_quality

@@ -1,6 +1,5 @@
 """Splits, caps, weights and scaling laws on the smoke tables and on built rows."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from stopwise.operators import features as FT
