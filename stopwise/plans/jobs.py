@@ -39,6 +39,7 @@ EXAMPLE_HOURS = (7, 8, 17)
 # ---------------------------------------------------------------- shared tables
 
 def feed(spark: SparkSession, feed_dir: str) -> S.Feed:
+    """The typed schedule tables of the feed folder."""
     return S.read_feed(spark, feed_dir)
 
 
@@ -51,6 +52,7 @@ def stop_events(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def settled_delays(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Settled delay per stop visit from the batch delay-report table."""
     return D.settle_delays(read_delay_reports(spark, feed_dir))
 
 
@@ -74,6 +76,7 @@ def ingest_gtfs_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def preview_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The first 10,000 stop-time rows in key order, all columns as published."""
     st = S.read_raw(spark, feed_dir, "stop_times")
     st = S.conform(st, spark, "stop_times")
     cols = ["trip_id", "arrival_time", "departure_time", "stop_id", "stop_sequence", "stop_headsign",
@@ -82,6 +85,7 @@ def preview_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def feed_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One-row size profile: rows per table, events, routes and stops served."""
     f = feed(spark, feed_dir)
     ev = stop_events(spark, feed_dir)
     out = None
@@ -95,24 +99,29 @@ def feed_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def build_stop_events(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The stop-event table: one row per scheduled stop visit with all derived features."""
     return stop_events(spark, feed_dir)
 
 
 def normalize_times(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Clock texts parsed to seconds, clock parts, dwell and peak flags per stop-time row."""
     return E.normalize_times(feed(spark, feed_dir).stop_times).select(*E.TIME_COLUMNS)
 
 
 def segment_metrics(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Travel time, distance and speed to the trip's next stop, per event."""
     return _key_and(stop_events(spark, feed_dir), [
         "travel_time_seconds", "next_stop_lat", "next_stop_lon", "distance_km", "speed_kmh",
         "slow_speed", "speed_normalized"])
 
 
 def stop_headways(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Seconds since the previous and until the next arrival of the route at the stop."""
     return _key_and(stop_events(spark, feed_dir), ["headway_prev_seconds", "headway_next_seconds"])
 
 
 def trip_totals(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Trip totals and position features put back on every event."""
     return _key_and(stop_events(spark, feed_dir), [
         "total_stops", "total_travel_time", "total_distance", "total_dwell_time",
         "stop_sequence_normalized", "is_first_stop", "is_last_stop", "stops_to_terminal",
@@ -120,34 +129,41 @@ def trip_totals(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def stop_pairs(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The segment each event starts: this stop and the trip's next stop."""
     return _key_and(stop_events(spark, feed_dir), ["stop_pair"])
 
 
 # ---------------------------------------------------------------- delays and rules
 
 def delay_report_quality(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Feed validation row; unmatched and null-delay reports are written to a quarantine table."""
     summary, quarantine = report_quality(read_delay_reports(spark, feed_dir), feed(spark, feed_dir).stop_times)
     quarantine.write.mode("overwrite").parquet(run_dir(spark, "quarantined_reports"))
     return summary
 
 
 def label_stop_events(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Settled delay, actual arrival, delayed flag, label and delay-based risk per event."""
     return labelled_events(spark, feed_dir).select(*D.LABEL_COLUMNS)
 
 
 def tiered_risk(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Three-tier rule risk per event from peak, bus, long trip and long dwell."""
     return _key_and(D.tiered_risk(stop_events(spark, feed_dir)), ["delay_risk"])
 
 
 def approx_tiered_risk(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Tiered rule risk with sketched median trip length and dwell percentile."""
     return _key_and(D.tiered_risk(stop_events(spark, feed_dir), exact=False), ["delay_risk"])
 
 
 def additive_risk(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Additive rule risk per event from peak, bus and trip length."""
     return _key_and(D.additive_risk(stop_events(spark, feed_dir)), ["delay_risk"])
 
 
 def label_balance(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Class balance of the delay label."""
     return D.label_balance(labelled_events(spark, feed_dir))
 
 
@@ -159,17 +175,20 @@ def scored_events(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def events_in_hours(spark: SparkSession, feed_dir: str, hours=EXAMPLE_HOURS) -> DataFrame:
+    """Scored events in the listed arrival hours."""
     return R.filter_hours(scored_events(spark, feed_dir), hours).select(
         *E.EVENT_KEY, "arrival_hour", "delay_risk")
 
 
 def route_events(spark: SparkSession, feed_dir: str, route_id: str | None = EXAMPLE_ROUTE,
                  short_name: str | None = None) -> DataFrame:
+    """One route's scored events with the route's long name as title."""
     out = R.route_events(scored_events(spark, feed_dir), feed(spark, feed_dir).routes, route_id, short_name)
     return out.select(*E.EVENT_KEY, "route_id", "delay_risk", "title")
 
 
 def high_risk_segments(spark: SparkSession, feed_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Events flagged above the risk threshold; the flagged subset is also written."""
     flagged, subset = R.flag_high_risk(scored_events(spark, feed_dir), threshold)
     subset.select(*E.EVENT_KEY, "delay_risk", "high_risk").write.mode("overwrite").parquet(
         run_dir(spark, "high_risk_segments"))
@@ -177,75 +196,93 @@ def high_risk_segments(spark: SparkSession, feed_dir: str, threshold: float = 0.
 
 
 def stop_hotspots(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per stop: mean risk, events, name, position and risk band."""
     return R.stop_hotspots(scored_events(spark, feed_dir))
 
 
 def hotspot_layer(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Map markers per stop with tier, size, heat weight and the map centre."""
     return R.hotspot_layer(R.stop_hotspots(scored_events(spark, feed_dir)))
 
 
 def route_profile(spark: SparkSession, feed_dir: str, route_id: str | None = None) -> DataFrame:
+    """Risk along routes per stop sequence and stop name."""
     return R.route_profile(scored_events(spark, feed_dir), route_id)
 
 
 def risk_histogram(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Event counts in 30 equal-width risk bins."""
     return R.risk_histogram(scored_events(spark, feed_dir))
 
 
 def hourly_risk(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Mean risk and events per arrival hour, with the peak flag."""
     return R.hourly_risk(scored_events(spark, feed_dir))
 
 
 def peak_comparison(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Peak against off-peak risk, with the gap between the means."""
     return R.peak_comparison(scored_events(spark, feed_dir))
 
 
 def hourly_risk_spread(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Exact box statistics of risk per arrival hour."""
     return R.hourly_risk_spread(scored_events(spark, feed_dir))
 
 
 def approx_hourly_risk_spread(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Box statistics of risk per arrival hour from sketched quartiles."""
     return R.hourly_risk_spread(scored_events(spark, feed_dir), exact=False)
 
 
 def risk_overview(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Network risk overview: events, mean, and high, medium and low counts and shares."""
     return R.risk_overview(scored_events(spark, feed_dir))
 
 
 def route_risk(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per route: mean risk, events, high-risk count and percentage."""
     return R.route_risk(scored_events(spark, feed_dir))
 
 
 def stop_risk(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per stop: mean risk, events, high-risk count and percentage."""
     return R.stop_risk(scored_events(spark, feed_dir))
 
 
 def high_risk_by_route(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """High-risk events per route short name with their rounded mean risk."""
     flagged, _ = R.flag_high_risk(scored_events(spark, feed_dir))
     return R.high_risk_by_route(flagged)
 
 
 def route_statistics(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per route short name: events, rounded mean and spread, trip length and distance."""
     return R.route_statistics(scored_events(spark, feed_dir))
 
 
 def stop_statistics(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per stop name: events, rounded mean and spread of risk."""
     return R.stop_statistics(scored_events(spark, feed_dir))
 
 
 def route_delay_totals(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per route: mean risk, events and total delay minutes."""
     return R.route_delay_totals(scored_events(spark, feed_dir))
 
 
 def network_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One-row network summary with peak and off-peak mean risk."""
     return R.network_summary(scored_events(spark, feed_dir))
 
 
 def top_routes(spark: SparkSession, feed_dir: str, k: int = 10) -> DataFrame:
+    """The k routes with the highest mean risk."""
     return R.top_routes(R.route_risk(scored_events(spark, feed_dir)), k)
 
 
 def top_stops(spark: SparkSession, feed_dir: str, k: int = 10) -> DataFrame:
+    """The k stops with the highest mean risk."""
     return R.top_stops(R.stop_risk(scored_events(spark, feed_dir)), k)
 
 
@@ -255,6 +292,7 @@ def route_hour_delays(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def route_names(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sorted distinct route short names with their positions."""
     return R.route_names(stop_events(spark, feed_dir))
 
 
@@ -293,22 +331,27 @@ def _pairs(spark: SparkSession, feed_dir: str, mode: str) -> DataFrame:
 
 
 def transfer_pairs_nearest(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Arrivals paired with the nearest departure at the stop, as published, rated under delays."""
     return _pairs(spark, feed_dir, "nearest")
 
 
 def transfer_pairs_first_eligible(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Arrivals paired with the first departure of another trip in the window, rated under delays."""
     return _pairs(spark, feed_dir, "first_eligible")
 
 
 def transfer_reliability(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Transfer success rate, mean scheduled wait and pairs per stop and route pair."""
     return T.transfer_reliability(_pairs(spark, feed_dir, "nearest"))
 
 
 def fragile_transfers(spark: SparkSession, feed_dir: str, k: int = 10) -> DataFrame:
+    """The k transfer groups with the lowest success rate."""
     return T.fragile_transfers(T.transfer_reliability(_pairs(spark, feed_dir, "nearest")), k)
 
 
 def cap_transfer_pairs(spark: SparkSession, feed_dir: str, cap: int = T.TRANSFER_CAP) -> DataFrame:
+    """Transfer pairs of whole stops, in stop order, up to the pair budget."""
     capped = T.cap_transfer_pairs(_pairs(spark, feed_dir, "nearest"), cap)
     return capped.select("stop_id", "in_trip_id", "in_stop_sequence", "out_trip_id", "out_stop_sequence",
                          "transfer_success", "wait_minutes_sched", "wait_minutes_effective")
@@ -343,6 +386,7 @@ def transfer_reliability_run(spark: SparkSession, feed_dir: str, k: int = 10) ->
 
 def pad_dwell(spark: SparkSession, feed_dir: str, route_id: str | None = EXAMPLE_ROUTE,
               minutes: float = 1.0) -> DataFrame:
+    """What-if: extra dwell on one route's events, with dwell flags recomputed."""
     out = X.pad_dwell(stop_events(spark, feed_dir), route_id, minutes)
     return out.select(*E.EVENT_KEY, "route_id", "dwell_time_seconds", "long_dwell", "dwell_time_normalized",
                       "total_dwell_time")
@@ -350,6 +394,7 @@ def pad_dwell(spark: SparkSession, feed_dir: str, route_id: str | None = EXAMPLE
 
 def retime_departures(spark: SparkSession, feed_dir: str, route_id: str | None = EXAMPLE_ROUTE,
                       minutes: float = 1.0) -> DataFrame:
+    """What-if: one route's departures moved, with travel time and speed recomputed."""
     out = X.retime_departures(stop_events(spark, feed_dir), route_id, minutes)
     return out.select(*E.EVENT_KEY, "route_id", "departure_s", "travel_time_seconds", "speed_kmh",
                       "speed_normalized", "slow_speed")
@@ -357,6 +402,7 @@ def retime_departures(spark: SparkSession, feed_dir: str, route_id: str | None =
 
 def stagger_trips(spark: SparkSession, feed_dir: str, route_id: str = EXAMPLE_ROUTE,
                   factor: float = 0.9) -> DataFrame:
+    """What-if: every other trip of a route delayed, with travel time and speed recomputed."""
     out = X.stagger_trips(stop_events(spark, feed_dir), route_id, factor)
     return out.select(*E.EVENT_KEY, "departure_s", "travel_time_seconds", "speed_kmh", "speed_normalized")
 
@@ -372,6 +418,7 @@ def id_dictionaries(spark: SparkSession, feed_dir: str) -> tuple[DataFrame, Data
 
 
 def id_codes_frequencies(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Route and stop codes and event frequencies per event."""
     rd, sd = id_dictionaries(spark, feed_dir)
     return FT.encode_ids(stop_events(spark, feed_dir), rd, sd).select(
         *E.EVENT_KEY, "route_id_code", "stop_id_code", "route_freq", "stop_freq")
@@ -386,28 +433,34 @@ def training_table(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def build_training_table(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The model's training table: key, 34 features as doubles and the delay label per event."""
     return training_table(spark, feed_dir)
 
 
 def align_features(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Training-table features as one array in the model's feature order."""
     return FT.align_features(training_table(spark, feed_dir), FT.FEATURES).select(*E.EVENT_KEY, "features")
 
 
 def class_weights(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Class sizes and weights of the delay label."""
     return FT.class_weights(labelled_events(spark, feed_dir))
 
 
 def stratified_split(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every event marked as training or test row, with equal class shares."""
     rows = labelled_events(spark, feed_dir).select(*E.EVENT_KEY, "delay_target")
     return FT.stratified_split(rows).select(*E.EVENT_KEY, "delay_target", "is_test")
 
 
 def stratified_cap(spark: SparkSession, feed_dir: str, cap: int = FT.TRAINING_CAP) -> DataFrame:
+    """Events kept under the training-row budget with the positive share preserved."""
     rows = labelled_events(spark, feed_dir).select(*E.EVENT_KEY, "delay_target")
     return FT.stratified_cap(rows, cap=cap).select(*E.EVENT_KEY, "delay_target")
 
 
 def standardize_features(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Features scaled with statistics of the training rows; the statistics are written too."""
     table = FT.stratified_split(training_table(spark, feed_dir))
     stats = FT.scaling_stats(table.where(~F.col("is_test")))
     stats.write.mode("overwrite").parquet(run_dir(spark, "scaling_stats"))
@@ -423,42 +476,52 @@ def rule_score_pairs(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Actual against predicted class of the tiered rule risk, with accuracy."""
     return V.confusion_matrix(rule_score_pairs(spark, feed_dir))
 
 
 def class_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per class of the tiered rule risk."""
     return V.class_report(rule_score_pairs(spark, feed_dir))
 
 
 def roc_curve(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """False and true positive rate of the tiered rule risk at every threshold."""
     return V.roc_curve(rule_score_pairs(spark, feed_dir))
 
 
 def roc_auc(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Area under the ROC curve of the tiered rule risk."""
     return V.roc_auc(rule_score_pairs(spark, feed_dir))
 
 
 def pr_curve(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Precision and recall of the tiered rule risk at every threshold."""
     return V.pr_curve(rule_score_pairs(spark, feed_dir)).select("threshold", "precision", "recall")
 
 
 def average_precision(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Average precision of the tiered rule risk."""
     return V.average_precision(rule_score_pairs(spark, feed_dir))
 
 
 def best_f1_threshold(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The threshold of the tiered rule risk with the best F1."""
     return V.best_f1_threshold(rule_score_pairs(spark, feed_dir))
 
 
 def brier_score(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Brier score of the tiered rule risk."""
     return V.brier_score(rule_score_pairs(spark, feed_dir))
 
 
 def reliability_curve(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Mean tiered rule risk against observed delay rate in ten bins."""
     return V.reliability_curve(rule_score_pairs(spark, feed_dir))
 
 
 def calibrate_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Isotonic calibration map of the tiered rule risk against the delay label."""
     return V.calibrate_scores(rule_score_pairs(spark, feed_dir))
 
 
@@ -526,6 +589,7 @@ def train_plain_gbt(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def grid_search_cv(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Cross-validated average precision of each candidate of the weighted preset."""
     bundle, _ = model_bundle(spark, feed_dir, "weighted")
     rows = [(int(r["maxDepth"]), float(r["subsamplingRate"]), float(r["metric"]), bool(r["is_best"]))
             for r in bundle.meta["tuning"]]
@@ -534,6 +598,7 @@ def grid_search_cv(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def early_stopping_fit(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per-round training and validation log-loss of the weighted refit, with the kept rounds."""
     bundle, _ = model_bundle(spark, feed_dir, "weighted")
     rows = [(r["round"], r["train_logloss"], r["validation_logloss"], r["kept"])
             for r in bundle.meta["early_stopping"]]
@@ -541,6 +606,7 @@ def early_stopping_fit(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, feed_dir: str, top_n: int = 20) -> DataFrame:
+    """The most important features of the weighted model."""
     bundle, _ = model_bundle(spark, feed_dir, "weighted")
     return spark.createDataFrame(M.feature_importance(bundle, top_n), "rank int, feature string, importance double")
 
@@ -576,6 +642,7 @@ def model_roundtrip(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def stored_path_of(spark: SparkSession, kind: str, feed_dir: str) -> str:
+    """Folder of a stored table of the feed, building the labelled events first when asked for them."""
     if kind == "labelled_events":
         labelled_events(spark, feed_dir)
     return stored_path(spark, kind, feed_dir)
