@@ -9,6 +9,7 @@ metrics, so a reloaded bundle scores exactly like the one just trained.
 from __future__ import annotations
 
 import json
+from multiprocessing.pool import ThreadPool
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -17,7 +18,8 @@ from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, Lo
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark import inheritable_thread_target
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,15 +152,30 @@ def prepare_rows(table: DataFrame, seed: int, weighted: bool):
 
 
 def tune(fit_rows: DataFrame, p: Preset, seed: int, parallelism: int = 4) -> list[dict]:
-    """Cross-validated mean metric of every candidate (folds are stratified)."""
+    """Cross-validated mean metric of every candidate (folds are stratified).
+
+    Every (candidate, fold) fit is an independent task; up to ``parallelism``
+    of them run at once, across folds as well as candidates.
+    """
+    data = _vectors(fit_rows).withColumn(LABEL, F.col(LABEL).cast("double"))
     gbt = _classifier(p, seed)
     grid = _grid(p, gbt)
-    cv = CrossValidator(estimator=gbt, estimatorParamMaps=grid, evaluator=ScoreEvaluator(p.metric),
-                        foldCol="fold", parallelism=parallelism, seed=seed)
-    model = cv.fit(_vectors(fit_rows).withColumn(LABEL, F.col(LABEL).cast("double")))
+    evaluator = ScoreEvaluator(p.metric)
+
+    def run(task):
+        i, fold = task
+        model = gbt.fit(data.where(F.col("fold") != fold), grid[i])
+        return i, evaluator.evaluate(model.transform(data.where(F.col("fold") == fold)))
+
+    tasks = [(i, fold) for i in range(len(grid)) for fold in range(FOLDS)]
+    with ThreadPool(max(1, parallelism)) as pool:
+        results = pool.map(inheritable_thread_target(data.sparkSession)(run), tasks)
+    sums = [0.0] * len(grid)
+    for i, metric in results:
+        sums[i] += metric
     out = []
-    for params, metric in zip(grid, model.avgMetrics):
-        out.append({**{k.name: v for k, v in params.items()}, "metric": float(metric)})
+    for params, total in zip(grid, sums):
+        out.append({**{k.name: v for k, v in params.items()}, "metric": total / FOLDS})
     keys = list(p.grid)
     best = max(out, key=lambda r: (r["metric"], *[-_num(r[k]) for k in keys]))
     for r in out:
