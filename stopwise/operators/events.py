@@ -16,6 +16,8 @@ Plan shape, chosen for a large cluster:
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -266,3 +268,19 @@ def build_stop_events(stop_times: DataFrame, trips: DataFrame, routes: DataFrame
     df = trip_totals(segment_metrics(df))
     df = stop_headways(df, headway_bucket_seconds, headway_series)
     return df.select(*EVENT_COLUMNS)
+
+
+def day_events(events: DataFrame, calendar: DataFrame, calendar_dates: DataFrame, service_date: str) -> DataFrame:
+    """The events whose service runs on ``service_date`` (``yyyy-MM-dd``), with headways among them only.
+
+    A service runs if its weekday flag and date range include the date, unless
+    ``calendar_dates`` removes it, or if ``calendar_dates`` adds it.
+    """
+    date = datetime.date.fromisoformat(service_date)
+    changed = calendar_dates.where(F.col("date") == F.lit(date))
+    usual = calendar.where((F.col(date.strftime("%A").lower()) == 1)
+                           & F.lit(date).between(F.col("start_date"), F.col("end_date"))).select("service_id")
+    running = (usual.join(changed.where("exception_type = 2"), "service_id", "left_anti")
+               .unionByName(changed.where("exception_type = 1").select("service_id")).distinct())
+    kept = events.join(running, "service_id", "left_semi").drop("headway_prev_seconds", "headway_next_seconds")
+    return stop_headways(kept).withColumn("is_weekend", F.lit(int(date.weekday() >= 5))).select(*EVENT_COLUMNS)

@@ -44,8 +44,12 @@ class Preset:
     fixed: dict = field(default_factory=dict)
 
 
-# The two tuning presets: class-weighted with average precision, plain with ROC AUC.
+# Besides the single setting, two are tuned: class-weighted with average precision, plain with ROC AUC.
 PRESETS = {
+    # One fixed setting without tuning, for a model within minutes.
+    "single": Preset(
+        "single", True, "average_precision",
+        fixed={"maxIter": 60, "maxDepth": 5, "subsamplingRate": 0.8, "stepSize": 0.15, "featureSubsetStrategy": "0.8"}),
     "weighted": Preset(
         "weighted", True, "average_precision",
         grid={"maxDepth": [6, 8], "subsamplingRate": [0.8, 0.9]},
@@ -111,14 +115,13 @@ def _grid(p: Preset, gbt: GBTClassifier):
 ROWS_PER_PARTITION = 250_000
 
 
-def training_partitions(spark: SparkSession, rows: int) -> int:
-    """Partitions for the boosting input: about 250k rows each, at most 4 per core.
+def training_partitions(rows: int) -> int:
+    """Partitions for the boosting input: about 250k rows each.
 
     Every boosting level is one Spark job with one task per partition; tiny
     partitions only add scheduling work, which also slows parallel tuning.
     """
-    cap = max(1, 4 * spark.sparkContext.defaultParallelism)
-    return max(1, min(cap, -(-rows // ROWS_PER_PARTITION)))
+    return max(1, -(-rows // ROWS_PER_PARTITION))
 
 
 def _vectors(df: DataFrame) -> DataFrame:
@@ -191,7 +194,7 @@ def early_stopping(fit_rows: DataFrame, valid_rows: DataFrame, p: Preset, params
                    patience: int = PATIENCE):
     """Fit all rounds, read per-round log-loss, and keep the rounds up to the best.
 
-    Returns ``(curve, best_round)``; ``curve`` has round, train_logloss,
+    Returns ``(curve, best_round, model)``, where ``model`` has all rounds; ``curve`` has round, train_logloss,
     validation_logloss and kept for every round fitted before patience ran out.
     """
     max_rounds = int(params.get("maxIter", p.fixed.get("maxIter", 200)))
@@ -211,7 +214,7 @@ def early_stopping(fit_rows: DataFrame, valid_rows: DataFrame, p: Preset, params
             break
     curve = [{"round": r, "train_logloss": train_loss[r - 1], "validation_logloss": valid_loss[r - 1],
               "kept": r <= best_round} for r in range(1, fitted + 1)]
-    return curve, best_round
+    return curve, best_round, model
 
 
 def raw_scores(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
@@ -280,23 +283,23 @@ def train_bundle(spark: SparkSession, table: DataFrame, route_dict: DataFrame, s
     """Split, scale, tune, early-stop, calibrate and evaluate one preset.
 
     Cross-validation fits up to ``parallelism`` candidates at once (default:
-    the cluster's default parallelism, at most 8).
+    the cluster's default parallelism). A preset without a grid isn't tuned.
     """
     p = preset(model_type)
     if parallelism is None:
-        parallelism = max(1, min(8, spark.sparkContext.defaultParallelism))
+        parallelism = max(1, spark.sparkContext.defaultParallelism)
     rows, stats = prepare_rows(table, seed, p.weighted)
     rows = rows.checkpoint(eager=True)
     fit_rows = rows.where(~F.col("is_test") & ~F.col("is_valid"))
-    fit_rows = fit_rows.repartition(training_partitions(spark, fit_rows.count())).cache()
+    fit_rows = fit_rows.repartition(training_partitions(fit_rows.count())).cache()
     valid_rows = rows.where(F.col("is_valid"))
     test_rows = rows.where(F.col("is_test"))
-    tuning = tune(fit_rows, p, seed, parallelism)
-    best = next(r for r in tuning if r["is_best"])
-    params = {k: best[k] for k in p.grid}
-    curve, best_round = early_stopping(fit_rows, valid_rows, p, params, seed)
-    final = _classifier(p, seed, **{**params, "maxIter": best_round}).fit(
-        _vectors(fit_rows).withColumn(LABEL, F.col(LABEL).cast("double")))
+    tuning = tune(fit_rows, p, seed, parallelism) if p.grid else []
+    params = {k: r[k] for r in tuning if r["is_best"] for k in p.grid}
+    curve, best_round, final = early_stopping(fit_rows, valid_rows, p, params, seed)
+    if best_round < final.getNumTrees:
+        final = _classifier(p, seed, **{**params, "maxIter": best_round}).fit(
+            _vectors(fit_rows).withColumn(LABEL, F.col(LABEL).cast("double")))
     cal = fit_calibrator(raw_scores(final, valid_rows), calibration)
     valid_scored = calibrated(cal, raw_scores(final, valid_rows))
     threshold = V.best_f1_threshold(_pairs(valid_scored)).first()["threshold"]
@@ -320,7 +323,7 @@ def train_bundle(spark: SparkSession, table: DataFrame, route_dict: DataFrame, s
     meta = {
         "model_type": p.name, "features": FT.FEATURES, "numeric_features": FT.NUMERIC_FEATURES,
         "params": {**params, "maxIter": best_round, **{k: v for k, v in p.fixed.items() if k != "maxIter"}},
-        "best_round": best_round, "tuning": tuning, "early_stopping": curve, "metrics": metrics,
+        "best_round": best_round, "tuned": bool(p.grid), "tuning": tuning, "early_stopping": curve, "metrics": metrics,
         "trained_at": datetime.now(timezone.utc).isoformat(), "seed": seed, "calibration": calibration,
     }
     return Bundle(final, cal, stats, route_dict, stop_dict, meta)

@@ -63,18 +63,17 @@ def route_events(scored: DataFrame, routes: DataFrame, route_id: str | None = No
     """One route's events with its long name as ``title``.
 
     A short name resolves to the smallest route_id carrying exactly that name.
-    With neither argument every event is kept and the title is null.
+    A route_id that ``routes`` lacks keeps its events, with a null title. With
+    neither argument every event is kept and the title is null.
     """
     if route_id is None and short_name is None:
         return scored.withColumn("title", F.lit(None).cast("string"))
+    titles = routes.groupBy("route_id").agg(F.min("route_long_name").alias("title"))
     if route_id is not None:
-        chosen = routes.where(F.col("route_id") == F.lit(route_id))
-    else:
-        chosen = (routes.where(F.col("route_short_name") == F.lit(short_name))
-                  .agg(F.min("route_id").alias("route_id"))
-                  .join(routes, "route_id"))
-    chosen = chosen.select("route_id", F.col("route_long_name").alias("title"))
-    return scored.join(F.broadcast(chosen.limit(1)), "route_id")
+        chosen = scored.where(F.col("route_id") == F.lit(route_id))
+        return chosen.join(F.broadcast(titles.where(F.col("route_id") == F.lit(route_id))), "route_id", "left")
+    named = routes.where(F.col("route_short_name") == F.lit(short_name)).agg(F.min("route_id").alias("route_id"))
+    return scored.join(F.broadcast(named.join(titles, "route_id")), "route_id")
 
 
 def stop_hotspots(scored: DataFrame) -> DataFrame:
@@ -125,9 +124,11 @@ def risk_histogram(scored: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     spark = scored.sparkSession
     bounds = scored.agg(F.min("delay_risk").alias("lo"), F.max("delay_risk").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    idx = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-        F.least(F.floor((F.col("delay_risk") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))) + 1,
-                F.lit(bins))).cast("int")
+    # The quotient can round to the other side of an edge, so the bin is set by the edges that are returned.
+    near = F.floor((F.col("delay_risk") - F.col("lo")) / width)
+    near = near - (F.col("delay_risk") < F.col("lo") + near * width).cast("int")
+    near = near + (F.col("delay_risk") >= F.col("lo") + (near + 1) * width).cast("int")
+    idx = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(near + 1, F.lit(bins))).cast("int")
     counts = (scored.select("delay_risk").crossJoin(F.broadcast(bounds))
               .groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("event_count")))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(bounds))

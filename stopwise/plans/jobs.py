@@ -8,9 +8,6 @@ reports, rules and models never recompute the event plan.
 
 from __future__ import annotations
 
-import hashlib
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +20,13 @@ from stopwise.operators import model as M
 from stopwise.operators import reports as R
 from stopwise.operators import scenarios as X
 from stopwise.operators import transfers as T
-from stopwise.plans.workspace import run_dir, shared_dir, stored_path, stored_table
+from stopwise.plans.workspace import data_version, run_dir, stored_path, stored_table
 from stopwise.sources import feed as S
 from stopwise.sources.delay_feed import read_delay_reports, report_quality
-from stopwise.sources.report_files import write_csv, write_metrics
+from stopwise.sources.report_files import read_csv, write_csv, write_metrics
 from stopwise.streaming import delay_ingest as SI
 from stopwise.streaming import scoring as SS
 
-LOG = logging.getLogger(__name__)
-
 EXAMPLE_ROUTE = "10000"
 EXAMPLE_HOURS = (7, 8, 17)
 
@@ -300,7 +295,11 @@ def route_names(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def risk_report_run(spark: SparkSession, feed_dir: str, top_n: int = 5) -> DataFrame:
     """Overview row; writes route, stop and hotspot tables and the top lists as CSV."""
-    scored = scored_events(spark, feed_dir)
+    return _write_risk_report(spark, scored_events(spark, feed_dir), top_n)
+
+
+def _write_risk_report(spark: SparkSession, scored: DataFrame, top_n: int) -> DataFrame:
+    """Write the reports on any events with a ``delay_risk``; the overview row is returned."""
     out = run_dir(spark, "risk_report")
     routes_t = R.route_risk(scored)
     stops_t = R.stop_risk(scored)
@@ -309,9 +308,32 @@ def risk_report_run(spark: SparkSession, feed_dir: str, top_n: int = 5) -> DataF
     write_csv(R.stop_hotspots(scored), f"{out}/stop_hotspots")
     write_csv(R.top_routes(routes_t, top_n), f"{out}/top_routes")
     write_csv(R.top_stops(stops_t, top_n), f"{out}/top_stops")
+    write_csv(R.risk_overview(scored), f"{out}/risk_overview")
     return R.risk_overview(scored)
 
 
+def forecast_report_run(spark: SparkSession, feed_dir: str, top_n: int = 5) -> DataFrame:
+    """Reports on the delay model's scores, and per route the predicted risk beside the observed late share."""
+    scores = score_stop_events(spark, feed_dir).select(*E.EVENT_KEY, "delay_risk")
+    path = run_dir(spark, "forecast_events")
+    labelled_events(spark, feed_dir).drop("delay_risk").join(scores, E.EVENT_KEY).write.parquet(path)
+    scored = spark.read.parquet(path)
+    _write_risk_report(spark, scored, top_n)
+    high = F.count_if(F.col("delay_risk") > M.HIGH_RISK)
+    return scored.where(F.col("route_id").isNotNull()).groupBy("route_id").agg(
+        F.count(F.lit(1)).alias("events"), F.avg("delay_risk").alias("avg_delay_risk"), high.alias("high_risk_count"),
+        (F.lit(100.0) * high / F.count(F.lit(1))).alias("high_risk_pct"), F.avg("delay_target").alias("late_share"))
+
+
+def service_day_events(spark: SparkSession, feed_dir: str, service_date: str = "2026-03-04") -> DataFrame:
+    """The stored events of the trips that run on one date, with headways among them only."""
+    f = feed(spark, feed_dir)
+    day = E.day_events(stop_events(spark, feed_dir), f.calendar, f.calendar_dates, service_date)
+    path = run_dir(spark, "service_day_events")
+    day.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def rule_risk_run(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Additive rule risk without a model: summary row, plus event, summary and map CSVs."""
     labelled = labelled_events(spark, feed_dir)
@@ -362,24 +384,13 @@ RELIABILITY_SCHEMA = ("stop_id string, in_route_id string, out_route_id string,
 
 
 def transfer_reliability_run(spark: SparkSession, feed_dir: str, k: int = 10) -> DataFrame:
-    """Batch transfer job: writes the per-group report and the fragile list as CSV.
-
-    The job stores the pairs once; a failure is reported and the returned
-    table is empty, so the rest of a batch run goes on.
-    """
+    """Batch transfer job: writes the per-group report and the fragile list as CSV, then reloads the report."""
     out = run_dir(spark, "transfer_risk")
-    try:
-        pairs_path = f"{out}/pairs"
-        _pairs(spark, feed_dir, "nearest").write.mode("overwrite").parquet(pairs_path)
-        rel = T.transfer_reliability(spark.read.parquet(pairs_path))
-        write_csv(rel, f"{out}/transfer_risk")
-        write_csv(T.fragile_transfers(spark.read.csv(f"{out}/transfer_risk", header=True,
-                                                     schema=RELIABILITY_SCHEMA), k), f"{out}/fragile")
-        return spark.read.csv(f"{out}/transfer_risk", header=True, schema=RELIABILITY_SCHEMA)
-    except Exception as exc:
-        LOG.error("transfer job failed: %s", exc)
-        return spark.createDataFrame([], RELIABILITY_SCHEMA)
-
+    _pairs(spark, feed_dir, "nearest").write.parquet(f"{out}/pairs")
+    write_csv(T.transfer_reliability(spark.read.parquet(f"{out}/pairs")), f"{out}/transfer_risk")
+    report = read_csv(spark, f"{out}/transfer_risk", RELIABILITY_SCHEMA)
+    write_csv(T.fragile_transfers(report, k), f"{out}/fragile")
+    return report
 
 
 # ---------------------------------------------------------------- what-if edits
@@ -521,48 +532,32 @@ def reliability_curve(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def calibrate_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Isotonic calibration map of the tiered rule risk against the delay label."""
-    return V.calibrate_scores(rule_score_pairs(spark, feed_dir))
+    """Fit and save the isotonic calibration map of the tiered rule risk against the delay label."""
+    path = run_dir(spark, "calibration_map")
+    V.calibrate_scores(rule_score_pairs(spark, feed_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- delay model
 
-_BUNDLES: dict[tuple[str, str, str], tuple] = {}
-
-
-def bundle_home(spark: SparkSession, feed_dir: str, model_type) -> str:
-    """Registry folder of the bundle trained on ``feed_dir`` with a preset (name and settings)."""
-    key = hashlib.sha1(f"{feed_dir}|{M.preset(model_type)!r}".encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/stopwise/models/{M.preset(model_type).name}-{key}"
+_BUNDLES: dict[tuple[str, ...], tuple] = {}
 
 
-def model_bundle(spark: SparkSession, feed_dir: str, model_type="weighted", retrain: bool = False,
-                 publish: bool = True):
-    """The bundle for a feed and preset, with its folder.
+def model_bundle(spark: SparkSession, feed_dir: str, model_type="single"):
+    """The bundle trained on a feed with a preset, and the new folder that it is saved in.
 
-    Without ``retrain`` a bundle trained earlier in this application, or
-    published to the registry by an earlier application, is reused. Training
-    publishes the new bundle to the registry folder unless ``publish`` is
-    false, in which case it goes to a fresh run folder.
+    Later jobs of the application use it again while the feed's files are the
+    same. No bundle is ever overwritten; ``load_bundle`` reads one by its folder.
     """
-    key = (spark.sparkContext.applicationId, feed_dir, repr(M.preset(model_type)))
-    cached = _BUNDLES.get(key)
-    if cached is not None and (not retrain or cached[2]):
-        return cached[0], cached[1]
-    home = bundle_home(spark, feed_dir, model_type)
-    if not retrain:
-        try:
-            _BUNDLES[key] = (M.load_bundle(spark, home), home, False)
-            return _BUNDLES[key][0], home
-        except Exception:
-            pass
-    path = home if publish else run_dir(spark, f"model_{M.preset(model_type).name}")
-    rd, sd = id_dictionaries(spark, feed_dir)
-    bundle = M.train_bundle(spark, training_table(spark, feed_dir), rd, sd, model_type)
-    M.save_bundle(spark, bundle, path)
-    write_metrics(spark, bundle.meta["metrics"], f"{path}/metrics")
-    _BUNDLES[key] = (bundle, path, True)
-    return bundle, path
+    key = (spark.sparkContext.applicationId, feed_dir, data_version(spark, feed_dir), repr(M.preset(model_type)))
+    if key not in _BUNDLES:
+        path = run_dir(spark, f"model_{M.preset(model_type).name}")
+        rd, sd = id_dictionaries(spark, feed_dir)
+        bundle = M.train_bundle(spark, training_table(spark, feed_dir), rd, sd, model_type)
+        M.save_bundle(spark, bundle, path)
+        write_metrics(spark, bundle.meta["metrics"], f"{path}/metrics")
+        _BUNDLES[key] = bundle, path
+    return _BUNDLES[key]
 
 
 METRIC_SCHEMA = ("model_type string, n_train bigint, n_test bigint, roc_auc double, average_precision double, "
@@ -576,15 +571,20 @@ def _metrics_row(spark: SparkSession, bundle) -> DataFrame:
     return spark.createDataFrame([row], METRIC_SCHEMA)
 
 
+def fit_delay_model(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Train the delay model with one fixed setting, calibrate it and save its bundle; one metrics row."""
+    return _metrics_row(spark, model_bundle(spark, feed_dir)[0])
+
+
 def train_weighted_gbt(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Train the class-weighted preset and publish its bundle; one metrics row."""
-    bundle, _ = model_bundle(spark, feed_dir, "weighted", retrain=True)
+    """Train the class-weighted preset and save its bundle; one metrics row."""
+    bundle, _ = model_bundle(spark, feed_dir, "weighted")
     return _metrics_row(spark, bundle)
 
 
 def train_plain_gbt(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Train the unweighted preset with the wide grid and publish its bundle; one metrics row."""
-    bundle, _ = model_bundle(spark, feed_dir, "plain", retrain=True)
+    """Train the unweighted preset with the wide grid and save its bundle; one metrics row."""
+    bundle, _ = model_bundle(spark, feed_dir, "plain")
     return _metrics_row(spark, bundle)
 
 
@@ -598,16 +598,16 @@ def grid_search_cv(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def early_stopping_fit(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Per-round training and validation log-loss of the weighted refit, with the kept rounds."""
-    bundle, _ = model_bundle(spark, feed_dir, "weighted")
+    """Per-round training and validation log-loss of the fit, with the kept rounds."""
+    bundle, _ = model_bundle(spark, feed_dir)
     rows = [(r["round"], r["train_logloss"], r["validation_logloss"], r["kept"])
             for r in bundle.meta["early_stopping"]]
     return spark.createDataFrame(rows, "round int, train_logloss double, validation_logloss double, kept boolean")
 
 
 def feature_importance(spark: SparkSession, feed_dir: str, top_n: int = 20) -> DataFrame:
-    """The most important features of the weighted model."""
-    bundle, _ = model_bundle(spark, feed_dir, "weighted")
+    """The most important features of the delay model."""
+    bundle, _ = model_bundle(spark, feed_dir)
     return spark.createDataFrame(M.feature_importance(bundle, top_n), "rank int, feature string, importance double")
 
 
@@ -616,8 +616,8 @@ def _score_all(spark: SparkSession, feed_dir: str, bundle) -> DataFrame:
 
 
 def score_stop_events(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Score every event with the saved weighted bundle and store the scores once."""
-    _, path = model_bundle(spark, feed_dir, "weighted")
+    """Score every event with the saved bundle and store the scores once."""
+    _, path = model_bundle(spark, feed_dir)
     bundle = M.load_bundle(spark, path)
     out = run_dir(spark, "scored_events")
     _score_all(spark, feed_dir, bundle).write.mode("overwrite").parquet(out)
@@ -626,7 +626,7 @@ def score_stop_events(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Score with the trained bundle, reload it in a fresh session, score again and compare."""
-    bundle, path = model_bundle(spark, feed_dir, "weighted")
+    bundle, path = model_bundle(spark, feed_dir)
     before_path = run_dir(spark, "scores_before_reload")
     _score_all(spark, feed_dir, bundle).write.mode("overwrite").parquet(before_path)
     fresh = spark.newSession()
@@ -659,8 +659,8 @@ def ingest_delay_reports(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def score_events_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Score the stored training table read as a stream with the saved weighted bundle."""
-    _, path = model_bundle(spark, feed_dir, "weighted")
+    """Score the stored training table read as a stream with the saved bundle."""
+    _, path = model_bundle(spark, feed_dir)
     bundle = M.load_bundle(spark, path)
     table = training_table(spark, feed_dir)
     source = stored_path(spark, "training_table", feed_dir)
@@ -672,8 +672,8 @@ def score_events_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def explain_events(spark: SparkSession, feed_dir: str, sample_size: int = 1000, seed: int = 42) -> DataFrame:
-    """Tree Shapley contributions of the weighted model for a seeded sample of events."""
-    bundle, path = model_bundle(spark, feed_dir, "weighted")
+    """Tree Shapley contributions of the delay model for a seeded sample of events."""
+    bundle, path = model_bundle(spark, feed_dir)
     sample = XP.seeded_sample(training_table(spark, feed_dir), sample_size, seed)
     scaled = FT.standardize(sample, bundle.stats, bundle.features, bundle.meta["numeric_features"])
     trees, weights = XP.load_trees(spark, f"{path}/gbt", list(bundle.model.treeWeights))

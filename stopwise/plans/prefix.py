@@ -12,15 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PARTITIONS_PER_CORE = 2
-
-
-def _partitions(df: DataFrame, n: int | None) -> int:
-    if n:
-        return n
-    return max(1, df.sparkSession.sparkContext.defaultParallelism * PARTITIONS_PER_CORE)
-
-
 def running_totals(df: DataFrame, order: list[Column], values: dict[str, Column],
                    partitions: int | None = None) -> DataFrame:
     """Add, for each ``name: value``, the sum of value over all rows up to and including this one.
@@ -29,12 +20,12 @@ def running_totals(df: DataFrame, order: list[Column], values: dict[str, Column]
     The range-partitioned rows are checkpointed to the shared checkpoint
     folder so that partition totals and per-row sums see one partitioning.
     """
-    n = _partitions(df, partitions)
     tmp = {name: f"_v_{name}" for name in values}
     staged = df
     for name, col in values.items():
         staged = staged.withColumn(tmp[name], col)
-    ranged = staged.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    # Without a number, Spark takes the session's shuffle partitions and merges small ones by their size.
+    ranged = staged.repartitionByRange(*([partitions] if partitions else []), *order).withColumn("_pid", F.spark_partition_id())
     ranged = ranged.checkpoint(eager=True)
     totals = ranged.groupBy("_pid").agg(*[F.sum(t).alias(f"_pt_{name}") for name, t in tmp.items()])
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

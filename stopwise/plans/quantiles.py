@@ -2,24 +2,18 @@
 
 Values are first counted per (group, value), a partial aggregate. A running
 count over (group, value) then gives every distinct value its rank window
-inside its group: an ordinary window when the count table is checked to be
-small, otherwise a range-partitioned running count. The two order statistics around each
-quantile position are picked out with one more aggregate per group, so no task
-ever holds a whole group's values.
+inside its group. The two order statistics around each quantile position are
+picked out with one more aggregate per group, so no task ever holds a whole
+group's values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.plans.prefix import running_totals
 
-# Up to this many distinct (group, value) rows, rank windows come from an
-# ordinary window over the small count table; above it, from range-partitioned
-# running counts.
-SMALL_DISTINCT = 1_000_000
-
 
 def exact_quantiles(df: DataFrame, value: str, probs: list[float], groups: list[str] | None = None,
                     names: list[str] | None = None) -> DataFrame:
@@ -32,20 +26,14 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], groups: list[
     names = list(names or [f"q{i}" for i in range(len(probs))])
     keys = [F.col(g) for g in groups]
     counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
-    if counts.count() <= SMALL_DISTINCT:
-        w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = counts.select("*", F.sum("_c").over(w).alias("_cum"),
-                               F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"),
-                               F.lit(0).alias("_goff"))
+    cum = running_totals(counts, [*keys, F.col(value)], {"_cum": F.col("_c")})
+    sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
+    if groups:
+        sizes = running_totals(sizes, keys, {"_gcum": F.col("_n")})
+        sizes = sizes.withColumn("_goff", F.col("_gcum") - F.col("_n"))
+        ranked = cum.join(sizes.select(*groups, "_n", "_goff"), groups)
     else:
-        cum = running_totals(counts, [*keys, F.col(value)], {"_cum": F.col("_c")})
-        sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
-        if groups:
-            sizes = running_totals(sizes, keys, {"_gcum": F.col("_n")})
-            sizes = sizes.withColumn("_goff", F.col("_gcum") - F.col("_n"))
-            ranked = cum.join(sizes.select(*groups, "_n", "_goff"), groups)
-        else:
-            ranked = cum.crossJoin(F.broadcast(sizes.withColumn("_goff", F.lit(0))))
+        ranked = cum.crossJoin(F.broadcast(sizes.withColumn("_goff", F.lit(0))))
     first = F.col("_cum") - F.col("_goff") - F.col("_c")
     last = F.col("_cum") - F.col("_goff") - 1
 

@@ -12,8 +12,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_STORED: dict[tuple[str, str, str], str] = {}
+_STORED: dict[tuple[str, ...], str] = {}
 
 
 class WorkspaceError(RuntimeError):
@@ -36,17 +37,25 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/stopwise/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _app_id(spark: SparkSession) -> str:
-    return spark.sparkContext.applicationId
+def data_version(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of the files in a folder; their contents aren't read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("file")))
+    return str(files.agg(F.sum("file")).first()[0])
+
+
+def _key(spark: SparkSession, kind: str, source: str) -> tuple[str, ...]:
+    return spark.sparkContext.applicationId, kind, source, data_version(spark, source)
 
 
 def stored_table(spark: SparkSession, kind: str, source: str, build) -> DataFrame:
-    """Write ``build()`` once per application and source, then read the stored copy.
+    """Write ``build()`` once per application and state of the source folder, then read the stored copy.
 
     Later reports and models read the stored table instead of recomputing
-    its plan; the write also cuts the lineage.
+    its plan; the write also cuts the lineage. New or changed files in the
+    folder lead to a new copy.
     """
-    key = (_app_id(spark), kind, source)
+    key = _key(spark, kind, source)
     path = _STORED.get(key)
     if path is None:
         path = run_dir(spark, kind)
@@ -56,8 +65,4 @@ def stored_table(spark: SparkSession, kind: str, source: str, build) -> DataFram
 
 
 def stored_path(spark: SparkSession, kind: str, source: str) -> str | None:
-    return _STORED.get((_app_id(spark), kind, source))
-
-
-def remember_path(spark: SparkSession, kind: str, source: str, path: str) -> None:
-    _STORED[(_app_id(spark), kind, source)] = path
+    return _STORED.get(_key(spark, kind, source))

@@ -8,19 +8,19 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Names are kept as given: outer spaces, quotes and line breaks come back unchanged.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Write a report table as CSV files with a header (one folder per table)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """Reload a written report with its declared schema; None when it does not exist."""
-    from pyspark.sql.utils import AnalysisException
-    try:
-        return spark.read.schema(schema).option("header", True).csv(path)
-    except AnalysisException:
-        return None
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Reload a written report with its declared schema."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
 
 
 def write_metrics(spark: SparkSession, metrics: dict, folder: str) -> str:

@@ -1,19 +1,20 @@
 """Settle delay reports from a stream into an upsert table.
 
-The feed delivers each message at least once and in arrival order. The
-stream drops re-delivered ``report_id``s with state bounded by a watermark on
-``received_at`` (a re-delivery repeats the whole row, so it carries the same
-``received_at``), then every micro-batch writes its per-visit partial result,
-latest report and report count, into a change folder named by batch id.
-Writing is an overwrite of that folder, so a replayed batch after a restart
-replaces its own output instead of doubling it. Reading the table merges the
-changes: the latest report by ``observed_at`` (ties to the greatest
-``report_id``) wins and the counts add up, so a report that arrives hours
-late still replaces an earlier observation and never the reverse.
+The feed delivers each message at least once, in any order and at any delay.
+Every micro-batch writes its usable reports, one row per ``report_id``, into a
+change folder named by batch id. Writing is an overwrite of that folder, so a
+replayed batch after a restart replaces its own output instead of doubling it.
+Reading counts each ``report_id`` once over all changes and keeps the latest
+report of each visit by ``observed_at`` (ties to the greatest ``report_id``), so
+neither a late first delivery nor a late repeat changes the outcome.
+
+``fold`` merges the changes so far into a new base table, which keeps the
+report ids. Readers then merge only the base and the changes after it.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stopwise.sources.delay_feed import DELAY_REPORT_SCHEMA
 
 VISIT = ["trip_id", "stop_sequence"]
-DEDUP_WINDOW = "1 day"
+REPORT = [*VISIT, "observed_at", "report_id", "delay_minutes"]
 
 
 def report_stream(spark: SparkSession, folder: str, file_glob: str = "delay_reports*.parquet",
@@ -32,37 +33,50 @@ def report_stream(spark: SparkSession, folder: str, file_glob: str = "delay_repo
     return reader.parquet(folder)
 
 
-def _partial(batch: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("observed_at", "report_id", "delay_minutes"))
-    return batch.groupBy(*VISIT).agg(latest.alias("latest"), F.count(F.lit(1)).alias("n_reports"))
-
-
-def start_ingest(reports: DataFrame, table_dir: str, checkpoint_dir: str, dedup_window: str = DEDUP_WINDOW,
-                 available_now: bool = True) -> StreamingQuery:
+def start_ingest(reports: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     """Start the settling stream; ``table_dir`` receives one change folder per batch."""
-    usable = (reports.where(F.col("delay_minutes").isNotNull())
-              .withWatermark("received_at", dedup_window)
-              .dropDuplicatesWithinWatermark(["report_id"]))
+    usable = reports.where(F.col("delay_minutes").isNotNull()).select(*REPORT)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _partial(batch).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/changes/batch={batch_id}")
+        batch.dropDuplicates(["report_id"]).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/changes/batch={batch_id}")
 
     writer = usable.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def _versions(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """The stored reports with the number of their folder; empty when nothing was written yet."""
+    schema = f"{spark.createDataFrame([], DELAY_REPORT_SCHEMA).select(*REPORT)._jdf.schema().toDDL()}, {column} bigint"
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _reports(spark: SparkSession, table_dir: str) -> tuple[DataFrame, int]:
+    """Every report once, from the newest base and the changes after it; and the last batch among them."""
+    root = table_dir.rstrip("/")
+    base = _versions(spark, f"{root}/base", "upto")
+    changes = _versions(spark, f"{root}/changes", "batch")
+    folded = base.agg(F.max("upto")).first()[0]
+    folded = -1 if folded is None else folded
+    last = changes.agg(F.max("batch")).first()[0]
+    newer = changes.where(F.col("batch") > folded).select(*REPORT)
+    reports = base.where(F.col("upto") == folded).select(*REPORT).unionByName(newer).dropDuplicates(["report_id"])
+    return reports, folded if last is None else max(folded, last)
+
+
 def read_settled(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The settled delay per visit: merge of every batch's changes."""
-    changes = spark.read.option("basePath", f"{table_dir.rstrip('/')}/changes").parquet(
-        f"{table_dir.rstrip('/')}/changes/batch=*")
-    merged = changes.groupBy(*VISIT).agg(F.max("latest").alias("s"), F.sum("n_reports").alias("n_reports"))
-    return merged.select(*VISIT, F.col("s.delay_minutes").alias("delay_minutes"),
-                         F.col("s.observed_at").alias("observed_at"), F.col("s.report_id").alias("report_id"),
-                         F.col("n_reports").cast("bigint").alias("n_reports"))
-
-
-def compact(spark: SparkSession, table_dir: str, out_dir: str) -> str:
-    """Write the merged view as one plain table (for readers that want no merge)."""
-    read_settled(spark, table_dir).write.mode("overwrite").parquet(out_dir)
-    return out_dir
+    """The settled delay per visit."""
+    latest = F.max(F.struct("observed_at", "report_id", "delay_minutes"))
+    merged = _reports(spark, table_dir)[0].groupBy(*VISIT).agg(latest.alias("s"), F.count(F.lit(1)).alias("n_reports"))
+    return merged.select(*VISIT, "s.delay_minutes", "s.observed_at", "s.report_id", "n_reports")
+
+
+def fold(spark: SparkSession, table_dir: str) -> None:
+    """Write a new base table of all reports so far. Run it between batches, not during one."""
+    reports, upto = _reports(spark, table_dir)
+    reports.write.parquet(f"{table_dir.rstrip('/')}/base/upto={upto}")

@@ -15,18 +15,10 @@ def frames(spark: SparkSession, routes, stops, trips, stop_times):
             spark.createDataFrame(trips, TRIPS), spark.createDataFrame(stop_times, STOP_TIMES))
 
 
-# Five routes (four bus, one train), one trip each, all serving the same five stops;
-# every departure is 30 s after the arrival. Coordinates are invented.
-REGULAR_STOPS = [
-    ("S1", "First Ave", 49.2827, -123.1207), ("S2", "Second Ave", 49.2830, -123.1210),
-    ("S3", "Third Ave", 49.2606, -123.2460), ("S4", "Fourth Ave", 49.1967, -123.1815),
-    ("S5", "Fifth Ave", 49.2488, -123.0038), ("S6", "Unused A", 49.0, -123.0),
-    ("S7", "Unused B", 49.1, -123.1), ("S8", "Unused C", 49.2, -123.2),
-]
-REGULAR_ROUTES = [("R1", "1", "Route One", 3), ("R2", "2", "Route Two", 3), ("R3", "3", "Route Three", 3),
-                  ("R4", "4", "Route Four", 3), ("R5", "5", "Route Five", 1)]
-REGULAR_TRIPS = [(f"T{i}", f"R{i}", "WK", 0) for i in range(1, 6)]
-_ARRIVALS = ["6:00:00", "7:10:00", "8:20:00", "9:30:00", "10:40:00"]
-_DEPARTURES = ["6:00:30", "7:10:30", "8:20:30", "9:30:30", "10:40:30"]
-REGULAR_STOP_TIMES = [(f"T{i}", _ARRIVALS[k], _DEPARTURES[k], f"S{k + 1}", k + 1)
-                      for i in range(1, 6) for k in range(5)]
+# A made-up line along the equator: stops 0.01 degrees (1.112 km) apart, two trips of
+# four stops, ten minutes from stop to stop and 45 s at each.
+LINE_STOPS = [(f"Q{k}", f"Mile {k}", 0.0, 0.01 * k) for k in range(4)]
+LINE_ROUTES = [("L", "L", "Equator Line", 3), ("M", "M", "Metro Line", 1)]
+LINE_TRIPS = [("l1", "L", "WK", 0), ("l2", "L", "WK", 0), ("m1", "M", "SA", 1)]
+LINE_STOP_TIMES = [(trip, f"{hour}:{10 * k + minute:02}:00", f"{hour}:{10 * k + minute:02}:45", f"Q{k}", k + 1)
+                   for trip, hour, minute in (("l1", 6, 25), ("l2", 7, 5), ("m1", 12, 0)) for k in range(4)]

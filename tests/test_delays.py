@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from datetime import datetime
 
 import pytest
 
@@ -79,3 +80,24 @@ def test_stream_survives_restart_and_redelivery(spark, scratch):
     want = sorted(tuple(r) for r in settle_delays(spark.createDataFrame(REPORTS, DELAY_REPORT_SCHEMA)).select(
         "trip_id", "stop_sequence", "delay_minutes", "report_id", "n_reports").collect())
     assert got == want
+
+
+def test_a_report_that_arrives_days_late_is_settled_and_folding_changes_nothing(spark, scratch):
+    # Made-up reports: the third day's come first, the first day's two runs later, one of them again after a fold.
+    day = lambda n, i, trip, delay: (i, trip, 1, "S", delay, datetime(2026, 3, n, 8), datetime(2026, 3, n, 9), "avl")
+    runs = [[day(3, 7, "a", 5)], [day(1, 1, "b", 9), day(1, 2, "a", 1)], [day(1, 1, "b", 9), day(4, 9, "b", 2)]]
+    table, inbox = os.path.join(scratch, "table"), os.path.join(scratch, "inbox")
+    for n, rows in enumerate(runs):
+        frame = spark.createDataFrame([tuple(dict(zip(("report_id", "trip_id", "stop_sequence", "stop_id", "delay_minutes", "observed_at",
+                                                       "received_at", "source"), row))[f.name] for f in _fields(spark)) for row in rows], DELAY_REPORT_SCHEMA)
+        frame.coalesce(1).write.mode("append").parquet(inbox)
+        SI.start_ingest(SI.report_stream(spark, inbox, "*.parquet"), table, os.path.join(scratch, "ckpt")).awaitTermination()
+        before = sorted(map(tuple, SI.read_settled(spark, table).collect()))
+        if n == 1:
+            SI.fold(spark, table)
+            assert sorted(map(tuple, SI.read_settled(spark, table).collect())) == before
+    assert [(r[0], r[2], r[5]) for r in before] == [("a", 5, 2), ("b", 2, 2)]
+
+
+def _fields(spark):
+    return spark.createDataFrame([], DELAY_REPORT_SCHEMA).schema

@@ -86,7 +86,7 @@ def test_sigmoid_calibration_is_monotone(spark, pairs):
     assert all(0 <= v <= 1 for v in out) and out == sorted(out)
 
 
-def test_exact_quantiles_both_paths(spark, monkeypatch):
+def test_exact_quantiles(spark):
     import numpy as np
 
     from stopwise.plans import quantiles as Q
@@ -97,11 +97,9 @@ def test_exact_quantiles_both_paths(spark, monkeypatch):
     for g in ("a", "b", "c"):
         vals = [v for k, v in rows if k == g]
         want[g] = [float(np.quantile(vals, p)) for p in (0.25, 0.5, 0.75)]
-    for small in (10**9, 0):
-        monkeypatch.setattr(Q, "SMALL_DISTINCT", small)
-        got = {r["g"]: [r["q0"], r["q1"], r["q2"]] for r in Q.exact_quantiles(df, "v", [0.25, 0.5, 0.75], ["g"]).collect()}
-        assert set(got) == set(want)
-        for g in want:
-            assert got[g] == pytest.approx(want[g])
-        whole = Q.exact_quantiles(df, "v", [0.5]).first()["q0"]
-        assert whole == pytest.approx(float(np.quantile([v for _, v in rows], 0.5)))
+    got = {r["g"]: [r["q0"], r["q1"], r["q2"]] for r in Q.exact_quantiles(df, "v", [0.25, 0.5, 0.75], ["g"]).collect()}
+    assert set(got) == set(want)
+    for g in want:
+        assert got[g] == pytest.approx(want[g])
+    whole = Q.exact_quantiles(df, "v", [0.5]).first()["q0"]
+    assert whole == pytest.approx(float(np.quantile([v for _, v in rows], 0.5)))

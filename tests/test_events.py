@@ -1,12 +1,12 @@
 """Hand-worked cases for time parsing, the stop-event table and headways."""
 
-import math
+import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from stopwise.functions.clock import clock_seconds
-from stopwise.operators.events import build_stop_events, stop_headways
+from stopwise.operators.events import build_stop_events, day_events, stop_headways
 from tests import feeds
 
 
@@ -21,26 +21,39 @@ def test_clock_texts(spark):
     assert got == [18420, 90600, 0, 0, 0, 25205, 0]
 
 
-def test_regular_feed(spark):
-    ev = _events(spark, feeds.REGULAR_ROUTES, feeds.REGULAR_STOPS, feeds.REGULAR_TRIPS, feeds.REGULAR_STOP_TIMES)
-    assert len(ev) == 25
-    first = ev[("T1", 1)]
-    assert first["travel_time_seconds"] == 4170
-    assert math.isclose(first["distance_km"], 0.0398, abs_tol=1e-4)
-    assert first["is_peak_hour"] == 0 and ev[("T1", 2)]["is_peak_hour"] == 1
-    assert first["terminal_proximity_norm"] == 1.0 and ev[("T1", 2)]["terminal_proximity_norm"] == 0.8
-    assert ev[("T1", 3)]["terminal_proximity_norm"] == pytest.approx(0.6)
-    last = ev[("T1", 5)]
-    assert last["travel_time_seconds"] is None and last["distance_km"] == 0.0 and last["speed_kmh"] is None
-    assert last["slow_speed"] == 0 and last["stop_pair"] is None
-    assert ev[("T1", 4)]["stop_pair"] == "S4_S5"
-    assert first["total_travel_time"] == 16680 and first["total_dwell_time"] == 150
-    assert math.isclose(first["total_distance"], 32.1006, abs_tol=1e-3)
-    assert math.isclose(first["avg_segment_km"], 6.4201, abs_tol=1e-3)
-    assert first["trip_length_category"] == "short"
-    for r in ev.values():
-        assert r["headway_prev_seconds"] == 0 and r["headway_next_seconds"] == 0
-    assert ev[("T5", 1)]["is_train"] == 1 and ev[("T5", 1)]["is_bus"] == 0
+def test_a_regular_line(spark):
+    ev = _events(spark, feeds.LINE_ROUTES, feeds.LINE_STOPS, feeds.LINE_TRIPS, feeds.LINE_STOP_TIMES)
+    assert len(ev) == 12
+    first, last = ev[("l1", 1)], ev[("l1", 4)]
+    assert first["travel_time_seconds"] == 555 and first["dwell_time_seconds"] == 45
+    assert first["distance_km"] == pytest.approx(1.11195, abs=1e-4)
+    assert first["speed_kmh"] == pytest.approx(1.11195 / 555 * 3600, abs=1e-3)
+    assert [ev[("l1", k)]["terminal_proximity_norm"] for k in (1, 2, 3, 4)] == [1.0, 0.75, 0.75, 1.0]
+    assert last["travel_time_seconds"] is None and last["distance_km"] == 0.0 and last["stop_pair"] is None
+    assert first["stop_pair"] == "Q0_Q1" and first["trip_length_category"] == "short"
+    assert first["total_travel_time"] == 3 * 555 and first["total_dwell_time"] == 4 * 45
+    assert first["total_distance"] == pytest.approx(3 * 1.11195, abs=1e-3)
+    assert [ev[(t, 1)]["is_peak_hour"] for t in ("l1", "l2", "m1")] == [0, 1, 0]
+    assert first["headway_next_seconds"] == ev[("l2", 1)]["headway_prev_seconds"] == 2400
+    assert first["headway_prev_seconds"] == ev[("m1", 1)]["headway_next_seconds"] == 0
+    assert ev[("m1", 1)]["is_train"] == 1 and ev[("m1", 1)]["is_bus"] == 0
+
+
+def test_events_of_one_service_day(spark):
+    r, s, t, st = feeds.frames(spark, feeds.LINE_ROUTES, feeds.LINE_STOPS, [*feeds.LINE_TRIPS[:1], ("l2", "L", "X", 0), feeds.LINE_TRIPS[2]],
+                               feeds.LINE_STOP_TIMES)
+    events = build_stop_events(st, t, r, s)
+    day = lambda text: datetime.date.fromisoformat(text)
+    week = ", ".join(f"{x} int" for x in ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"))
+    calendar = spark.createDataFrame([("WK", 1, 1, 1, 1, 1, 0, 0, day("2026-03-01"), day("2026-03-31")),
+                                      ("SA", 0, 0, 0, 0, 0, 1, 0, day("2026-03-01"), day("2026-03-31"))],
+                                     f"service_id string, {week}, start_date date, end_date date")
+    changes = spark.createDataFrame([("WK", day("2026-03-05"), 2), ("X", day("2026-03-05"), 1)],
+                                    "service_id string, date date, exception_type int")
+    trips = lambda date: {e.trip_id: (e.headway_next_seconds, e.is_weekend) for e in day_events(events, calendar, changes, date).where(
+        "stop_sequence = 1").collect()}
+    assert trips("2026-03-04") == {"l1": (0, 0)} and trips("2026-03-05") == {"l2": (0, 0)}
+    assert trips("2026-03-07") == {"m1": (0, 1)} and trips("2026-04-01") == {}
 
 
 def test_edge_rows(spark):

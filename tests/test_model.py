@@ -5,8 +5,11 @@ a two-candidate grid with a few rounds so that they run in minutes.
 """
 
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from stopwise.operators import explain as XP
+from stopwise.operators import features as FT
 from stopwise.operators import model as M
 from stopwise.plans import jobs
 from stopwise.streaming import scoring as SS
@@ -17,7 +20,7 @@ QUICK = M.Preset("weighted", True, "average_precision", grid={"maxDepth": [3, 4]
 
 @pytest.fixture(scope="module")
 def trained(spark, smoke_dir):
-    return jobs.model_bundle(spark, smoke_dir, QUICK, retrain=True, publish=False)
+    return jobs.model_bundle(spark, smoke_dir, QUICK)
 
 
 def test_metrics_are_sane(trained):
@@ -97,3 +100,16 @@ def test_stream_restart_adds_no_duplicates(spark, smoke_dir, trained, scratch):
     out = spark.read.parquet(f"{scratch}/scores")
     assert out.count() == table.count()
     assert out.select("trip_id", "stop_sequence").distinct().count() == table.count()
+
+
+def test_contributions_add_up_to_the_score_of_a_trained_model(spark, smoke_dir, trained):
+    bundle, path = trained
+    sample = XP.seeded_sample(jobs.training_table(spark, smoke_dir), 40, 1)
+    scaled = FT.standardize(sample, bundle.stats, bundle.features, bundle.meta["numeric_features"]).cache()
+    trees, weights = XP.load_trees(spark, f"{path}/gbt", list(bundle.model.treeWeights))
+    key = ["trip_id", "stop_sequence"]
+    total = XP.explain(scaled, trees, weights, bundle.features).groupBy(*key).agg((F.sum("contribution") + F.first("base_value")).alias("sum"))
+    raw = bundle.model.transform(scaled.withColumn("features", array_to_vector("features"))).select(
+        *key, vector_to_array("rawPrediction")[1].alias("raw"))
+    rows = total.join(raw, key).collect()
+    assert len(rows) == 40 and all(min(abs(r["sum"] - r["raw"]), abs(r["sum"] - r["raw"] / 2)) <= 1e-6 for r in rows)
