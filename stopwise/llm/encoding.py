@@ -14,8 +14,8 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Pieces remembered by one Python worker; a full memory starts again empty.
-REMEMBERED = 1_000_000
+#: Pieces in one generation of a Python worker's memory, which holds two.
+REMEMBERED = 500_000
 
 _WIDE_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
@@ -30,28 +30,35 @@ def pieces(text: str) -> list[str]:
 
 
 class _Remembered(dict):
-    """Piece -> its ids as bytes; asks the tokenizer for a piece it has not seen."""
+    """Piece that follows a space, written without it -> its ids as bytes.
+
+    A full memory becomes the older generation, and the pieces that are still
+    in use move back, so frequent ones are never encoded again.
+    """
 
     def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
         super().__init__()
-        self.tokenizer, self.dtype = tokenizer, dtype
+        self.tokenizer, self.dtype, self.older = tokenizer, dtype, {}
+        self.folds_case = tokenizer.encode(" A", add_special_tokens=False).ids == tokenizer.encode(" a", add_special_tokens=False).ids
+        self.marks = {mark: self.ids(mark) for mark in ".,"}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.ids(piece), self.dtype).tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            if piece[-1:] in self.marks and piece[-2:-1].isalpha():
+                ids = self[piece[:-1]] + self.marks[piece[-1]]
+            elif self.folds_case and piece.isalpha() and piece.isascii() and not piece.islower():
+                ids = self[piece.lower()]
+            else:
+                ids = self.ids(" " + piece)
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
         self[piece] = ids
         return ids
 
-    def ids(self, piece: str) -> list[int]:
-        return self.tokenizer.encode(piece, add_special_tokens=False).ids
-
-
-class _AfterSpace(_Remembered):
-    """The same for pieces that follow a space, which their keys leave out."""
-
-    def ids(self, piece: str) -> list[int]:
-        return super().ids(" " + piece)
+    def ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
 
 class Encoder:
@@ -60,16 +67,18 @@ class Encoder:
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
         self.dtype = id_type(tokenizer)
-        self._any = _Remembered(tokenizer, self.dtype)
-        self._after_space = _AfterSpace(tokenizer, self.dtype)
+        self._after_space = _Remembered(tokenizer, self.dtype)
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
+        known = self._after_space
         if _WIDE_SPACE.search(text):
-            return b"".join(map(self._any.__getitem__, _CUT.split(text)))
-        head, *rest = text.split(" ")
-        return self._any[head] + b"".join(map(self._after_space.__getitem__, rest))
+            head, *rest = _CUT.split(text)
+            rest = [piece[1:] for piece in rest]
+        else:
+            head, *rest = text.split(" ")
+        return known.ids(head) + b"".join(map(known.__getitem__, rest))
 
 
 def id_type(tokenizer: Tokenizer) -> np.dtype:
