@@ -145,8 +145,8 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def keep_recognised(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
-    """The documents, with all their columns, whose language is recognised with at least ``least_score``."""
+def keep_recognised(docs: DataFrame, least_score: float = 0.0) -> DataFrame:
+    """The documents, with all their columns, whose language is recognised, with ``least_score`` or more."""
     model = train(docs.where(~held_out(F.col("doc_id"))))
     rejected = predict(docs, model).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score))
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti")
