@@ -43,12 +43,13 @@ ROUTE_PROFILE_SQL = _W + f"""SELECT stop_sequence, stop_name, avg(delay_risk) AS
 FROM labelled WHERE stop_name IS NOT NULL GROUP BY stop_sequence, stop_name"""
 
 RISK_HISTOGRAM_SQL = _W + """, b AS (SELECT min(delay_risk) AS lo, max(delay_risk) AS hi FROM labelled),
-c AS (SELECT CASE WHEN b.hi = b.lo THEN 1
-                  ELSE least(CAST(floor((delay_risk - b.lo) * 30 / (b.hi - b.lo)) AS INTEGER) + 1, 30) END AS bin,
-        count(*) AS n FROM labelled CROSS JOIN b GROUP BY 1)
-SELECT CAST(g.bin AS INTEGER) AS bin, b.lo + (g.bin - 1) * ((b.hi - b.lo) / 30.0) AS lower,
-  b.lo + g.bin * ((b.hi - b.lo) / 30.0) AS upper, coalesce(c.n, 0) AS event_count
-FROM (SELECT range AS bin FROM range(1, 31)) g CROSS JOIN b LEFT JOIN c ON c.bin = g.bin"""
+g AS (SELECT CAST(range AS INTEGER) AS bin, lo, hi, lo + (range - 1) * ((hi - lo) / 30.0) AS lower,
+        lo + range * ((hi - lo) / 30.0) AS upper FROM range(1, 31) CROSS JOIN b),
+v AS (SELECT delay_risk, count(*) AS n FROM labelled GROUP BY 1)
+SELECT g.bin, g.lower, g.upper, CAST(coalesce(sum(v.n), 0) AS BIGINT) AS event_count
+FROM g LEFT JOIN v ON CASE WHEN g.hi = g.lo THEN g.bin = 1
+  ELSE v.delay_risk >= g.lower AND (v.delay_risk < g.upper OR g.bin = 30) END
+GROUP BY 1, 2, 3"""
 
 HOURLY_RISK_SQL = _W + """SELECT arrival_hour, avg(delay_risk) AS avg_delay_risk, count(*) AS event_count,
   CAST(arrival_hour IN (7, 8, 9, 16, 17, 18) AS INTEGER) AS is_peak_hour
