@@ -1,15 +1,18 @@
 """Encode whole texts with a saved tokenizer at dictionary speed.
 
-Tokenizers that split words before merging never join symbols across a single
-space between two visible characters. Each text is therefore cut at such
-spaces, and every distinct piece is encoded once per Python worker. The ids are
-those of the whole text.
+Tokenizers that split texts into words, marks and white space before merging
+never join symbols across a single space between two visible characters, nor
+across a single line break, nor between a word and the marks after it. Each text
+is therefore cut at such places, and every distinct piece is encoded once per
+Python worker. The ids are those of the whole text.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
+from unicodedata import normalize
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -19,6 +22,8 @@ REMEMBERED = 500_000
 
 _WIDE_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
+#: Marks that end a word; an apostrophe may belong to it.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def pieces(text: str) -> list[str]:
@@ -29,36 +34,57 @@ def pieces(text: str) -> list[str]:
     return [head, *map(" ".__add__, rest)]
 
 
+class _WideSpace(Exception):
+    """A space that has no visible character on one of its sides."""
+
+
 class _Remembered(dict):
-    """Piece that follows a space, written without it -> its ids as bytes.
+    """Piece that follows a space or a line break, written without it -> its ids as bytes.
 
     A full memory becomes the older generation, and the pieces that are still
     in use move back, so frequent ones are never encoded again.
     """
 
-    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype):
+    def __init__(self, tokenizer: Tokenizer, dtype: np.dtype, before: str = " "):
         super().__init__()
-        self.tokenizer, self.dtype, self.older = tokenizer, dtype, {}
-        self.folds_case = tokenizer.encode(" A", add_special_tokens=False).ids == tokenizer.encode(" a", add_special_tokens=False).ids
-        self.marks = {mark: self.ids(mark) for mark in ".,"}
+        self.tokenizer, self.code, self.before, self.older = tokenizer, dtype.char, before, {}
+        self.folds_case = self.ids(" A") == self.ids(" a")
+        self.marks: dict[str, bytes] = {}
+        if before == "\n" or self.ids("\na") == self.ids(" a"):
+            self.lines = self
+        else:
+            self.lines = _Remembered(tokenizer, dtype, "\n")
 
     def __missing__(self, piece: str) -> bytes:
+        if not piece or piece[0].isspace() or piece[-1].isspace():
+            raise _WideSpace
+        line = piece.rfind("\n")
+        if line > 0 and not piece[line - 1].isspace() and not piece[line + 1].isspace():
+            return self[piece[:line]] + self.lines[piece[line + 1:]]
         ids = self.older.get(piece)
         if ids is None:
-            if piece[-1:] in self.marks and piece[-2:-1].isalpha():
-                ids = self[piece[:-1]] + self.marks[piece[-1]]
+            word = piece.rstrip(_MARKS)
+            if word != piece and normalize("NFC", word.lower()).isalpha():
+                ids = self[word] + self._marks(piece[len(word):])
             elif self.folds_case and piece.isalpha() and piece.isascii() and not piece.islower():
                 ids = self[piece.lower()]
             else:
-                ids = self.ids(" " + piece)
+                ids = self.ids(self.before + piece)
         if len(self) >= REMEMBERED:
             self.older = dict(self)
             self.clear()
         self[piece] = ids
         return ids
 
+    def _marks(self, marks: str) -> bytes:
+        if len(marks) > 4:
+            return self.ids(marks)
+        if marks not in self.marks:
+            self.marks[marks] = self.ids(marks)
+        return self.marks[marks]
+
     def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 class Encoder:
@@ -67,18 +93,20 @@ class Encoder:
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
         self.dtype = id_type(tokenizer)
-        self._after_space = _Remembered(tokenizer, self.dtype)
+        self._known = _Remembered(tokenizer, self.dtype)
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        known = self._after_space
-        if _WIDE_SPACE.search(text):
-            head, *rest = _CUT.split(text)
-            rest = [piece[1:] for piece in rest]
-        else:
-            head, *rest = text.split(" ")
-        return known.ids(head) + b"".join(map(known.__getitem__, rest))
+        known = self._known
+        head, *rest = text.split(" ")
+        if head and not head[-1].isspace():
+            try:
+                return known.ids(head) + b"".join(map(known.__getitem__, rest))
+            except _WideSpace:
+                pass
+        head, *rest = _CUT.split(text)
+        return known.ids(head) + b"".join(known.ids(piece) if piece[-1].isspace() else known[piece[1:]] for piece in rest)
 
 
 def id_type(tokenizer: Tokenizer) -> np.dtype:

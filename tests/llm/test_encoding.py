@@ -13,7 +13,7 @@ from tests.llm.rows import ODD, documents
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-TEXT = st.lists(st.sampled_from([*"abTHE'stll019.,!?éß́ΣİK \xa0\x1c\x85\n\t\r", *" " * 12, "<|endoftext|>", " the"]), max_size=60).map("".join)
+TEXT = st.lists(st.sampled_from([*"abTHE'stll019.,!?éß́ΣİK \xa0\x1c\x85\n\t\r", *" " * 12, "\n", "\n", "***", ".\n", "\u0958", "<|endoftext|>", " the"]), max_size=60).map("".join)
 
 
 @pytest.mark.parametrize("path", [BYTES, WORDS])
