@@ -86,7 +86,7 @@ class Counter:
         total = 0
         for word in WORDS.findall(text):
             if (n := self.words.get(word)) is None:
-                if len(self.words) >= REMEMBERED // 2:
+                if len(self.words) >= REMEMBERED // 4:
                     self.words.clear()
                 n = self.words[word] = self.merged_length(word)
             total += n
@@ -103,7 +103,7 @@ class Counter:
             total = 0
             for piece in cut:
                 if (n := known.get(piece)) is None:
-                    if len(known) >= REMEMBERED:
+                    if len(known) >= REMEMBERED // 2:
                         known.clear()
                     n = known[piece] = self._piece(piece)
                 total += n
