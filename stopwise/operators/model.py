@@ -332,14 +332,14 @@ def train_bundle(spark: SparkSession, table: DataFrame, route_dict: DataFrame, s
 def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> str:
     """Write every part of the bundle under one folder; ``meta`` is written last and marks it complete."""
     root = path.rstrip("/")
-    bundle.model.write().overwrite().save(f"{root}/gbt")
+    bundle.model.write().save(f"{root}/gbt")
     if bundle.calibrator is not None:
-        bundle.calibrator.write().overwrite().save(f"{root}/calibrator")
-    bundle.stats.write.mode("overwrite").parquet(f"{root}/scaler")
-    bundle.route_dictionary.write.mode("overwrite").parquet(f"{root}/route_dictionary")
-    bundle.stop_dictionary.write.mode("overwrite").parquet(f"{root}/stop_dictionary")
+        bundle.calibrator.write().save(f"{root}/calibrator")
+    bundle.stats.write.parquet(f"{root}/scaler")
+    bundle.route_dictionary.write.parquet(f"{root}/route_dictionary")
+    bundle.stop_dictionary.write.parquet(f"{root}/stop_dictionary")
     meta = json.dumps({**bundle.meta, "has_calibrator": bundle.calibrator is not None}, default=float)
-    spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").json(f"{root}/meta")
+    spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.json(f"{root}/meta")
     return root
 
 

@@ -133,7 +133,7 @@ def stop_pairs(spark: SparkSession, feed_dir: str) -> DataFrame:
 def delay_report_quality(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Feed validation row; unmatched and null-delay reports are written to a quarantine table."""
     summary, quarantine = report_quality(read_delay_reports(spark, feed_dir), feed(spark, feed_dir).stop_times)
-    quarantine.write.mode("overwrite").parquet(run_dir(spark, "quarantined_reports"))
+    quarantine.write.parquet(run_dir(spark, "quarantined_reports"))
     return summary
 
 
@@ -185,7 +185,7 @@ def route_events(spark: SparkSession, feed_dir: str, route_id: str | None = EXAM
 def high_risk_segments(spark: SparkSession, feed_dir: str, threshold: float = 0.7) -> DataFrame:
     """Events flagged above the risk threshold; the flagged subset is also written."""
     flagged, subset = R.flag_high_risk(scored_events(spark, feed_dir), threshold)
-    subset.select(*E.EVENT_KEY, "delay_risk", "high_risk").write.mode("overwrite").parquet(
+    subset.select(*E.EVENT_KEY, "delay_risk", "high_risk").write.parquet(
         run_dir(spark, "high_risk_segments"))
     return flagged.select(*E.EVENT_KEY, "delay_risk", "high_risk")
 
@@ -383,13 +383,22 @@ RELIABILITY_SCHEMA = ("stop_id string, in_route_id string, out_route_id string,
                       "avg_wait_sched double, n_pairs bigint")
 
 
-def transfer_reliability_run(spark: SparkSession, feed_dir: str, k: int = 10) -> DataFrame:
-    """Batch transfer job: writes the per-group report and the fragile list as CSV, then reloads the report."""
+def save_transfer_report(spark: SparkSession, feed_dir: str) -> str:
+    """Compute the transfer reliability report, write it as CSV and return its folder."""
     out = run_dir(spark, "transfer_risk")
     _pairs(spark, feed_dir, "nearest").write.parquet(f"{out}/pairs")
-    write_csv(T.transfer_reliability(spark.read.parquet(f"{out}/pairs")), f"{out}/transfer_risk")
-    report = read_csv(spark, f"{out}/transfer_risk", RELIABILITY_SCHEMA)
-    write_csv(T.fragile_transfers(report, k), f"{out}/fragile")
+    return write_csv(T.transfer_reliability(spark.read.parquet(f"{out}/pairs")), f"{out}/transfer_risk")
+
+
+def transfer_report_reload(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The saved transfer reliability report, read from its file alone for viewing and download."""
+    return read_csv(spark, save_transfer_report(spark, feed_dir), RELIABILITY_SCHEMA)
+
+
+def transfer_reliability_run(spark: SparkSession, feed_dir: str, k: int = 10) -> DataFrame:
+    """Batch transfer job: writes the per-group report and the fragile list as CSV, then reloads the report."""
+    report = transfer_report_reload(spark, feed_dir)
+    write_csv(T.fragile_transfers(report, k), run_dir(spark, "fragile_transfers"))
     return report
 
 
@@ -474,7 +483,7 @@ def standardize_features(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Features scaled with statistics of the training rows; the statistics are written too."""
     table = FT.stratified_split(training_table(spark, feed_dir))
     stats = FT.scaling_stats(table.where(~F.col("is_test")))
-    stats.write.mode("overwrite").parquet(run_dir(spark, "scaling_stats"))
+    stats.write.parquet(run_dir(spark, "scaling_stats"))
     return FT.standardize(table, stats).select(*E.EVENT_KEY, "is_test", "features")
 
 
@@ -620,7 +629,7 @@ def score_stop_events(spark: SparkSession, feed_dir: str) -> DataFrame:
     _, path = model_bundle(spark, feed_dir)
     bundle = M.load_bundle(spark, path)
     out = run_dir(spark, "scored_events")
-    _score_all(spark, feed_dir, bundle).write.mode("overwrite").parquet(out)
+    _score_all(spark, feed_dir, bundle).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -628,13 +637,13 @@ def model_roundtrip(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Score with the trained bundle, reload it in a fresh session, score again and compare."""
     bundle, path = model_bundle(spark, feed_dir)
     before_path = run_dir(spark, "scores_before_reload")
-    _score_all(spark, feed_dir, bundle).write.mode("overwrite").parquet(before_path)
+    _score_all(spark, feed_dir, bundle).write.parquet(before_path)
     fresh = spark.newSession()
     reloaded = M.load_bundle(fresh, path)
     after = M.score_features(reloaded, M.feature_table_for(
         reloaded, fresh.read.parquet(stored_path_of(spark, "labelled_events", feed_dir))))
     after_path = run_dir(spark, "scores_after_reload")
-    after.write.mode("overwrite").parquet(after_path)
+    after.write.parquet(after_path)
     b = spark.read.parquet(before_path).select(*E.EVENT_KEY, F.col("delay_risk").alias("risk_before"))
     a = spark.read.parquet(after_path).select(*E.EVENT_KEY, F.col("delay_risk").alias("risk_after"))
     return b.join(a, E.EVENT_KEY, "full").withColumn(

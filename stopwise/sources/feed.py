@@ -170,7 +170,7 @@ def write_feed(feed: Feed, out_dir: str) -> dict[str, str]:
     paths = {}
     for table in FEED_TABLES:
         path = f"{out_dir.rstrip('/')}/{table}"
-        feed.table(table).write.mode("overwrite").parquet(path)
+        feed.table(table).write.parquet(path)
         paths[table] = path
     return paths
 

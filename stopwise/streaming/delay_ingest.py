@@ -2,9 +2,8 @@
 
 The feed delivers each message at least once, in any order and at any delay.
 Every micro-batch writes its usable reports, one row per ``report_id``, into a
-change folder named by batch id. Writing is an overwrite of that folder, so a
-replayed batch after a restart replaces its own output instead of doubling it.
-Reading counts each ``report_id`` once over all changes and keeps the latest
+change folder named by batch id. A batch that is replayed after a restart adds its
+reports again; nothing that was written before is removed. Reading counts each ``report_id`` once over all changes and keeps the latest
 report of each visit by ``observed_at`` (ties to the greatest ``report_id``), so
 neither a late first delivery nor a late repeat changes the outcome.
 
@@ -38,7 +37,7 @@ def start_ingest(reports: DataFrame, table_dir: str, checkpoint_dir: str, availa
     usable = reports.where(F.col("delay_minutes").isNotNull()).select(*REPORT)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates(["report_id"]).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/changes/batch={batch_id}")
+        batch.dropDuplicates(["report_id"]).write.mode("append").parquet(f"{table_dir.rstrip('/')}/changes/batch={batch_id}")
 
     writer = usable.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

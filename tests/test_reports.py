@@ -70,11 +70,18 @@ def test_events_of_a_route_without_a_route_row(spark):
 
 
 def test_report_files_keep_names_as_given(spark, scratch):
-    names = ["  outer spaces ", 'a "quoted", name', "two\nlines", "back\\slash"]
+    names = ["", "007", "É, ê", "a\r\nb", "  outer spaces ", 'a "quoted", name', "two\nlines", "back\\slash"]
     write_csv(spark.createDataFrame([(n, i) for i, n in enumerate(names)], "name string, n int"), f"{scratch}/report")
     assert [r.name for r in read_csv(spark, f"{scratch}/report", "name string, n int").orderBy("n").collect()] == names
 
 
+def test_reports_without_rows_and_missing_reports(spark, scratch):
+    schema = "name string, n int"
+    write_csv(spark.createDataFrame([], schema), f"{scratch}/empty")
+    assert read_csv(spark, f"{scratch}/empty", schema).count() == 0
+    assert read_csv(spark, f"{scratch}/none", schema) is None
+
+
 def test_stored_tables_follow_the_files(spark, scratch):
     source = f"{scratch}/feed"
     count = lambda: stored_table(spark, "test", source, lambda: spark.read.parquet(source)).count()
