@@ -162,9 +162,15 @@ def _parsed(fields: dict[str, str], block: bytes) -> tuple:
     http, payload = http_payload(block)
     if row[1] == "revisit":
         return (*row, int(http["content-length"]), None, None, None, None)
+    _check_digest(row[0], payload, row[3])
     return (*row, len(payload), None, None, None, payload)
 
 
+def _check_digest(record_id: str, payload: bytes, digest: str) -> None:
+    if hashlib.sha1(payload).hexdigest() != digest:
+        raise ValueError(f"{record_id}: the payload doesn't have its digest")
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every archived page: ``page_id``, ``record_type``, ``refers_to``, ``payload_digest``, ``payload_bytes``, ``payload``.
 
@@ -212,8 +218,7 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if numbers != [*range(1, len(numbers) + 1)] or len(block) != row["total"]:
                 raise ValueError(f"{row['origin']}: segments {numbers} of {len(block)} bytes, not {row['total']}")
             payload = http_payload(block)[1]
-            if hashlib.sha1(payload).hexdigest() != row["payload_digest"]:
-                raise ValueError(f"{row['origin']}: the payload doesn't have its digest")
+            _check_digest(row["origin"], payload, row["payload_digest"])
             rows.append(dict(zip(_NAMES, (row["origin"], "response", None, row["payload_digest"], len(payload), None, None, None, payload))))
         yield _batch(rows)
 

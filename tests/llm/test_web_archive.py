@@ -47,6 +47,16 @@ def test_a_missing_segment_is_an_error(spark, scratch, monkeypatch):
         list(web_archive._reassemble(iter([batch])))
 
 
+def test_a_damaged_payload_is_an_error():
+    # The page is made up, and one of its letters is changed on purpose.
+    payload = b"a whole page"
+    record, = web_archive.page_records(1, "", payload, hashlib.sha1(payload).hexdigest(), None)
+    parse = lambda r: web_archive._parsed(web_archive._fields(r.partition(b"\r\n\r\n")[0]), r.partition(b"\r\n\r\n")[2][:-4])
+    assert parse(record)[-1] == payload
+    with pytest.raises(ValueError, match="digest"):
+        parse(record.replace(b"whole", b"whale"))
+
+
 def test_no_pages(spark, scratch):
     web_archive.write_archives(pages(spark, ["x"]).limit(0), f"{scratch}/e")
     assert web_archive.read_archives(spark, f"{scratch}/e").count() == 0
