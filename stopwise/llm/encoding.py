@@ -22,6 +22,7 @@ REMEMBERED = 1_000_000
 
 _WIDE_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
+_LINE = re.compile(r"(?<=\S)\n(?=\S)")
 #: Marks that end a word; an apostrophe may belong to it.
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -58,9 +59,10 @@ class _Remembered(dict):
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[0].isspace() or piece[-1].isspace():
             raise _WideSpace
-        line = piece.rfind("\n")
-        if line > 0 and not piece[line - 1].isspace() and not piece[line + 1].isspace():
-            return self[piece[:line]] + self.lines[piece[line + 1:]]
+        if "\n" in piece:
+            head, *rest = _LINE.split(piece)
+            if rest:
+                return self[head] + b"".join(map(self.lines.__getitem__, rest))
         ids = self.older.get(piece)
         if ids is None:
             word = piece.rstrip(_MARKS)

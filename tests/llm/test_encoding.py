@@ -26,6 +26,13 @@ def test_pieces_encode_like_the_whole_text(path, text):
     assert np.frombuffer(e.encode(text), e.dtype).tolist() == whole
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_a_long_list_of_words_encodes_like_the_whole_text(path):
+    text = "words: a" + "".join(f"\nw{i}" for i in range(5000))
+    e = encoder(path)
+    assert np.frombuffer(e.encode(text), e.dtype).tolist() == _whole(path).encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=600, deadline=None)
 @given(text=TEXT)
 def test_counts_equal_the_tokenizer(text):
