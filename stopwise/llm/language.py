@@ -4,6 +4,11 @@ Both steps are decided between pairs of classes by linear support vector
 machines over the frequencies of letter sequences. Closely related languages are
 thus only compared with each other, on what sets them apart. The machines are
 trained with Spark's ML library on a bounded sample of labelled documents.
+
+A machine always names a winner, also for a text in none of its languages.
+Whether a text is in the language it is given to is therefore judged by how
+probable its letter sequences are there, against labelled documents that the
+machines did not learn from.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,28 +97,81 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         if self.families is None or not text or not _LETTER.search(text):
             return UNKNOWN, 0.0
-        found = frequencies(text)
+        return self.decide(frequencies(text))
+
+    def decide(self, found: np.ndarray) -> tuple[str, float]:
         name, sure = self.families.decide(found)
         language, more = self.languages[name].decide(found)
         return language, sure * more
 
 
+@dataclass(frozen=True)
+class Profile:
+    """How probable letter sequences are in a language, as logarithms around their mean, and how much these vary."""
+
+    weights: np.ndarray
+    spread: float
+
+    @classmethod
+    def of(cls, mean: np.ndarray) -> Profile:
+        """From a language's mean ``frequencies``. Bucket 0 has the sequences without a letter, which say nothing."""
+        share = mean + 1e-5
+        share[0] = 0
+        share /= share.sum()
+        weights = np.log(share, where=share > 0, out=np.zeros(BUCKETS))
+        weights[1:] -= share @ weights
+        return cls(weights, float(np.sqrt(share @ weights ** 2)))
+
+    def likeness(self, found: np.ndarray, size: int) -> float:
+        """About 0 or more for texts in the language, less for others; short texts may differ more by chance."""
+        lettered = max(1 - found[0], 1 / size)
+        return float(found @ self.weights / lettered + 3 * self.spread / np.sqrt(lettered * size))
+
+
+@dataclass(frozen=True)
+class Recogniser:
+    """Tells texts in a learned language from all others."""
+
+    model: LanguageModel
+    profiles: dict[str, Profile]
+    #: The least likeness and share of sequences with a letter, by language.
+    least: dict[str, tuple[float, float]]
+
+    def recognises(self, text: str | None) -> bool:
+        if self.model.families is None or not text or not _LETTER.search(text):
+            return False
+        found = frequencies(text)
+        language = self.model.decide(found)[0]
+        likeness, lettered = self.least.get(language, (-np.inf, 0.0))
+        return 1 - found[0] >= lettered and self.profiles[language].likeness(found, len(text.encode())) >= likeness
+
+
 def train(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn from ``doc_id``, ``text`` and ``lang``; rows without a language or a letter are ignored.
 
     ``sample`` bounds the documents taken of each language; the choice follows a
     hash of ``doc_id``. Without any labelled row the model knows no language.
     """
+    return _learn(_sample_frequencies(labelled, sample))
+
+
+def _sample(labelled: DataFrame, sample: int) -> DataFrame:
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= sample).select("doc_id").distinct()
+    return usable.join(F.broadcast(chosen), "doc_id").select("lang", "text")
+
 
+def _sample_frequencies(labelled: DataFrame, sample: int) -> DataFrame:
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [frequencies(text.as_py()) for text in batch.column("text")]
             yield pa.record_batch([batch.column("lang"), pa.array(found, pa.list_(pa.float64()))], names=["lang", "found"])
 
-    rows = stored(usable.join(F.broadcast(chosen), "doc_id").select("lang", "text").mapInArrow(features, "lang string, found array<double>"), "language-sample")
+    return stored(_sample(labelled, sample).mapInArrow(features, "lang string, found array<double>"), "language-sample")
+
+
+def _learn(rows: DataFrame) -> LanguageModel:
     languages = sorted(row.lang for row in rows.select("lang").distinct().collect())
     if not languages:
         return LanguageModel(None, {})
@@ -145,8 +204,51 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def keep_recognised(docs: DataFrame, least_score: float = 0.0) -> DataFrame:
-    """The documents, with all their columns, whose language is recognised, with ``least_score`` or more."""
-    model = train(docs.where(~held_out(F.col("doc_id"))))
-    rejected = predict(docs, model).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score))
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti")
+def train_recogniser(labelled: DataFrame, sample: int = SAMPLE) -> Recogniser:
+    """Learn the languages, and from the ``held_out`` documents how unlike its profile a text in each may be.
+
+    The least likeness lies half way to the nearest other language, or lower if
+    the language's own documents vary more, so that clean documents stay. Half
+    the usual share of letters is enough. Documents that are taken for another
+    language than their own don't count. A language without held-out documents
+    has the lowest bounds of the others.
+    """
+    held = held_out(F.col("doc_id"))
+    rows = _sample_frequencies(labelled.where(~held), sample)
+    means = rows.groupBy("lang").agg(Summarizer.mean(array_to_vector("found")).alias("mean")).collect()
+    model, profiles = _learn(rows), {row["lang"]: Profile.of(row["mean"].toArray()) for row in means}
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            measured = []
+            for language, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+                found = frequencies(text)
+                if model.families is not None and model.decide(found)[0] == language:
+                    measured += [(language, name, profile.likeness(found, len(text.encode())), 1 - found[0]) for name, profile in profiles.items()]
+            kinds = [pa.string(), pa.string(), pa.float64(), pa.float64()]
+            columns = zip(*measured) if measured else [[]] * 4
+            yield pa.record_batch([pa.array(x, kind) for x, kind in zip(columns, kinds)], names=["lang", "profile", "likeness", "lettered"])
+
+    measured = _sample(labelled.where(held), sample).mapInArrow(measure, "lang string, profile string, likeness double, lettered double")
+    low_and_middle = [F.percentile(x, F.array(F.lit(0.01), F.lit(0.5))).alias(x) for x in ("likeness", "lettered")]
+    found = {(row.lang, row.profile): row for row in measured.groupBy("lang", "profile").agg(*low_and_middle).collect()}
+    least = {}
+    for language in {own for own, _ in found}:
+        low, middle = found[language, language].likeness
+        others = [(middle + row.likeness[1]) / 2 for (own, profile), row in found.items() if profile == language != own]
+        least[language] = (min(0.0, low - (middle - low) / 2, max(others, default=0.0)), found[language, language].lettered[0] / 2)
+    if least:
+        lowest = tuple(map(min, zip(*least.values())))
+        least = {language: least.get(language, lowest) for language in profiles}
+    return Recogniser(model, profiles, least)
+
+
+def keep_recognised(docs: DataFrame) -> DataFrame:
+    """The documents, with all their columns, in a language that the labelled ones among them teach."""
+    known = train_recogniser(docs)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([known.recognises(text.as_py()) for text in batch.column("text")], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -32,6 +32,16 @@ def test_held_out_documents_are_recognised(spark):
     assert left.columns == mixed.columns and {r.doc_id for r in left.collect()} == set(range(400))
 
 
+def test_documents_in_a_language_that_was_not_learned_are_dropped(spark):
+    # Made-up texts; those without a label are Dutch, which no labelled document teaches, or hardly have a letter.
+    draw = random.Random(3)
+    labels = [draw.choice(["de", "es", "it", "el"]) for _ in range(400)]
+    write = lambda language: " ".join(draw.choice(WORDS[language].split()) for _ in range(25))
+    others = [write("nl") for _ in range(40)] + ["12 ### a 99 --- 42"]
+    docs = documents(spark, [*map(write, labels), *others], lang=[*labels, *[None] * len(others)])
+    assert {r.doc_id for r in language.keep_recognised(docs).collect()} == set(range(400))
+
+
 def test_without_labels_no_language_is_known(spark):
     docs = documents(spark, ["some text", None])
     assert {r.lang_pred for r in language.predict(docs, language.train(docs)).collect()} == {"und"}
