@@ -28,6 +28,7 @@ from stopwise.llm.storage import stored
 RUN_WORDS = 50
 
 _DOC = ["doc_id", "text_hash"]
+_SPACES = " \t\n\v\f\r"
 
 
 def _text_hash() -> Column:
@@ -38,11 +39,13 @@ def _lines(docs: DataFrame, run_words: int) -> DataFrame:
     """Every line with a word: its number ``at`` in the text, its place ``i`` in the sequence, and its shortest runs.
 
     ``ahead`` lines from here on, and ``back`` lines up to here, have at least
-    ``run_words`` words; both are 0 where the document has too few.
+    ``run_words`` words; both are 0 where the document has too few. Words are set
+    apart by ASCII white space, which doesn't count at a line's ends.
     """
+    trimmed = lambda line: F.trim(line, F.lit(_SPACES))
     numbered = F.transform(F.split("text", "\n", -1), lambda line, at: F.struct(
-        at.alias("at"), F.xxhash64(F.trim(line)).alias("line"),
-        F.size(F.array_remove(F.split(F.trim(line), " "), "")).cast("long").alias("words")))
+        at.alias("at"), F.xxhash64(trimmed(line)).alias("line"),
+        F.size(F.array_remove(F.split(trimmed(line), r"[\x20\x09-\x0D]+"), "")).cast("long").alias("words")))
     lines = (docs.where("text is not null").select(F.col("doc_id").cast("long"), _text_hash(), F.posexplode(
         F.filter(numbered, lambda line: line["words"] > 0)).alias("i", "line"))
         .select(*_DOC, "i", "line.*").repartition(*_DOC).dropDuplicates([*_DOC, "i"]))

@@ -56,6 +56,12 @@ def test_odd_rows_and_whole_copies(spark):
         (i, r.text) for i, r in rows.items() for _ in range(2) if r.text is not None)
 
 
+def test_any_white_space_sets_words_apart_and_ends_lines(spark):
+    table = "\t".join(f"w{i}" for i in range(60))
+    rows = line_runs.delete_repeated_runs(documents(spark, [table, "x\r\n" + table + "\t\r\ny"])).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [table, "x\r\ny"]
+
+
 def test_no_python_runs_on_the_executors(spark):
     plan = line_runs.delete_repeated_runs(documents(spark, ["x"]))._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|InArrow", plan)
