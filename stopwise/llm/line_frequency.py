@@ -1,12 +1,12 @@
 """Judge documents by their own repetition and by the lines they share with their host.
 
-Navigation, footers and notices are short lines that stand in many different
-documents of one host. Normalised lines are hashed, the distinct documents with
-each line are counted per host, and lines above the limits are taken out. A
-document of which too little is left is rejected.
+Navigation, footers and notices are lines of any length that stand in many
+different documents of one host. Normalised lines are hashed, the distinct
+documents with each line are counted per host, and lines that reach the limit
+are taken out. A document of which too little is left is rejected.
 
-Documents of equal text count once, and only short lines can be page
-furniture, so a text that was copied often is not mistaken for boilerplate.
+Documents of equal text count once, so a text that was copied often is not
+mistaken for boilerplate.
 """
 
 from __future__ import annotations
@@ -30,12 +30,8 @@ _SPACES = " \t\n\v\f\r"
 class Limits:
     """When a line is frequent and when a document is rejected."""
 
-    #: A frequent line stands in at least so many distinct documents of its host ...
+    #: A frequent line stands in at least so many distinct documents of its host, however large that is.
     documents: int = 20
-    #: ... and in at least this share of them.
-    share: float = 0.005
-    #: Longer lines are prose, not page furniture.
-    line_words: int = 30
     #: Share of its words that a document must keep.
     words_left: float = 0.2
     #: Fewer words than this, or more repeated words in a hundred, fail a document by itself.
@@ -100,14 +96,12 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits(), host: str = "sou
     source = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long"),
                          F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), "text")
     counted = stored(source.mapInArrow(_count, _COUNTED), "line-frequency")
-    short = (counted.select("row_id", "host", "text_hash", F.posexplode(F.arrays_zip("lines", "line_words")).alias("at", "line"))
+    lines = (counted.select("row_id", "host", "text_hash", F.posexplode(F.arrays_zip("lines", "line_words")).alias("at", "line"))
              .select("row_id", "host", "text_hash", "at", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
-             .where(F.col("words").between(1, limits.line_words)))
-    hosts = counted.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
-    frequent = (short.select("host", "line", "text_hash").distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
-                .where(F.col("documents") >= limits.documents)
-                .join(hosts, "host").where(F.col("documents") >= limits.share * F.col("host_documents")).select("host", "line"))
-    removed = (short.join(frequent, ["host", "line"]).groupBy("row_id")
+             .where("words > 0"))
+    frequent = (lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").agg(F.count("*").alias("documents"))
+                .where(F.col("documents") >= limits.documents).select("host", "line"))
+    removed = (lines.join(frequent, ["host", "line"]).groupBy("row_id")
                .agg(F.sum("words").alias("removed_words"), F.sort_array(F.collect_list("at")).alias("removed_lines")))
     failed = (F.col("n_words") < limits.words) | (100 * F.col("n_repeat_words") > limits.repeated_percent * F.col("n_words"))
     left = F.col("n_words") - F.col("removed_words") >= limits.words_left * F.col("n_words")

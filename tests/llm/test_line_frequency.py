@@ -54,6 +54,19 @@ def test_frequent_lines_of_a_host_are_removed_and_depleted_documents_rejected(sp
         25: prose(99), 26: prose(99), 27: texts[27]}
 
 
+def test_a_notice_on_one_long_line_is_frequent(spark):
+    notice = prose("notice", 400)
+    texts = [notice + "\n" + prose(i) for i in range(24)]
+    rows = line_frequency.judge_documents(documents(spark, texts)).collect()
+    assert all(r.removed_lines == [0] and r.removed_words == 400 and not r.kept for r in rows)
+
+
+def test_a_footer_is_frequent_in_a_large_host_too(spark):
+    texts = [prose(i) + "\nContact and imprint" * (i < 20) for i in range(4100)]
+    rows = line_frequency.judge_documents(documents(spark, texts)).where("removed_words > 0").collect()
+    assert {r.doc_id for r in rows} == set(range(20))
+
+
 def test_copies_of_one_text_are_not_boilerplate(spark):
     text = "\n".join(prose(k, 12) for k in range(6))
     rows = line_frequency.judge_documents(documents(spark, [text] * 40)).collect()
