@@ -25,8 +25,6 @@ from stopwise.llm.storage import stored
 
 #: Documents in one shard of the index.
 SHARD = 1024
-#: Terms of a seed that are looked up: those of the highest weight.
-QUERY_TERMS = 24
 #: BM25's saturation and length normalisation.
 K1, B = 1.2, 0.75
 
@@ -167,11 +165,9 @@ class _Index:
         self.doc_starts = np.searchsorted(terms.doc, np.arange(len(self.lengths) + 1))
 
     def scores(self, seed: int) -> np.ndarray:
-        """BM25 scores of the shard's documents against the seed's main terms."""
+        """BM25 scores of the shard's documents against all terms of the seed."""
         own = slice(self.doc_starts[seed], self.doc_starts[seed + 1])
-        weight = self.weight[own]
-        top = np.argpartition(-weight, QUERY_TERMS)[:QUERY_TERMS] if len(weight) > QUERY_TERMS else np.arange(len(weight))
-        places = self.place[own][top[weight[top] > 0]]
+        places = self.place[own][self.weight[own] > 0]
         lists = [slice(a, a + n) for a, n in zip(self.firsts[places].tolist(), self.size[places].tolist())]
         if not lists:
             return np.zeros(len(self.lengths))

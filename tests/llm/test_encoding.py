@@ -117,5 +117,14 @@ def test_packing_puts_related_documents_together(spark):
     assert mixed <= 4
 
 
+def test_neighbours_are_ranked_by_every_term_of_a_long_document():
+    # Document 0 has 40 heavier terms in common with document 1, and only its last one with document 2.
+    texts = [[*range(40), *range(40), 99], [*range(40)], [99, 50]]
+    terms = packing._Terms(packing.pa.array([np.array(t, "<u2").tobytes() for t in texts], packing.pa.binary()), np.dtype("<u2"))
+    having = np.bincount(terms.term, minlength=100)
+    scores = packing._Index(terms, packing._Weights(np.dtype("<u2"), having, 3, terms.lengths.mean())).scores(0)
+    assert scores[1] > scores[2] > 0
+
+
 def test_packing_of_an_empty_table(spark):
     assert packing.pack_documents(documents(spark, ["x"]).limit(0), WORDS, 1).count() == 0
