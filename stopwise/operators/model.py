@@ -222,13 +222,15 @@ def raw_scores(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
 
 
 CALIBRATIONS = ("isotonic", "sigmoid", "none")
+#: Equal parts of the scores from 0 to 1 that an isotonic fit tells apart; it gathers one row of each on the driver.
+SCORE_BINS = 1 << 16
 
 
 def fit_calibrator(scored_valid: DataFrame, method: str = "isotonic"):
     """Monotone map from raw score to probability, fitted on validation rows.
 
-    ``isotonic``: least-squares non-decreasing fit on one weighted row per
-    distinct raw score. ``sigmoid``: one-feature logistic regression on the
+    ``isotonic``: least-squares non-decreasing fit on one weighted row, with the
+    mean raw score, for each of ``SCORE_BINS``. ``sigmoid``: one-feature logistic regression on the
     raw score (Platt scaling). ``none``: no calibrator.
     """
     if method not in CALIBRATIONS:
@@ -240,8 +242,8 @@ def fit_calibrator(scored_valid: DataFrame, method: str = "isotonic"):
                                    F.col(LABEL).cast("double").alias("label"))
         return LogisticRegression(featuresCol="_rs", labelCol="label", regParam=0.0,
                                   probabilityCol="_p", rawPredictionCol="_raw", predictionCol="_pred").fit(rows)
-    per = scored_valid.groupBy(F.col("raw_score")).agg(
-        F.avg(F.col(LABEL).cast("double")).alias("label"), F.count(F.lit(1)).cast("double").alias("n"))
+    per = scored_valid.groupBy(F.floor(F.col("raw_score") * SCORE_BINS).alias("bin")).agg(
+        F.avg("raw_score").alias("raw_score"), F.avg(F.col(LABEL).cast("double")).alias("label"), F.count(F.lit(1)).cast("double").alias("n"))
     est = IsotonicRegression(featuresCol="raw_score", labelCol="label", weightCol="n",
                              predictionCol="calibrated")
     return est.fit(per)

@@ -113,3 +113,12 @@ def test_contributions_add_up_to_the_score_of_a_trained_model(spark, smoke_dir,
         *key, vector_to_array("rawPrediction")[1].alias("raw"))
     rows = total.join(raw, key).collect()
     assert len(rows) == 40 and all(min(abs(r["sum"] - r["raw"]), abs(r["sum"] - r["raw"] / 2)) <= 1e-6 for r in rows)
+
+
+def test_isotonic_calibration_reads_a_bounded_number_of_scores(spark, monkeypatch):
+    monkeypatch.setattr(M, "SCORE_BINS", 16)
+    rows = spark.range(2000).select((F.col("id") / 2000).alias("raw_score"), (F.col("id") >= F.col("id") * 7919 % 2000).cast("int").alias(M.LABEL))
+    fitted = M.fit_calibrator(rows)
+    assert len(fitted.boundaries) <= 16
+    scores = [r.delay_risk for r in M.calibrated(fitted, rows).orderBy("raw_score").collect()]
+    assert scores == sorted(scores) and scores[0] < 0.1 and scores[-1] > 0.9
