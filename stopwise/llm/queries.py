@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.llm import (arrow_sequences, contamination, language, licenses, line_frequency, line_runs, near_duplicates,
-                          packing, token_counts, web_archive)
+from stopwise.llm import (arrow_sequences, contamination, exact_duplicates, language, licenses, line_frequency, line_runs,
+                          near_duplicates, packing, phrases, token_counts, web_archive)
 from stopwise.llm.storage import new_folder
 
 
@@ -93,3 +93,16 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without later copies of repeated runs of lines."""
     return line_runs.delete_repeated_runs(_table(spark, folder, "documents"))
+
+
+def copied_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents have equal texts, and which one of them stays."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    text = exact_duplicates.ascii_lower(F.coalesce("text", F.lit("")))
+    found = exact_duplicates.find_duplicates(docs.withColumn("text_sha256", F.sha2(text, 256)))
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return phrases.collocations(_table(spark, folder, "documents"))
