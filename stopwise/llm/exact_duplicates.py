@@ -23,6 +23,8 @@ from stopwise.llm.storage import stored
 HEAD = 1000
 #: Bits that tell which values repeat, 64 in each row of a table.
 BITS = 1 << 26
+#: Groups of at least this part of all copies are joined by broadcast, so there are at most so many.
+LARGE_GROUPS = 1000
 
 
 def ascii_lower(text: Column) -> Column:
@@ -68,8 +70,12 @@ def find_duplicates(docs: DataFrame) -> DataFrame:
     same_head = stored(_repeated(same_size, ["size", "head"]), "repeated-heads")
     hashed = stored(_may_repeat(texts, same_head, ["size", "head"]).select(
         "row", F.when(F.col("again"), F.sha2(ascii_lower(F.col("text")), 256)).alias("hash")), "text-hashes")
-    groups = (hashed.where("hash is not null").groupBy("hash").agg(F.max("row.doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-              .where("group_size > 1"))
-    found = hashed.join(groups, "hash", "left").select(
-        "row.*", F.coalesce("keep_id", "row.doc_id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
+    copies = hashed.where("hash is not null")
+    groups = stored(copies.groupBy("hash").agg(F.max("row.doc_id").alias("keep_id"), F.count("*").alias("group_size")), "equal-texts")
+    large = F.col("group_size") * LARGE_GROUPS >= (groups.agg(F.sum("group_size")).first()[0] or 0)
+    # Most copies may belong to a few texts; their rows stay where they are.
+    in_large = copies.join(F.broadcast(groups.where(large)), "hash", "left")
+    in_small = in_large.where("group_size is null").select("hash", "row").join(groups.where(~large), "hash")
+    alone = hashed.where("hash is null").select("hash", "row", F.col("row.doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+    found = alone.unionByName(in_large.where("group_size is not null")).unionByName(in_small).select("row.*", "keep_id", "group_size")
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
