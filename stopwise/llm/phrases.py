@@ -41,10 +41,10 @@ PART_CHARS = 1 << 27
 #: Bits that tell the second pass which phrases to count. A corpus with tens of millions of frequent phrases needs more.
 FILTER_BITS = 1 << 27
 
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 20
 _WORDS_AT_ONCE = 1 << 20
-_COUNTED_AT_ONCE = 1 << 22
-_BLOCK = 1 << 18
+_COUNTED_AT_ONCE = 1 << 21
+_BLOCK = 1 << 15
 #: Stands between the pieces of a text, and can't be in a word.
 _BREAK = "."
 _TABLE = np.arange(256, dtype=np.uint8)
