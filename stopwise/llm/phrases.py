@@ -36,8 +36,9 @@ LEAST = 30
 LONGEST = 4
 #: Percent of a phrase's occurrences that a longer one must cover to take its place.
 COVERED = 80
-#: Characters of text for each part of the phrases.
-PART_CHARS = 1 << 27
+#: Characters of text for each part of the phrases, and the most parts.
+PART_CHARS = 1 << 25
+MOST_PARTS = 1 << 15
 #: Bits that tell the second pass which phrases to count. A corpus with tens of millions of frequent phrases needs more.
 FILTER_BITS = 1 << 27
 
@@ -151,29 +152,51 @@ def _count_parts(parts: int):
     return count
 
 
-def _summarise(least: int):
-    """Merge the counts of each part, whose rows come in a row and those with its mass first."""
-    empty = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+class _Summary:
+    """What is left of the counts of one part."""
+
+    def __init__(self, part: int, least: int):
+        self.part, self.least, self.mass, self.lost = part, least, 0, 0
+        self.kept = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self.size = 0
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Merge some counts, once there are enough of them to be worth it."""
+        self.waiting.append((keys, counts))
+        self.size += len(keys)
+        if self.size > max(len(self.kept[0]), _COUNTED_AT_ONCE // 4):
+            self._merge()
 
-    def frequent(part: int, summary, lost: int) -> pa.RecordBatch:
-        keys = summary[0][summary[1] + lost >= least]
-        return pa.record_batch([pa.array([part], pa.int32()), pa.array([keys.astype("<u4").tobytes()], pa.binary())], names=["part", "keys"])
+    def _merge(self) -> None:
+        keys, counts = (np.concatenate(x) for x in zip(*self.waiting))
+        *self.kept, down = merge(self.kept, (keys, counts.astype(np.int64)), self.mass // self.least + 1)
+        self.lost += down
+        self.waiting, self.size = [], 0
 
+    def frequent(self) -> pa.RecordBatch:
+        """The keys that can have occurred often enough."""
+        if self.waiting:
+            self._merge()
+        keys = self.kept[0][self.kept[1] + self.lost >= self.least]
+        return pa.record_batch([pa.array([self.part], pa.int32()), pa.array([keys.astype("<u4").tobytes()], pa.binary())], names=["part", "keys"])
+
+
+def _summarise(least: int):
+    """Merge the counts of each part, whose rows come in a row and those with its mass first."""
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, mass, summary, lost = None, 0, empty, 0
+        summary = None
         for batch in batches:
-            for new, more, keys, counts in zip(*(column.to_pylist() for column in batch.columns)):
-                if new != part:
-                    if part is not None:
-                        yield frequent(part, summary, lost)
-                    part, mass, summary, lost = new, 0, empty, 0
-                mass += more
-                if keys is not None:
-                    block = np.frombuffer(keys, "<u4"), np.frombuffer(counts, "<u4").astype(np.int64)
-                    *summary, down = merge(summary, block, mass // least + 1)
-                    lost += down
-        if part is not None:
-            yield frequent(part, summary, lost)
+            for part, mass, keys, counts in zip(batch["part"].to_pylist(), batch["mass"].to_pylist(), batch["keys"], batch["counts"]):
+                if summary is None or part != summary.part:
+                    if summary:
+                        yield summary.frequent()
+                    summary = _Summary(part, least)
+                summary.mass += mass
+                if keys.is_valid:
+                    summary.add(np.frombuffer(keys.as_buffer(), "<u4"), np.frombuffer(counts.as_buffer(), "<u4"))
+        if summary:
+            yield summary.frequent()
     return summarise
 
 
@@ -238,7 +261,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     chars = texts.agg(F.sum(F.char_length("text"))).first()[0] or 0
-    candidates = _candidates(texts, least, 1 + chars // PART_CHARS)
+    candidates = _candidates(texts, least, min(1 + chars // PART_CHARS, MOST_PARTS))
     counted = texts.mapInArrow(_count_candidates(candidates), "lang string, size int, phrase string, n long")
     return counted.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
 
