@@ -37,12 +37,12 @@ LONGEST = 4
 #: Percent of a phrase's occurrences that a longer one must cover to take its place.
 COVERED = 80
 #: Characters of text for each part of the phrases, and the most parts.
-PART_CHARS = 1 << 25
+PART_CHARS = 1 << 24
 MOST_PARTS = 1 << 15
 #: Bits that tell the second pass which phrases to count. A corpus with tens of millions of frequent phrases needs more.
 FILTER_BITS = 1 << 27
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 22
 _WORDS_AT_ONCE = 1 << 20
 _COUNTED_AT_ONCE = 1 << 21
 _BLOCK = 1 << 15
@@ -76,10 +76,10 @@ class _Words:
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
     for batch in batches:
-        for lang in pc.unique(batch.column("lang")).to_pylist():
-            seed = xxhash.xxh32_intdigest(lang.encode())
-            for part in text_slices(batch.filter(pc.equal(batch.column("lang"), lang)), "text", _SLICE_BYTES):
-                numbers, distinct, _ = numbered_words(_pieces(part.column("text")))
+        for part in text_slices(batch, "text", _SLICE_BYTES):
+            for lang in pc.unique(part.column("lang")).to_pylist():
+                seed = xxhash.xxh32_intdigest(lang.encode())
+                numbers, distinct, _ = numbered_words(_pieces(part.column("text").filter(pc.equal(part.column("lang"), lang))))
                 hashes = np.array([0 if word == _BREAK else xxhash.xxh64_intdigest(word.encode(), seed) or 1 for word in distinct.to_pylist()], np.uint64)
                 for at in range(0, len(numbers), _WORDS_AT_ONCE):
                     yield _Words(lang, numbers[at:at + _WORDS_AT_ONCE + LONGEST - 1], distinct, hashes)
@@ -99,7 +99,7 @@ def _keyed(hashes: np.ndarray, parts: int) -> np.ndarray:
 def _counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, and how often each occurs or what its counts add up to."""
     if counts is None:
-        keys = np.sort(keys)
+        keys.sort()
     else:
         order = np.argsort(keys, kind="stable")
         keys, counts = keys[order], counts[order]
@@ -203,7 +203,7 @@ def _summarise(least: int):
 def _candidates(texts: DataFrame, least: int, parts: int) -> np.ndarray:
     """A bit for each key of a part, in rows by part: set for all phrases that can occur ``least`` times."""
     counted = texts.mapInArrow(_count_parts(parts), "part int, mass long, keys binary, counts binary")
-    summaries = stored(counted.repartition("part").sortWithinPartitions("part", F.col("keys").isNotNull())
+    summaries = stored(counted.repartition(parts, "part").sortWithinPartitions("part", F.col("keys").isNotNull())
                        .mapInArrow(_summarise(least), "part int, keys binary"), "phrase-summaries")
     size = max(8, FILTER_BITS // parts // 8 * 8)
 

@@ -38,7 +38,7 @@ def found(docs, **options):
     return sorted(tuple(r) for r in phrases.collocations(docs, **options).collect())
 
 
-@pytest.mark.parametrize("parts,bits", [(1 << 25, 1 << 20), (200, 512)])
+@pytest.mark.parametrize("parts,bits", [(1 << 24, 1 << 20), (200, 512)])
 def test_equals_brute_force(spark, monkeypatch, parts, bits):
     """Also with many parts and hardly any bits."""
     monkeypatch.setattr(phrases, "PART_CHARS", parts)
