@@ -203,7 +203,7 @@ def _summarise(least: int):
 def _candidates(texts: DataFrame, least: int, parts: int) -> np.ndarray:
     """A bit for each key of a part, in rows by part: set for all phrases that can occur ``least`` times."""
     counted = texts.mapInArrow(_count_parts(parts), "part int, mass long, keys binary, counts binary")
-    summaries = stored(counted.repartition(parts, "part").sortWithinPartitions("part", F.col("keys").isNotNull())
+    summaries = stored(counted.repartitionById(parts, F.col("part")).sortWithinPartitions("part", F.col("keys").isNotNull())
                        .mapInArrow(_summarise(least), "part int, keys binary"), "phrase-summaries")
     size = max(8, FILTER_BITS // parts // 8 * 8)
 
