@@ -1,6 +1,6 @@
 """Boosted-tree delay classifier: tuning, early stopping, calibration, bundle, scoring.
 
-Everything runs on MLlib. The bundle folder holds the GBT model, the isotonic
+Trees are grown by ``boosting`` and saved, loaded and applied by MLlib. The bundle folder holds the GBT model, the isotonic
 calibrator, the scaling statistics, the id dictionaries, the feature order,
 the chosen parameters, the tuning table, the early-stopping curve and the
 metrics, so a reloaded bundle scores exactly like the one just trained.
@@ -9,23 +9,21 @@ metrics, so a reloaded bundle scores exactly like the one just trained.
 from __future__ import annotations
 
 import json
-from multiprocessing.pool import ThreadPool
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
+from itertools import product
 
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
-                                       LogisticRegressionModel)
-from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark import inheritable_thread_target
-from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopwise.operators import boosting as B
 from stopwise.operators import evaluation as V
 from stopwise.operators import features as FT
 from stopwise.operators.events import EVENT_KEY
+from stopwise.plans.workspace import run_dir
 
 LABEL = "delay_target"
 HIGH_RISK = 0.7
@@ -70,60 +68,6 @@ def preset(name) -> Preset:
     return PRESETS[name]
 
 
-class ScoreEvaluator(Evaluator):
-    """Average precision or ROC AUC of probability[1] against the label, computed exactly."""
-
-    def __init__(self, metric: str = "average_precision", labelCol: str = LABEL,
-                 probabilityCol: str = "probability"):
-        super().__init__()
-        self.metric = metric
-        self.label_col = labelCol
-        self.probability_col = probabilityCol
-
-    def _evaluate(self, dataset: DataFrame) -> float:
-        pairs = dataset.select(vector_to_array(F.col(self.probability_col))[1].alias("score"),
-                               F.col(self.label_col).cast("int").alias("actual"))
-        if self.metric == "average_precision":
-            row = V.average_precision(pairs).first()
-            return float(row["average_precision"] or 0.0)
-        row = V.roc_auc(pairs).first()
-        return float(row["roc_auc"] if row["roc_auc"] is not None else 0.5)
-
-    def isLargerBetter(self) -> bool:
-        return True
-
-
-def _classifier(p: Preset, seed: int, **params) -> GBTClassifier:
-    # Trees of depth 10 or less are cheap to send to executors, so node ids are not
-    # cached; boosting state is still checkpointed every 10 rounds to cut lineage.
-    gbt = GBTClassifier(featuresCol="features", labelCol=LABEL, seed=seed, cacheNodeIds=False,
-                        checkpointInterval=10, lossType="logistic")
-    if p.weighted:
-        gbt.setWeightCol("weight")
-    for k, v in {**p.fixed, **params}.items():
-        gbt.set(gbt.getParam(k), v)
-    return gbt
-
-
-def _grid(p: Preset, gbt: GBTClassifier):
-    b = ParamGridBuilder()
-    for k, values in p.grid.items():
-        b = b.addGrid(gbt.getParam(k), values)
-    return b.build()
-
-
-ROWS_PER_PARTITION = 250_000
-
-
-def training_partitions(rows: int) -> int:
-    """Partitions for the boosting input: about 250k rows each.
-
-    Every boosting level is one Spark job with one task per partition; tiny
-    partitions only add scheduling work, which also slows parallel tuning.
-    """
-    return max(1, -(-rows // ROWS_PER_PARTITION))
-
-
 def _vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector("features"))
 
@@ -154,67 +98,56 @@ def prepare_rows(table: DataFrame, seed: int, weighted: bool):
     return scaled.select(*keep), stats
 
 
-def tune(fit_rows: DataFrame, p: Preset, seed: int, parallelism: int = 4) -> list[dict]:
+def boosting_rows(rows: DataFrame, edges: list[list[float]] | None = None) -> tuple[DataFrame, list[list[float]]]:
+    """The training and validation rows that models are fitted on, binned, and the bins' edges.
+
+    Beyond ``features.TRAINING_CAP`` rows a stratified part of them is taken.
+    """
+    train = rows.where(~F.col("is_test"))
+    if train.count() > FT.TRAINING_CAP:
+        train = FT.stratified_cap(train, LABEL)
+    edges = edges or B.bin_edges(train.where(~F.col("is_valid")), len(FT.FEATURES))
+    fold = F.when(F.col("is_valid"), B.VALIDATION).otherwise(F.col("fold")).cast("int")
+    return B.binned(train.select("features", F.col(LABEL).cast("double").alias("target"), F.col("weight").cast("double").alias("weight"),
+                                 fold.alias("fold"), F.xxhash64(*EVENT_KEY).alias("place")), edges), edges
+
+
+def _fit(params: dict, **options) -> B.Fit:
+    return B.Fit(depth=params["maxDepth"], rounds=params["maxIter"], rate=params["stepSize"], rows=params["subsamplingRate"],
+                 columns=float(params["featureSubsetStrategy"]), **options)
+
+
+def tune(rows: DataFrame, p: Preset, seed: int) -> list[dict]:
     """Cross-validated mean metric of every candidate (folds are stratified).
 
-    Every (candidate, fold) fit is an independent task; up to ``parallelism``
-    of them run at once, across folds as well as candidates.
+    Candidates that differ in the number of rounds alone share their fits.
     """
-    data = _vectors(fit_rows).withColumn(LABEL, F.col(LABEL).cast("double"))
-    gbt = _classifier(p, seed)
-    grid = _grid(p, gbt)
-    evaluator = ScoreEvaluator(p.metric)
-
-    def run(task):
-        i, fold = task
-        model = gbt.fit(data.where(F.col("fold") != fold), grid[i])
-        return i, evaluator.evaluate(model.transform(data.where(F.col("fold") == fold)))
-
-    tasks = [(i, fold) for i in range(len(grid)) for fold in range(FOLDS)]
-    with ThreadPool(max(1, parallelism)) as pool:
-        results = pool.map(inheritable_thread_target(data.sparkSession)(run), tasks)
-    sums = [0.0] * len(grid)
-    for i, metric in results:
-        sums[i] += metric
-    out = []
-    for params, total in zip(grid, sums):
-        out.append({**{k.name: v for k, v in params.items()}, "metric": total / FOLDS})
-    keys = list(p.grid)
-    best = max(out, key=lambda r: (r["metric"], *[-_num(r[k]) for k in keys]))
-    for r in out:
-        r["is_best"] = r is best
-    return out
-
-
-def _num(v) -> float:
-    return float(v)
-
-
-def early_stopping(fit_rows: DataFrame, valid_rows: DataFrame, p: Preset, params: dict, seed: int,
-                   patience: int = PATIENCE):
-    """Fit all rounds, read per-round log-loss, and keep the rounds up to the best.
-
-    Returns ``(curve, best_round, model)``, where ``model`` has all rounds; ``curve`` has round, train_logloss,
-    validation_logloss and kept for every round fitted before patience ran out.
+    candidates = [dict(zip(p.grid, values)) for values in product(*p.grid.values())]
+    rounds = tuple(sorted(p.grid.get("maxIter", [p.fixed.get("maxIter")])))
+    settings = list({_fit({**p.fixed, **c, "maxIter": rounds[-1]}, report=rounds, metric=p.metric): None for c in candidates})
+    fits = [replace(setting, held_out=fold) for setting in settings for fold in range(FOLDS)]
+    metrics = [r["metrics"] for r in B.fit_all(rows, fits, seed)]
+    for c in candidates:
+        full = {**p.fixed, **c}
+        at = FOLDS * settings.index(_fit({**full, "maxIter": rounds[-1]}, report=rounds, metric=p.metric))
+        c["metric"] = sum(m[rounds.index(full["maxIter"])] for m in metrics[at:at + FOLDS]) / FOLDS
+    best = max(candidates, key=lambda c: (c["metric"], *[-float(c[k]) for k in p.grid]))
+    return [{**c, "is_best": c is best} for c in candidates]
+
+
+def early_stopping(rows: DataFrame, p: Preset, params: dict, seed: int, patience: int = PATIENCE):
+    """Fit until the validation loss has not improved for ``patience`` rounds.
+
+    Returns ``(curve, best_round, nodes)``: ``curve`` has round, train_logloss,
+    validation_logloss and kept for every round fitted, ``nodes`` the trees up to
+    the best round.
     """
-    max_rounds = int(params.get("maxIter", p.fixed.get("maxIter", 200)))
-    gbt = _classifier(p, seed, **{**params, "maxIter": max_rounds})
-    fit_v = _vectors(fit_rows).withColumn(LABEL, F.col(LABEL).cast("double"))
-    model = gbt.fit(fit_v)
-    # MLlib's logistic loss is twice the log-loss; rows are weighted 1 for the curve.
-    unit = lambda df: _vectors(df).withColumn(LABEL, F.col(LABEL).cast("double")).withColumn("weight", F.lit(1.0))
-    train_loss = [x / 2 for x in model.evaluateEachIteration(unit(fit_rows))]
-    valid_loss = [x / 2 for x in model.evaluateEachIteration(unit(valid_rows))]
-    best_round, best, fitted = 1, float("inf"), 0
-    for r, loss in enumerate(valid_loss, start=1):
-        fitted = r
-        if loss < best:
-            best, best_round = loss, r
-        elif r - best_round >= patience:
-            break
-    curve = [{"round": r, "train_logloss": train_loss[r - 1], "validation_logloss": valid_loss[r - 1],
-              "kept": r <= best_round} for r in range(1, fitted + 1)]
-    return curve, best_round, model
+    found = B.fit_all(rows, [_fit({**p.fixed, **params}, patience=patience)], seed)[0]
+    loss = found["validation_loss"]
+    best_round = 1 + loss.index(min(loss))
+    curve = [{"round": i, "train_logloss": a, "validation_logloss": b, "kept": i <= best_round}
+             for i, (a, b) in enumerate(zip(found["train_loss"], loss), start=1)]
+    return curve, best_round, [node for node in found["nodes"] if node["tree"] < best_round]
 
 
 def raw_scores(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
@@ -280,28 +213,22 @@ class Bundle:
 
 
 def train_bundle(spark: SparkSession, table: DataFrame, route_dict: DataFrame, stop_dict: DataFrame,
-                 model_type: str, seed: int = FT.DEFAULT_SEED, parallelism: int | None = None,
-                 calibration: str = "isotonic") -> Bundle:
+                 model_type: str, seed: int = FT.DEFAULT_SEED, calibration: str = "isotonic") -> Bundle:
     """Split, scale, tune, early-stop, calibrate and evaluate one preset.
 
-    Cross-validation fits up to ``parallelism`` candidates at once (default:
-    the cluster's default parallelism). A preset without a grid isn't tuned.
+    All candidates and folds are fitted at once. A preset without a grid isn't tuned.
     """
     p = preset(model_type)
-    if parallelism is None:
-        parallelism = max(1, spark.sparkContext.defaultParallelism)
     rows, stats = prepare_rows(table, seed, p.weighted)
     rows = rows.checkpoint(eager=True)
-    fit_rows = rows.where(~F.col("is_test") & ~F.col("is_valid"))
-    fit_rows = fit_rows.repartition(training_partitions(fit_rows.count())).cache()
     valid_rows = rows.where(F.col("is_valid"))
     test_rows = rows.where(F.col("is_test"))
-    tuning = tune(fit_rows, p, seed, parallelism) if p.grid else []
+    sample, edges = boosting_rows(rows)
+    sample = sample.checkpoint(eager=True)
+    tuning = tune(sample, p, seed) if p.grid else []
     params = {k: r[k] for r in tuning if r["is_best"] for k in p.grid}
-    curve, best_round, final = early_stopping(fit_rows, valid_rows, p, params, seed)
-    if best_round < final.getNumTrees:
-        final = _classifier(p, seed, **{**params, "maxIter": best_round}).fit(
-            _vectors(fit_rows).withColumn(LABEL, F.col(LABEL).cast("double")))
+    curve, best_round, nodes = early_stopping(sample, p, params, seed)
+    final = GBTClassificationModel.load(B.save_trees(spark, nodes, edges, run_dir(spark, "trees")))
     cal = fit_calibrator(raw_scores(final, valid_rows), calibration)
     valid_scored = calibrated(cal, raw_scores(final, valid_rows))
     threshold = V.best_f1_threshold(_pairs(valid_scored)).first()["threshold"]
@@ -320,7 +247,6 @@ def train_bundle(spark: SparkSession, table: DataFrame, route_dict: DataFrame, s
         "class_report": [r.asDict() for r in V.class_report(tp).collect()],
         "raw_roc_auc": V.roc_auc(_pairs(raw_scores(final, test_rows), "raw_score")).first()["roc_auc"],
     }
-    fit_rows.unpersist()
     test_scored.unpersist()
     meta = {
         "model_type": p.name, "features": FT.FEATURES, "numeric_features": FT.NUMERIC_FEATURES,

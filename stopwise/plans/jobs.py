@@ -552,7 +552,7 @@ def calibrate_scores(spark: SparkSession, feed_dir: str) -> DataFrame:
 _BUNDLES: dict[tuple[str, ...], tuple] = {}
 
 
-def model_bundle(spark: SparkSession, feed_dir: str, model_type="single"):
+def model_bundle(spark: SparkSession, feed_dir: str, model_type="weighted"):
     """The bundle trained on a feed with a preset, and the new folder that it is saved in.
 
     Later jobs of the application use it again while the feed's files are the
@@ -582,12 +582,12 @@ def _metrics_row(spark: SparkSession, bundle) -> DataFrame:
 
 def fit_delay_model(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Train the delay model with one fixed setting, calibrate it and save its bundle; one metrics row."""
-    return _metrics_row(spark, model_bundle(spark, feed_dir)[0])
+    return _metrics_row(spark, model_bundle(spark, feed_dir, "single")[0])
 
 
 def train_weighted_gbt(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Train the class-weighted preset and save its bundle; one metrics row."""
-    bundle, _ = model_bundle(spark, feed_dir, "weighted")
+    bundle, _ = model_bundle(spark, feed_dir)
     return _metrics_row(spark, bundle)
 
 
@@ -599,7 +599,7 @@ def train_plain_gbt(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def grid_search_cv(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Cross-validated average precision of each candidate of the weighted preset."""
-    bundle, _ = model_bundle(spark, feed_dir, "weighted")
+    bundle, _ = model_bundle(spark, feed_dir)
     rows = [(int(r["maxDepth"]), float(r["subsamplingRate"]), float(r["metric"]), bool(r["is_best"]))
             for r in bundle.meta["tuning"]]
     return spark.createDataFrame(rows, "max_depth int, subsample double, mean_average_precision double, "
