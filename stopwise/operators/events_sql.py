@@ -137,3 +137,47 @@ SELECT trip_id, stop_sequence, total_stops, total_travel_time, total_distance, t
 
 STOP_PAIRS_SQL = f"""WITH {STOP_EVENTS_CTES}
 SELECT trip_id, stop_sequence, stop_pair FROM events"""
+
+PUBLISHED_SECONDS_SQL = CLOCK_SECONDS_SQL[len("coalesce("):-len(", 0)")]
+
+FILLED_TIMES_SQL = f"""
+WITH published AS (
+  SELECT trip_id, stop_sequence, stop_id, {PUBLISHED_SECONDS_SQL.format(c='arrival_time')} AS arr,
+    {PUBLISHED_SECONDS_SQL.format(c='departure_time')} AS dep FROM stop_times),
+tied AS (
+  SELECT trip_id, stop_sequence, stop_id, coalesce(dep, 0) AS d, coalesce(arr, 0) AS a, max(arr) AS arr, max(dep) AS dep
+  FROM published GROUP BY ALL),
+visits AS (
+  SELECT trip_id, stop_sequence, coalesce(arr, dep) AS arr, coalesce(dep, arr) AS dep, arr IS NULL OR dep IS NULL AS missing,
+    row_number() OVER (PARTITION BY trip_id ORDER BY stop_sequence) AS i
+  FROM (SELECT *, row_number() OVER (PARTITION BY trip_id, stop_sequence ORDER BY d, a, stop_id) AS rn FROM tied) WHERE rn = 1),
+neighbours AS (
+  SELECT v.*, max(p.i) AS before, min(n.i) AS after FROM visits v
+  LEFT JOIN visits p ON p.trip_id = v.trip_id AND p.i < v.i AND p.arr IS NOT NULL AND v.arr IS NULL
+  LEFT JOIN visits n ON n.trip_id = v.trip_id AND n.i > v.i AND n.arr IS NOT NULL AND v.arr IS NULL
+  GROUP BY ALL),
+placed AS (
+  SELECT v.*, p.dep + CAST(floor((n.arr - p.dep) * (v.i - v.before) / (v.after - v.before)) AS BIGINT) AS between_s
+  FROM neighbours v LEFT JOIN visits p ON p.trip_id = v.trip_id AND p.i = v.before
+  LEFT JOIN visits n ON n.trip_id = v.trip_id AND n.i = v.after)
+SELECT trip_id, stop_sequence, coalesce(arr, between_s) AS arrival_s, coalesce(dep, between_s) AS departure_s,
+  missing AND coalesce(arr, between_s) IS NOT NULL AS filled FROM placed
+"""
+
+FEED_CHECKS_SQL = f"""
+WITH visits AS (
+  SELECT *, {PUBLISHED_SECONDS_SQL.format(c='arrival_time')} AS arr, {PUBLISHED_SECONDS_SQL.format(c='departure_time')} AS dep FROM stop_times)
+SELECT 'unknown_trip' AS check_name, 'stop_times' AS table_name, count(*) AS rows,
+  count(*) FILTER (NOT EXISTS (SELECT 1 FROM trips t WHERE t.trip_id = v.trip_id)) AS failed FROM visits v
+UNION ALL SELECT 'unknown_stop', 'stop_times', count(*), count(*) FILTER (NOT EXISTS (SELECT 1 FROM stops s WHERE s.stop_id = v.stop_id)) FROM visits v
+UNION ALL SELECT 'repeated_visit', 'stop_times', count(*), count(*) - count(DISTINCT (trip_id, stop_sequence)) FROM visits
+UNION ALL SELECT 'unreadable_time', 'stop_times', count(*), count(*) FILTER (arr IS NULL OR dep IS NULL) FROM visits
+UNION ALL SELECT 'reversed_time', 'stop_times', count(*), count(*) FILTER (dep < arr) FROM visits
+UNION ALL SELECT 'unknown_route', 'trips', count(*), count(*) FILTER (NOT EXISTS (SELECT 1 FROM routes r WHERE r.route_id = t.route_id)) FROM trips t
+UNION ALL SELECT 'unknown_service', 'trips', count(*), count(*) FILTER (
+  NOT EXISTS (SELECT 1 FROM calendar c WHERE c.service_id = t.service_id)
+  AND NOT EXISTS (SELECT 1 FROM calendar_dates c WHERE c.service_id = t.service_id)) FROM trips t
+UNION ALL SELECT 'no_stop_times', 'trips', count(*), count(*) FILTER (NOT EXISTS (SELECT 1 FROM stop_times v WHERE v.trip_id = t.trip_id)) FROM trips t
+UNION ALL SELECT 'no_position', 'stops', count(*), count(*) FILTER (
+  stop_lat IS NULL OR stop_lon IS NULL OR isnan(stop_lat) OR isnan(stop_lon)) FROM stops
+"""

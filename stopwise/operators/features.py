@@ -55,8 +55,8 @@ def encode_ids(events: DataFrame, route_dict: DataFrame, stop_dict: DataFrame) -
     return apply_dictionary(apply_dictionary(events, route_dict, "route_id", "route"), stop_dict, "stop_id", "stop")
 
 
-def training_table(encoded: DataFrame) -> DataFrame:
-    """Key, the 34 features as doubles (null as 0) and ``delay_target``."""
+def training_table(encoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Key, the 34 features as doubles (null as 0) and ``delay_target``, with further columns to ``keep``."""
     src = {f: F.col(f) for f in NUMERIC_FEATURES}
     src["stop_sequence_f"] = F.col("stop_sequence")
     cat = F.col("trip_length_category")
@@ -64,7 +64,7 @@ def training_table(encoded: DataFrame) -> DataFrame:
     src["trip_length_long"] = F.coalesce(cat == "long", F.lit(False)).cast("int")
     src["trip_length_very_long"] = F.coalesce(cat == "very_long", F.lit(False)).cast("int")
     feats = [F.coalesce(src[f].cast("double"), F.lit(0.0)).alias(f) for f in FEATURES]
-    return encoded.select(*EVENT_KEY, *feats, F.col("delay_target").cast("int").alias("delay_target"))
+    return encoded.select(*EVENT_KEY, *feats, F.col("delay_target").cast("int").alias("delay_target"), *keep)
 
 
 def align_features(df: DataFrame, feature_names: list[str], out: str = "features") -> DataFrame:

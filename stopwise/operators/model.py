@@ -283,23 +283,23 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
         spark.read.parquet(f"{root}/route_dictionary"), spark.read.parquet(f"{root}/stop_dictionary"), meta)
 
 
-def score_features(bundle: Bundle, feature_rows: DataFrame, threshold: float = HIGH_RISK) -> DataFrame:
-    """Score rows that carry feature columns (any subset; absent ones are 0).
+def score_features(bundle: Bundle, feature_rows: DataFrame, threshold: float = HIGH_RISK, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Score rows that carry feature columns (any subset; absent ones are 0), with further columns to ``keep``.
 
     Works on batch and streaming DataFrames: it is a per-row projection with
     the small scaling row broadcast.
     """
-    aligned = feature_rows.select(*EVENT_KEY, *[F.col(c) for c in bundle.features if c in feature_rows.columns])
+    aligned = feature_rows.select(*EVENT_KEY, *keep, *[F.col(c) for c in bundle.features if c in feature_rows.columns])
     scaled = FT.standardize(aligned, bundle.stats, bundle.features, bundle.meta["numeric_features"])
     scored = calibrated(bundle.calibrator, raw_scores(bundle.model, scaled))
-    return scored.select(*EVENT_KEY, "delay_risk",
+    return scored.select(*EVENT_KEY, *keep, "delay_risk",
                          F.coalesce(F.col("delay_risk") > threshold, F.lit(False)).alias("high_risk"))
 
 
-def feature_table_for(bundle: Bundle, labelled_events: DataFrame) -> DataFrame:
+def feature_table_for(bundle: Bundle, labelled_events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Training-table features of events, coded with the bundle's saved dictionaries."""
     coded = FT.encode_ids(labelled_events, bundle.route_dictionary, bundle.stop_dictionary)
-    return FT.training_table(coded)
+    return FT.training_table(coded, keep)
 
 
 def feature_importance(bundle: Bundle, top_n: int = 20) -> list[tuple[int, str, float]]:

@@ -16,12 +16,15 @@ from stopwise.operators import events as E
 from stopwise.operators import evaluation as V
 from stopwise.operators import explain as XP
 from stopwise.operators import features as FT
+from stopwise.operators import forecast as FM
 from stopwise.operators import model as M
 from stopwise.operators import reports as R
 from stopwise.operators import scenarios as X
 from stopwise.operators import transfers as T
+from stopwise.operators import untimed as U
 from stopwise.plans.workspace import data_version, run_dir, stored_path, stored_table
 from stopwise.sources import feed as S
+from stopwise.sources import feed_checks as C
 from stopwise.sources.delay_feed import read_delay_reports, report_quality
 from stopwise.sources.report_files import read_csv, write_csv, write_metrics
 from stopwise.streaming import delay_ingest as SI
@@ -103,6 +106,22 @@ def normalize_times(spark: SparkSession, feed_dir: str) -> DataFrame:
     return E.normalize_times(feed(spark, feed_dir).stop_times).select(*E.TIME_COLUMNS)
 
 
+def fill_untimed_stops(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Arrival and departure per event, with missing times taken from the timed neighbours in its trip."""
+    return U.fill_untimed(U.timed_visits(feed(spark, feed_dir).stop_times)).select(*E.EVENT_KEY, "arrival_s", "departure_s", "filled")
+
+
+def validate_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Rows that fail each check of the feed; the rows themselves are written with the check's name."""
+    f = feed(spark, feed_dir)
+    out = run_dir(spark, "failing_rows")
+    stored = {}
+    for table, rows in C.failing_rows(f).items():
+        rows.write.parquet(f"{out}/{table}")
+        stored[table] = spark.read.parquet(f"{out}/{table}")
+    return C.check_summary(f, stored)
+
+
 def segment_metrics(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Travel time, distance and speed to the trip's next stop, per event."""
     return _key_and(stop_events(spark, feed_dir), [
@@ -633,6 +652,30 @@ def score_stop_events(spark: SparkSession, feed_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def scenario_risk_impact(spark: SparkSession, feed_dir: str, route_id: str | None = None, minutes: float = 1.0,
+                         factor: float = 0.9) -> DataFrame:
+    """Predicted risk per route before and after each schedule edit, on one route or on all."""
+    bundle = M.load_bundle(spark, model_bundle(spark, feed_dir)[1])
+    edits = {"pad_dwell": lambda events: X.pad_dwell(events, route_id, minutes),
+             "retime_departures": lambda events: X.retime_departures(events, route_id, minutes),
+             "stagger_trips": lambda events: X.stagger_trips(events, route_id, factor)}
+    keep = ("scenario", "route_id", "edited")
+    versions = X.edited_versions(labelled_events(spark, feed_dir).drop("delay_risk"), edits)
+    path = run_dir(spark, "scenario_scores")
+    M.score_features(bundle, M.feature_table_for(bundle, versions, keep), keep=keep).write.parquet(path)
+    return X.risk_by_route(spark.read.parquet(path))
+
+
+def forecast_delay_minutes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Forecast minutes late per event, beside the observed ones; a fixed share of the observed visits is held out."""
+    routes_d, stops_d = id_dictionaries(spark, feed_dir)
+    observed = settled_delays(spark, feed_dir).select(*E.EVENT_KEY, F.col("delay_minutes").cast("int").alias("observed_minutes"))
+    table = training_table(spark, feed_dir).join(observed, E.EVENT_KEY, "left")
+    model = FM.load_minutes(spark, FM.fit_minutes(spark, table, routes_d, stops_d, run_dir(spark, "minutes_model")))
+    return FM.forecast_minutes(model, table).select(
+        *E.EVENT_KEY, "observed_minutes", (FM.held_out() & F.col("observed_minutes").isNotNull()).alias("held_out"), "forecast_minutes")
+
+
 def model_roundtrip(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Score with the trained bundle, reload it in a fresh session, score again and compare."""
     bundle, path = model_bundle(spark, feed_dir)
