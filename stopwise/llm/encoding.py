@@ -18,7 +18,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces in one generation of a Python worker's memory, which holds two.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 _WIDE_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
@@ -35,6 +35,11 @@ def pieces(text: str) -> list[str]:
     return [head, *map(" ".__add__, rest)]
 
 
+#: The letter that stands for each byte in the vocabulary of a byte-level tokenizer: its own where it is visible.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTE_LETTERS = {byte: chr(byte) for byte in _VISIBLE} | {byte: chr(256 + i) for i, byte in enumerate(x for x in range(256) if x not in _VISIBLE)}
+
+
 class _WideSpace(Exception):
     """A space that has no visible character on one of its sides."""
 
@@ -50,6 +55,7 @@ class _Remembered(dict):
         super().__init__()
         self.tokenizer, self.code, self.before, self.older = tokenizer, dtype.char, before, {}
         self.folds_case = self.ids(" A") == self.ids(" a")
+        self.word_start = self._word_start()
         self.marks: dict[str, bytes] = {}
         if before == "\n" or self.ids("\na") == self.ids(" a"):
             self.lines = self
@@ -68,16 +74,36 @@ class _Remembered(dict):
             word = piece.rstrip(_MARKS)
             if word != piece and normalize("NFC", word.lower()).isalpha():
                 ids = self[word] + self._marks(piece[len(word):])
-            elif self.folds_case and piece.isalpha() and piece.isascii() and not piece.islower():
+            elif self.word_start is None or not piece.isalpha() or not (piece.isascii() or max(piece) <= "\xff"):
+                ids = self.ids(self.before + piece)
+            elif self.folds_case and not piece.islower():
                 ids = self[piece.lower()]
             else:
-                ids = self.ids(self.before + piece)
+                ids = self._merged(piece)
         if len(self) >= REMEMBERED:
             self.older = dict(self)
             self.clear()
         self[piece] = ids
         return ids
 
+    def _word_start(self) -> str | None:
+        """What the merges expect before a word of Latin-1 letters, or None where they alone don't give its ids.
+
+        Nothing else changes such a word or cuts it, so its merges can be called directly, at a fraction of the time.
+        """
+        if any(token.content.isalpha() for token in self.tokenizer.get_added_tokens_decoder().values()):
+            return None
+        words = ["a", "the", "hello", "zqxjk", "theshrentation", "\xe9t\xe9", "stra\xdfen", "\xb5\xba\xff"]
+        for self.word_start in ("", _BYTE_LETTERS[ord(" ")]):
+            if all(self._merged(word) == self.ids(self.before + word) for word in words):
+                return self.word_start
+        return None
+
+    def _merged(self, word: str) -> bytes:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return array(self.code, [token.id for token in self.tokenizer.model.tokenize(self.word_start + word)]).tobytes()
+
     def _marks(self, marks: str) -> bytes:
         if len(marks) > 4:
             return self.ids(marks)

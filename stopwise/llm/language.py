@@ -20,9 +20,6 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,6 +77,9 @@ class Duels:
 
 
 def _fit(rows: DataFrame, label: str, classes: list[str]) -> Duels:
+    # Training libraries are imported where they are used: executors load this module to apply models, and need them not.
+    from pyspark.ml.classification import LinearSVC
+
     pairs = list(combinations(range(len(classes)), 2))
     weights, offsets = np.zeros((len(pairs), BUCKETS)), np.zeros(len(pairs))
     for k, (a, b) in enumerate(pairs):
@@ -172,6 +172,8 @@ def _sample_frequencies(labelled: DataFrame, sample: int) -> DataFrame:
 
 
 def _learn(rows: DataFrame) -> LanguageModel:
+    from pyspark.ml.functions import array_to_vector
+
     languages = sorted(row.lang for row in rows.select("lang").distinct().collect())
     if not languages:
         return LanguageModel(None, {})
@@ -213,6 +215,9 @@ def train_recogniser(labelled: DataFrame, sample: int = SAMPLE) -> Recogniser:
     language than their own don't count. A language without held-out documents
     has the lowest bounds of the others.
     """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
     held = held_out(F.col("doc_id"))
     rows = _sample_frequencies(labelled.where(~held), sample)
     means = rows.groupBy("lang").agg(Summarizer.mean(array_to_vector("found")).alias("mean")).collect()
