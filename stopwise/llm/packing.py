@@ -22,9 +22,12 @@ from tokenizers import Tokenizer
 
 from stopwise.llm.encoding import encoder, id_type
 from stopwise.llm.storage import stored
+from stopwise.llm.words import text_slices
 
 #: Documents in one shard of the index.
 SHARD = 1024
+#: Bytes of ids whose terms are counted at once.
+SLICE_BYTES = 1 << 21
 #: BM25's saturation and length normalisation.
 K1, B = 1.2, 0.75
 
@@ -51,9 +54,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2
     weights = _Weights(dtype, *_term_statistics(tokens, dtype, size))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first, second = weights.main_terms(_Terms(batch.column("ids"), dtype))
-            yield pa.record_batch([*batch.columns, pa.array(first), pa.array(second)],
+        for part in _slices(batches):
+            first, second = weights.main_terms(_Terms(part.column("ids"), dtype))
+            yield pa.record_batch([*part.columns, pa.array(first), pa.array(second)],
                                   names=["doc_id", "ids", "first_term", "second_term"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,6 +85,11 @@ def _tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenize, _TOKENS)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about ``SLICE_BYTES`` of ids; their terms take many times as much memory."""
+    return (part for batch in batches for part in text_slices(batch, "ids", SLICE_BYTES))
+
+
 class _Terms:
     """The ids of a batch of documents, and how often each document has each term."""
 
@@ -106,10 +114,10 @@ def _term_statistics(tokens: DataFrame, dtype: np.dtype, vocabulary: int) -> tup
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         having, n_docs, n_ids = np.zeros(vocabulary, np.int64), 0, 0
-        for batch in batches:
-            terms = _Terms(batch.column("ids"), dtype)
+        for part in _slices(batches):
+            terms = _Terms(part.column("ids"), dtype)
             having += np.bincount(terms.term, minlength=vocabulary)
-            n_docs, n_ids = n_docs + batch.num_rows, n_ids + len(terms.ids)
+            n_docs, n_ids = n_docs + part.num_rows, n_ids + len(terms.ids)
         found = np.flatnonzero(having)
         yield pa.record_batch([pa.array([*found, -1, -2], pa.int64()), pa.array([*having[found], n_docs, n_ids], pa.int64())],
                               names=["term", "n"])
