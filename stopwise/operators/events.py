@@ -124,7 +124,7 @@ def distinct_visits(timed: DataFrame) -> DataFrame:
 def attach_attributes(visits: DataFrame, trips: DataFrame, routes: DataFrame, stops: DataFrame) -> DataFrame:
     """Left lookups of trip, route and stop attributes; unknown keys give nulls."""
     t = trips.select("trip_id", "route_id", "service_id", "direction_id")
-    short = F.when(F.trim(F.col("route_short_name")) == "", None).otherwise(F.col("route_short_name"))
+    short = F.when(trim_space(F.col("route_short_name")) == "", None).otherwise(F.col("route_short_name"))
     r = routes.select("route_id", short.alias("route_short_name"), "route_long_name", "route_type")
     s = stops.select("stop_id", "stop_name", "stop_lat", "stop_lon")
     return (visits.join(t, "trip_id", "left")

@@ -181,3 +181,24 @@ UNION ALL SELECT 'no_stop_times', 'trips', count(*), count(*) FILTER (NOT EXISTS
 UNION ALL SELECT 'no_position', 'stops', count(*), count(*) FILTER (
   stop_lat IS NULL OR stop_lon IS NULL OR isnan(stop_lat) OR isnan(stop_lon)) FROM stops
 """
+
+HEADWAYS_BY_DATE_SQL = f"""
+WITH days AS (SELECT DISTINCT service_id, CAST(unnest(generate_series(strptime(start_date, '%Y%m%d'), strptime(end_date, '%Y%m%d'), INTERVAL 1 DAY)) AS DATE) AS d,
+    [monday, tuesday, wednesday, thursday, friday, saturday, sunday] AS week FROM calendar),
+changed AS (SELECT service_id, CAST(strptime(date, '%Y%m%d') AS DATE) AS d, exception_type FROM calendar_dates),
+running AS (
+  SELECT d, service_id FROM days WHERE week[isodow(d)] = 1
+    AND NOT EXISTS (SELECT 1 FROM changed c WHERE c.service_id = days.service_id AND c.d = days.d AND exception_type = 2)
+  UNION SELECT d, service_id FROM changed WHERE exception_type = 1),
+times AS ({FILLED_TIMES_SQL}),
+located AS (SELECT trip_id, stop_sequence, stop_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY trip_id, stop_sequence ORDER BY coalesce(dep, 0), coalesce(arr, 0), stop_id) AS rn FROM (
+    SELECT trip_id, stop_sequence, stop_id, {PUBLISHED_SECONDS_SQL.format(c='arrival_time')} AS arr,
+      {PUBLISHED_SECONDS_SQL.format(c='departure_time')} AS dep FROM stop_times)) WHERE rn = 1),
+visits AS (
+  SELECT r.d, t.route_id, trip_id, arrival_s,
+    arrival_s - lag(arrival_s) OVER (PARTITION BY r.d, t.route_id, stop_id, arrival_s IS NULL ORDER BY arrival_s) AS gap
+  FROM times JOIN located USING (trip_id, stop_sequence) JOIN trips t USING (trip_id) JOIN running r USING (service_id) WHERE t.route_id IS NOT NULL)
+SELECT d AS service_date, route_id, count(DISTINCT trip_id) AS trips, count(*) AS events, avg(gap) AS mean_headway_seconds, max(gap) AS longest_headway_seconds
+FROM visits GROUP BY ALL
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.bands import HIGH_RISK, MEDIUM_RISK, marker_tier, risk_category
-from stopwise.functions.clock import PEAK_HOURS
+from stopwise.functions.clock import PEAK_HOURS, trim_space
 from stopwise.plans.prefix import position
 from stopwise.plans.quantiles import exact_quantiles
 
@@ -64,10 +64,10 @@ def route_events(scored: DataFrame, routes: DataFrame, route_id: str | None = No
 
     A short name resolves to the smallest route_id carrying exactly that name.
     A route_id that ``routes`` lacks keeps its events, with a null title. With
-    neither argument every event is kept and the title is null.
+    neither argument every event is kept under the title "All Routes".
     """
     if route_id is None and short_name is None:
-        return scored.withColumn("title", F.lit(None).cast("string"))
+        return scored.withColumn("title", F.lit("All Routes"))
     titles = routes.groupBy("route_id").agg(F.min("route_long_name").alias("title"))
     if route_id is not None:
         chosen = scored.where(F.col("route_id") == F.lit(route_id))
@@ -287,7 +287,7 @@ def top_stops(stop_table: DataFrame, k: int = 10) -> DataFrame:
 def route_names(events: DataFrame) -> DataFrame:
     """Distinct non-blank route short names with their 1-based text order."""
     names = (events.select("route_short_name")
-             .where(F.col("route_short_name").isNotNull() & (F.trim("route_short_name") != ""))
+             .where(F.col("route_short_name").isNotNull() & (trim_space(F.col("route_short_name")) != ""))
              .distinct())
     ranked = position(names, [F.col("route_short_name")], "position")
     return ranked.select(F.col("position").cast("int").alias("position"), "route_short_name")

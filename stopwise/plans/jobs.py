@@ -8,11 +8,14 @@ reports, rules and models never recompute the event plan.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.operators import delays as D
 from stopwise.operators import events as E
+from stopwise.operators import drivers as DR
 from stopwise.operators import evaluation as V
 from stopwise.operators import explain as XP
 from stopwise.operators import features as FT
@@ -20,6 +23,7 @@ from stopwise.operators import forecast as FM
 from stopwise.operators import model as M
 from stopwise.operators import reports as R
 from stopwise.operators import scenarios as X
+from stopwise.operators import service_days as SD
 from stopwise.operators import transfers as T
 from stopwise.operators import untimed as U
 from stopwise.plans.workspace import data_version, run_dir, stored_path, stored_table
@@ -353,6 +357,44 @@ def service_day_events(spark: SparkSession, feed_dir: str, service_date: str = "
     return spark.read.parquet(path)
 
 
+def headways_by_date(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Trips, stop visits and headways of every route on every date of the feed, with untimed stops filled."""
+    f = feed(spark, feed_dir)
+    events = stop_events(spark, feed_dir).select(*E.EVENT_KEY, "route_id", "stop_id", "service_id")
+    times = fill_untimed_stops(spark, feed_dir).select(*E.EVENT_KEY, "arrival_s")
+    path = run_dir(spark, "filled_events")
+    events.join(times, E.EVENT_KEY).write.parquet(path)
+    return SD.headways_by_date(spark.read.parquet(path), SD.running_services(f.calendar, f.calendar_dates))
+
+
+def delay_batch_run(spark: SparkSession, feed_dir: str, top_n: int = 5) -> DataFrame:
+    """Events, model, scores and reports in one run; one row per part with what it delivered.
+
+    A failed transfer report is logged, and the run goes on without it.
+    """
+    rows = [("events", "ok", build_stop_events(spark, feed_dir).count())]
+    model_bundle(spark, feed_dir)
+    rows.append(("model", "ok", training_table(spark, feed_dir).count()))
+    scores = score_stop_events(spark, feed_dir)
+    rows.append(("scores", "ok", scores.count()))
+    out = run_dir(spark, "delay_batch")
+    scores.where("high_risk").write.parquet(f"{out}/high_risk_events")
+    try:
+        rows.append(("transfers", "ok", transfer_reliability_run(spark, feed_dir).count()))
+    except Exception:
+        logging.getLogger(__name__).exception("the transfer report failed; the other reports follow")
+        rows.append(("transfers", "failed", None))
+    labelled_events(spark, feed_dir).drop("delay_risk").join(scores.select(*E.EVENT_KEY, "delay_risk"), E.EVENT_KEY).write.parquet(f"{out}/scored_events")
+    scored = spark.read.parquet(f"{out}/scored_events")
+    route_table, stop_table = R.route_risk(scored), R.stop_risk(scored)
+    for part, report in {"hotspots": R.stop_hotspots(scored), "hours": R.hourly_risk(scored), "routes": route_table, "stops": stop_table}.items():
+        report.write.parquet(f"{out}/{part}")
+        rows.append((part, "ok", spark.read.parquet(f"{out}/{part}").count()))
+    write_csv(R.top_routes(route_table, top_n), f"{out}/top_routes")
+    write_csv(R.top_stops(stop_table, top_n), f"{out}/top_stops")
+    return spark.createDataFrame(rows, "part string, status string, rows bigint")
+
+
 def rule_risk_run(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Additive rule risk without a model: summary row, plus event, summary and map CSVs."""
     labelled = labelled_events(spark, feed_dir)
@@ -730,3 +772,13 @@ def explain_events(spark: SparkSession, feed_dir: str, sample_size: int = 1000,
     scaled = FT.standardize(sample, bundle.stats, bundle.features, bundle.meta["numeric_features"])
     trees, weights = XP.load_trees(spark, f"{path}/gbt", list(bundle.model.treeWeights))
     return XP.explain(scaled, trees, weights, bundle.features)
+
+
+def route_risk_drivers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Mean contribution of every feature to the predicted risk of each route, over all its events."""
+    bundle, path = model_bundle(spark, feed_dir)
+    keep = ("route_id",)
+    table = M.feature_table_for(bundle, labelled_events(spark, feed_dir), keep)
+    scaled = FT.standardize(table, bundle.stats, bundle.features, bundle.meta["numeric_features"])
+    trees, weights = XP.load_trees(spark, f"{path}/gbt", list(bundle.model.treeWeights))
+    return DR.route_drivers(scaled.repartition(spark.sparkContext.defaultParallelism), trees, weights, bundle.features)

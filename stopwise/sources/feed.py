@@ -80,7 +80,9 @@ def _typed(col_name: str, present: bool, source_is_text: bool = True):
         return F.lit(None).cast(kind).alias(col_name)
     c = F.col(f"`{col_name}`")
     if kind == "date":
-        return F.try_to_date(F.trim(c.cast("string")), "yyyyMMdd").alias(col_name)
+        published = F.try_to_date(F.trim(c.cast("string")), "yyyyMMdd")
+        typed = F.when(F.typeof(c).isin("date", "timestamp"), F.try_to_date(F.substring(c.cast("string"), 1, 10), "yyyy-MM-dd"))
+        return F.coalesce(published, typed).alias(col_name)
     if kind == "string":
         return c.cast("string").alias(col_name)
     if source_is_text:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -43,6 +44,9 @@ def _norm(v):
 
 
 def _same(a, b, tol):
+    if type(a) is datetime.date and isinstance(b, datetime.datetime):
+        # DuckDB hands dates over as midnights.
+        a = datetime.datetime.combine(a, datetime.time())
     a, b = _norm(a), _norm(b)
     if a is None or b is None:
         return a is None and b is None
