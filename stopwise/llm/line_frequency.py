@@ -116,6 +116,6 @@ def clean_documents(docs: DataFrame, limits: Limits = Limits(), host: str = "sou
 
     ``doc_id`` must be unique here, because the lines are found by it.
     """
-    verdicts = judge_documents(docs, limits, host).where("kept").select("doc_id", "removed_lines")
-    lines = F.filter(F.split("text", "\n", -1), lambda _, at: ~F.array_contains("removed_lines", at))
+    verdicts = judge_documents(docs, limits, host).where("kept").select("doc_id", F.col("removed_lines").alias("_removed_lines"))
+    lines = F.filter(F.split("text", "\n", -1), lambda _, at: ~F.array_contains("_removed_lines", at))
     return docs.join(verdicts, "doc_id").withColumn("text", F.array_join(lines, "\n")).select(docs.columns)

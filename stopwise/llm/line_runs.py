@@ -120,11 +120,12 @@ def delete_repeated_runs(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFra
     All rows and columns stay; a text of which nothing is left becomes empty,
     and a null text stays null. Rows repeated whole are one document and change
     alike. Documents that share only a ``doc_id`` are ordered by a hash of their
-    text. Lines without a word never begin or end a run.
+    text. Lines without a word never begin or end a run. An input column
+    ``removed_lines`` is replaced.
     """
     runs = repeated_runs(docs, run_words).withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash", "removed": "_removed"})
     joined = docs.join(runs, (F.col("doc_id").cast("long") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_hash")), "left")
     removed = lambda at: F.exists("_removed", lambda part: at.between(part["first"], part["last"]))
     left = F.array_join(F.filter(F.split("text", "\n", -1), lambda _, at: ~removed(at)), "\n")
     return (joined.withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(left))
-            .select(*docs.columns, F.coalesce("_removed", F.array().cast("array<struct<first:int,last:int>>")).alias("removed_lines")))
+            .select(*[c for c in docs.columns if c != "removed_lines"], F.coalesce("_removed", F.array().cast("array<struct<first:int,last:int>>")).alias("removed_lines")))

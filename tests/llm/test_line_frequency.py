@@ -3,6 +3,7 @@ from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stopwise.llm import line_frequency
 from tests.llm.rows import ODD, documents
@@ -71,3 +72,8 @@ def test_copies_of_one_text_are_not_boilerplate(spark):
     text = "\n".join(prose(k, 12) for k in range(6))
     rows = line_frequency.judge_documents(documents(spark, [text] * 40)).collect()
     assert all(r.kept and not r.removed_words for r in rows)
+
+
+def test_an_input_column_of_the_same_name_does_no_harm(spark):
+    docs = documents(spark, ["one two three", "four"]).withColumn("removed_lines", F.lit("x"))
+    assert set(line_frequency.clean_documents(docs).select(docs.columns).columns) == set(docs.columns)

@@ -2,6 +2,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stopwise.llm import line_runs
 from tests.llm.rows import ODD, documents
@@ -65,3 +66,8 @@ def test_any_white_space_sets_words_apart_and_ends_lines(spark):
 def test_no_python_runs_on_the_executors(spark):
     plan = line_runs.delete_repeated_runs(documents(spark, ["x"]))._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|InArrow", plan)
+
+
+def test_an_input_column_of_the_same_name_does_no_harm(spark):
+    docs = documents(spark, ["one two three", "four"]).withColumn("removed_lines", F.lit("x"))
+    assert set(line_runs.delete_repeated_runs(docs).select(docs.columns).columns) == set(docs.columns)
