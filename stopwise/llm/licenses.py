@@ -1,15 +1,18 @@
-"""Find licence notices in documents by voting on diagonals.
-
-The pairs of neighbouring words of all documents are joined by their hashes to
-the pairs of known notices. A pair at word ``d`` of a document and word ``t`` of a
-notice votes for the diagonal ``d - t``, the place where the notice would
-start. Words that were added or left out shift the votes to a neighbouring
-diagonal; such diagonals are merged, and a span is accepted if enough of the
-notice stands in it. Everything is a DataFrame expression.
+"""Find licence notices and whole licence texts in documents by voting on diagonals.
+
+All runs of neighbouring words of the documents are joined by their hashes to the
+runs of known wordings: two words for phrases and notices, five for whole licence
+texts. A run at word ``d`` of a document and word ``t`` of a wording votes for the
+diagonal ``d - t``, the place where the wording would start. Words that were added
+or left out shift the votes to a neighbouring diagonal; such diagonals are merged.
+At last the words of the span are compared with those of the wording. Everything is a
+DataFrame expression, and the texts are shuffled once.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,68 +38,99 @@ NOTICES = {
     "licensed under a creative commons attribution 4 0 international license": "cc-by",
     "all rights reserved": "all-rights-reserved",
 }
-#: Share of a notice's word pairs that must be found in a span.
-COVERAGE = 0.75
+#: Whole licence texts, in files named by label and version.
+LICENSE_TEXTS = Path(__file__).with_name("license_texts")
+#: Words in a run: in phrases and notices, and in whole texts.
+SHORT_RUN, LONG_RUN = 2, 5
+#: Share of the runs of a notice, and of a whole text, that a span must have. Half a licence is still one.
+NOTICE_COVERAGE, TEXT_COVERAGE = 0.75, 0.35
+#: Share of a wording's words that a span may change, add or leave out between its ends.
+CHANGED = 0.2
 #: A word is made of letters, digits and everything beyond ASCII, after lower-casing A-Z.
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-#: Every document has one more pair, which meets a notice of this number, so that no document is lost.
-_NO_NOTICE, _NO_PAIR = -1, 0
+_DOCUMENT = ["doc_id", "text_hash"]
+_WORDING = ["wording", "label", "exact", "run", "n_runs"]
 
 
 def words(text: Column) -> Column:
     """A text's words with A-Z in lower case.
 
-    ``lower`` also changes letters beyond ASCII, which no notice has. Only the
+    ``lower`` also changes letters beyond ASCII, which no wording has. Only the
     Kelvin sign would become an ASCII letter, so it is replaced before.
     """
-    lowered = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("K"), F.lit("κ")))
+    lowered = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("K"), F.lit("κ")))
     return F.array_remove(F.split(lowered, NOT_WORD), "")
 
 
-def _pairs(found: Column) -> Column:
-    return F.zip_with(F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(0))),
-                      F.slice(found, 2, F.greatest(F.size(found) - 1, F.lit(0))), lambda a, b: F.xxhash64(a, b))
+def _runs(found: Column, length: int) -> Column:
+    """The hash of the run of words that starts at each word, as far as whole runs go."""
+    hashes = F.transform(found, lambda word, i: F.xxhash64(word, *(F.get(found, i + k) for k in range(1, length))))
+    return F.slice(hashes, 1, F.greatest(F.size(found) - (length - 1), F.lit(0)))
+
+
+def _letters(found: Column) -> Column:
+    """One letter for each word, so that texts can be compared word by word; two words share one by a chance of 1 to 20,992."""
+    codes = F.transform(found, lambda word: F.hex(F.lit(0x4E00) + F.pmod(F.xxhash64(word), F.lit(20992))))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
-def _notices(docs: DataFrame) -> DataFrame:
-    """The word pairs of all notices, and one row that stands for no notice."""
-    rows = [(number, text, label, number < len(PHRASES)) for number, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()])]
-    notices = docs.sparkSession.createDataFrame(rows, "notice int, notice_text string, label string, exact boolean")
-    split = notices.withColumn("w", F.split("notice_text", " "))
-    pairs = split.select("notice", "label", "exact", (F.size("w") - 1).alias("notice_pairs"), F.posexplode(_pairs(F.col("w"))).alias("t", "pair"))
-    return pairs.unionByName(docs.sparkSession.range(1).select(
-        F.lit(_NO_NOTICE).alias("notice"), F.lit(None).cast("string").alias("label"), F.lit(False).alias("exact"),
-        F.lit(0).alias("notice_pairs"), F.lit(0).alias("t"), F.lit(_NO_PAIR).cast("long").alias("pair")))
+def _wordings(docs: DataFrame, license_texts: Path) -> DataFrame:
+    """Every phrase, notice and licence text with its words."""
+    whole = [(path.read_text(), path.stem.split("-")[0]) for path in sorted(license_texts.glob("*.txt"))]
+    rows = [(text, label, True, SHORT_RUN) for text, label in PHRASES.items()]
+    rows += [(text, label, False, SHORT_RUN) for text, label in NOTICES.items()]
+    rows += [(text, label, False, LONG_RUN) for text, label in whole]
+    table = docs.sparkSession.createDataFrame([(i, *row) for i, row in enumerate(rows)],
+                                              "wording int, wording_text string, label string, exact boolean, run int")
+    split = table.select("wording", "label", "exact", "run", words(F.col("wording_text")).alias("known"))
+    return split.withColumn("n_runs", F.size("known") - F.col("run") + 1)
 
 
-def find_licenses(docs: DataFrame) -> DataFrame:
-    """The licence notices of every document.
+def find_licenses(docs: DataFrame, license_texts: Path = LICENSE_TEXTS) -> DataFrame:
+    """The licence notices and texts of every document.
 
-    Returns ``doc_id``, ``n_words``, ``spans`` (``label``, ``first_word``,
-    ``last_word``, ``coverage`` and ``exact``, by place). ``exact`` marks the
-    phrases, whose words all stand one after the other.
+    Returns ``doc_id``, ``n_words``, ``spans`` (``first_word``, ``last_word``,
+    ``label``, ``coverage`` and ``exact``, by place). ``exact`` marks the
+    phrases, whose words all stand one after the other. ``license_texts`` is a
+    folder with a file for each licence; its texts are sent to every executor, so
+    it should hold some megabytes at most.
 
     A null text is empty. Rows repeated whole are one document; rows that share
     only a ``doc_id`` are searched each by itself. Other columns are ignored and
     an empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("w"))
-    found = texts.select("doc_id", "text_hash", F.size("w").cast("long").alias("n_words"), F.posexplode(
-        F.concat(_pairs(F.col("w")), F.array(F.lit(_NO_PAIR).cast("long")))).alias("d", "pair"))
-    document = ["doc_id", "text_hash", "n_words"]
-    joined = found.join(F.broadcast(_notices(docs)), "pair")
-    start = F.when(F.col("notice") == _NO_NOTICE, F.lit(0)).otherwise(F.col("d") - F.col("t"))
-    votes = joined.groupBy(*document, "notice", "label", "exact", "notice_pairs", start.alias("diagonal")).agg(
-        F.bit_or(F.expr("shiftleft(1L, t)")).alias("seen"), F.min("d").alias("first"), F.max("d").alias("last"))
-    by_place = Window.partitionBy(*document, "notice").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(by_place) > F.when(F.col("exact"), 0).otherwise(F.floor(F.col("notice_pairs") / 4))
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").dropDuplicates(_DOCUMENT)
+    wordings = _wordings(docs, license_texts)
+    known = wordings.select(*_WORDING, F.posexplode(
+        F.when(F.col("run") == SHORT_RUN, _runs(F.col("known"), SHORT_RUN)).otherwise(_runs(F.col("known"), LONG_RUN))).alias("t", "hash"))
+    # Runs of both lengths of a word have the same place in the document.
+    places = texts.select(*_DOCUMENT, words(F.col("text")).alias("w")).select(*_DOCUMENT, F.posexplode(
+        F.arrays_zip(_runs(F.col("w"), SHORT_RUN).alias("short"), _runs(F.col("w"), LONG_RUN).alias("long"))).alias("d", "at"))
+    runs = places.select(*_DOCUMENT, "d", F.explode(F.array("at.short", "at.long")).alias("hash"))
+    votes = (runs.join(F.broadcast(known), "hash").groupBy(*_DOCUMENT, *_WORDING, (F.col("d") - F.col("t")).alias("diagonal"))
+             .agg(F.count(F.lit(1)).alias("votes"), F.min("d").alias("first"), F.max("d").alias("last"))
+             # Common phrases of licences stand on diagonals of their own, all over a long text.
+             .where(F.col("votes") >= F.when(F.col("exact"), F.col("n_runs")).otherwise(F.least(F.col("n_runs") / 64, F.lit(4)))))
+    by_place = Window.partitionBy(*_DOCUMENT, "wording").orderBy("diagonal")
+    apart = F.col("diagonal") - F.lag("diagonal").over(by_place) > F.when(F.col("exact"), 0).otherwise(F.floor(F.col("n_runs") / 4))
+    end = lambda place: F.struct(F.col(place).alias("d"), (F.col(place) - F.col("diagonal")).alias("t"))
     merged = (votes.withColumn("group", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(by_place))
-              .groupBy(*document, "notice", "label", "exact", "notice_pairs", "group")
-              .agg(F.bit_count(F.bit_or("seen")).alias("pairs"), F.min("first").alias("first_word"), (F.max("last") + 1).alias("last_word")))
-    coverage = F.col("pairs") / F.col("notice_pairs")
-    enough = F.when(F.col("exact"), coverage == 1).otherwise(
-        (coverage >= COVERAGE) & (F.col("last_word") - F.col("first_word") <= 1.5 * F.col("notice_pairs")))
-    span = F.struct("first_word", "last_word", "label", coverage.alias("coverage"), "exact")
-    return merged.groupBy(*document).agg(
-        F.sort_array(F.collect_list(F.when((F.col("notice") != _NO_NOTICE) & enough, span))).alias("spans")).drop("text_hash")
+              .groupBy(*_DOCUMENT, *_WORDING, "group")
+              .agg(F.sum("votes").alias("votes"), F.min(end("first")).alias("first"), F.max(end("last")).alias("last")))
+    coverage = F.least(F.lit(1.0), F.col("votes") / F.col("n_runs"))
+    likely = merged.where((coverage >= F.when(F.col("run") == SHORT_RUN, NOTICE_COVERAGE).otherwise(TEXT_COVERAGE)) & (F.col("last.t") >= F.col("first.t")))
+    expected = F.slice("known", F.col("first.t") + 1, F.col("last.t") - F.col("first.t") + F.col("run"))
+    candidates = likely.join(F.broadcast(wordings.select("wording", "known")), "wording").groupBy(*_DOCUMENT).agg(F.collect_list(F.struct(
+        F.col("first.d").alias("first_word"), (F.col("last.d") + F.col("run") - 1).alias("last_word"), "label",
+        coverage.alias("coverage"), "exact", _letters(expected).alias("expected"))).alias("candidates"))
+
+    def same_words(span: Column) -> Column:
+        allowed = F.floor(F.length(span["expected"]) * CHANGED).cast("int")
+        there = F.slice("w", span["first_word"] + 1, span["last_word"] - span["first_word"] + 1)
+        return span["exact"] | (F.call_function("levenshtein", _letters(there), span["expected"], allowed) >= 0)
+
+    # The texts come from the same shuffle as the runs, and both sides lie in it by document.
+    read = texts.join(candidates, _DOCUMENT, "left").select("doc_id", words(F.col("text")).alias("w"), "candidates")
+    spans = F.transform(F.filter(F.coalesce("candidates", F.array()), same_words), lambda span: span.dropFields("expected"))
+    return read.select("doc_id", F.size("w").cast("long").alias("n_words"), F.sort_array(spans).alias("spans"))

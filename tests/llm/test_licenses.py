@@ -41,3 +41,31 @@ def test_notices_are_found_with_small_changes(spark):
 def test_no_python_runs_on_the_executors(spark):
     plan = licenses.find_licenses(documents(spark, ["x"]))._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|InArrow", plan)
+
+
+def _labels(spark, texts):
+    rows = licenses.find_licenses(documents(spark, texts)).collect()
+    return {r.doc_id: [(s.label, s.first_word, s.last_word) for s in r.spans if not s.exact] for r in rows}
+
+
+def test_whole_shortened_and_edited_texts_are_found(spark):
+    draw = random.Random(2)
+    whole = {path.stem: WORD.findall(path.read_text().lower()) for path in licenses.LICENSE_TEXTS.glob("*.txt")}
+    prose = [draw.choice(["the", "terms", "of", "this", "license", "software", "and", "copy", "work", "rights"]) for _ in range(3000)]
+    texts, expected = [" ".join(prose)], [None]
+    for name, text in sorted(whole.items()):
+        edited = [word for i, word in enumerate(text) for word in (["changed"] if i % 29 == 7 else [] if i % 41 == 3 else [word])]
+        for version in (text, text[:len(text) * 3 // 5], edited):
+            texts.append(" ".join(prose[:50] + version + prose[50:90]))
+            expected.append((name.split("-")[0], 50, 50 + len(version) - 1, 40 if version is edited else 8))
+    found = _labels(spark, texts)
+    assert found[0] == []
+    for i, (label, first, last, off) in enumerate(expected[1:], 1):
+        assert any(l == label and abs(a - first) <= off and abs(b - last) <= off for l, a, b in found[i]), (i, label, first, last, found[i])
+
+
+def test_words_in_another_order_are_no_licence(spark):
+    text = WORD.findall((licenses.LICENSE_TEXTS / "mit.txt").read_text().lower())
+    parts = [text[i:i + 12] for i in range(0, len(text), 12)]
+    random.Random(3).shuffle(parts)
+    assert not [s for s in _labels(spark, [" ".join(word for part in parts for word in part)])[0] if s[2] - s[1] > 30]
