@@ -6,7 +6,7 @@ texts. A run at word ``d`` of a document and word ``t`` of a wording votes for t
 diagonal ``d - t``, the place where the wording would start. Words that were added
 or left out shift the votes to a neighbouring diagonal; such diagonals are merged.
 At last the words of the span are compared with those of the wording. Everything is a
-DataFrame expression, and the texts are shuffled once.
+DataFrame expression.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopwise.llm.storage import stored
+
 #: The shortest sign of a licence: these words, one after the other.
 PHRASES = {
     "mit license": "mit",
@@ -100,7 +102,7 @@ def find_licenses(docs: DataFrame, license_texts: Path = LICENSE_TEXTS) -> DataF
     only a ``doc_id`` are searched each by itself. Other columns are ignored and
     an empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").dropDuplicates(_DOCUMENT)
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     wordings = _wordings(docs, license_texts)
     known = wordings.select(*_WORDING, F.posexplode(
         F.when(F.col("run") == SHORT_RUN, _runs(F.col("known"), SHORT_RUN)).otherwise(_runs(F.col("known"), LONG_RUN))).alias("t", "hash"))
@@ -109,7 +111,7 @@ def find_licenses(docs: DataFrame, license_texts: Path = LICENSE_TEXTS) -> DataF
         F.arrays_zip(_runs(F.col("w"), SHORT_RUN).alias("short"), _runs(F.col("w"), LONG_RUN).alias("long"))).alias("d", "at"))
     runs = places.select(*_DOCUMENT, "d", F.explode(F.array("at.short", "at.long")).alias("hash"))
     votes = (runs.join(F.broadcast(known), "hash").groupBy(*_DOCUMENT, *_WORDING, (F.col("d") - F.col("t")).alias("diagonal"))
-             .agg(F.count(F.lit(1)).alias("votes"), F.min("d").alias("first"), F.max("d").alias("last"))
+             .agg(F.count_distinct("d").alias("votes"), F.min("d").alias("first"), F.max("d").alias("last"))
              # Common phrases of licences stand on diagonals of their own, all over a long text.
              .where(F.col("votes") >= F.when(F.col("exact"), F.col("n_runs")).otherwise(F.least(F.col("n_runs") / 64, F.lit(4)))))
     by_place = Window.partitionBy(*_DOCUMENT, "wording").orderBy("diagonal")
@@ -120,17 +122,19 @@ def find_licenses(docs: DataFrame, license_texts: Path = LICENSE_TEXTS) -> DataF
               .agg(F.sum("votes").alias("votes"), F.min(end("first")).alias("first"), F.max(end("last")).alias("last")))
     coverage = F.least(F.lit(1.0), F.col("votes") / F.col("n_runs"))
     likely = merged.where((coverage >= F.when(F.col("run") == SHORT_RUN, NOTICE_COVERAGE).otherwise(TEXT_COVERAGE)) & (F.col("last.t") >= F.col("first.t")))
-    expected = F.slice("known", F.col("first.t") + 1, F.col("last.t") - F.col("first.t") + F.col("run"))
-    candidates = likely.join(F.broadcast(wordings.select("wording", "known")), "wording").groupBy(*_DOCUMENT).agg(F.collect_list(F.struct(
-        F.col("first.d").alias("first_word"), (F.col("last.d") + F.col("run") - 1).alias("last_word"), "label",
-        coverage.alias("coverage"), "exact", _letters(expected).alias("expected"))).alias("candidates"))
+    span = F.struct(F.col("first.d").alias("first_word"), (F.col("last.d") + F.col("run") - 1).alias("last_word"), "label",
+                    coverage.alias("coverage"), "exact", "wording", F.col("first.t").alias("from"), (F.col("last.t") + F.col("run")).alias("to"))
+    # Stored, the spans have a known size: while it is small they are sent to the texts, which then aren't shuffled.
+    candidates = stored(likely.groupBy(*_DOCUMENT).agg(F.collect_list(span).alias("candidates")), "license-spans")
+    letters = F.create_map(*(F.lit(x) for row in wordings.select("wording", _letters(F.col("known"))).collect() for x in row))
 
     def same_words(span: Column) -> Column:
-        allowed = F.floor(F.length(span["expected"]) * CHANGED).cast("int")
+        expected = F.substring(F.element_at(letters, span["wording"]), span["from"] + 1, span["to"] - span["from"])
         there = F.slice("w", span["first_word"] + 1, span["last_word"] - span["first_word"] + 1)
-        return span["exact"] | (F.call_function("levenshtein", _letters(there), span["expected"], allowed) >= 0)
+        allowed = F.floor((span["to"] - span["from"]) * CHANGED).cast("int")
+        return span["exact"] | (F.call_function("levenshtein", _letters(there), expected, allowed) >= 0)
 
-    # The texts come from the same shuffle as the runs, and both sides lie in it by document.
-    read = texts.join(candidates, _DOCUMENT, "left").select("doc_id", words(F.col("text")).alias("w"), "candidates")
-    spans = F.transform(F.filter(F.coalesce("candidates", F.array()), same_words), lambda span: span.dropFields("expected"))
-    return read.select("doc_id", F.size("w").cast("long").alias("n_words"), F.sort_array(spans).alias("spans"))
+    read = texts.join(candidates, _DOCUMENT, "left").select(*_DOCUMENT, words(F.col("text")).alias("w"), "candidates")
+    spans = F.transform(F.filter(F.coalesce("candidates", F.array()), same_words), lambda span: span.dropFields("wording", "from", "to"))
+    return (read.select(*_DOCUMENT, F.size("w").cast("long").alias("n_words"), F.sort_array(spans).alias("spans"))
+            .dropDuplicates(_DOCUMENT).drop("text_hash"))
