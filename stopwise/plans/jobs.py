@@ -21,6 +21,7 @@ from stopwise.operators import explain as XP
 from stopwise.operators import features as FT
 from stopwise.operators import forecast as FM
 from stopwise.operators import model as M
+from stopwise.operators import recorded as RD
 from stopwise.operators import reports as R
 from stopwise.operators import scenarios as X
 from stopwise.operators import service_days as SD
@@ -29,9 +30,10 @@ from stopwise.operators import untimed as U
 from stopwise.plans.workspace import data_version, run_dir, stored_path, stored_table
 from stopwise.sources import feed as S
 from stopwise.sources import feed_checks as C
-from stopwise.sources.delay_feed import read_delay_reports, report_quality
+from stopwise.sources.delay_feed import read_delay_history, read_delay_reports, report_quality
 from stopwise.sources.report_files import read_csv, write_csv, write_metrics
 from stopwise.streaming import delay_ingest as SI
+from stopwise.streaming import live_arrivals as LA
 from stopwise.streaming import scoring as SS
 
 EXAMPLE_ROUTE = "10000"
@@ -360,11 +362,27 @@ def service_day_events(spark: SparkSession, feed_dir: str, service_date: str = "
 def headways_by_date(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Trips, stop visits and headways of every route on every date of the feed, with untimed stops filled."""
     f = feed(spark, feed_dir)
-    events = stop_events(spark, feed_dir).select(*E.EVENT_KEY, "route_id", "stop_id", "service_id")
-    times = fill_untimed_stops(spark, feed_dir).select(*E.EVENT_KEY, "arrival_s")
-    path = run_dir(spark, "filled_events")
-    events.join(times, E.EVENT_KEY).write.parquet(path)
-    return SD.headways_by_date(spark.read.parquet(path), SD.running_services(f.calendar, f.calendar_dates))
+    return SD.headways_by_date(_filled_events(spark, feed_dir), SD.running_services(f.calendar, f.calendar_dates))
+
+
+def _filled_events(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stored events with route, stop, service and the arrival that untimed visits get from their neighbours."""
+    def build():
+        events = stop_events(spark, feed_dir).select(*E.EVENT_KEY, "route_id", "stop_id", "service_id")
+        return events.join(fill_untimed_stops(spark, feed_dir).select(*E.EVENT_KEY, "arrival_s"), E.EVENT_KEY)
+    return stored_table(spark, "filled_events", feed_dir, build)
+
+
+def segment_delay_gain(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Minutes lost or made up on each segment over all recorded days, to correct running times by."""
+    return RD.segment_delay_gain(stop_events(spark, feed_dir), read_delay_history(spark, feed_dir))
+
+
+def headway_regularity(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How evenly the vehicles of each route ran on each recorded day, against the timetable."""
+    f = feed(spark, feed_dir)
+    return RD.headway_regularity(_filled_events(spark, feed_dir), SD.running_services(f.calendar, f.calendar_dates),
+                                 read_delay_history(spark, feed_dir))
 
 
 def delay_batch_run(spark: SparkSession, feed_dir: str, top_n: int = 5) -> DataFrame:
@@ -752,6 +770,14 @@ def ingest_delay_reports(spark: SparkSession, feed_dir: str) -> DataFrame:
     return SI.read_settled(spark, f"{root}/table")
 
 
+def live_arrivals(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Expected arrival at every scheduled stop, after the delay reports were read as a stream to the end."""
+    root = run_dir(spark, "live_arrivals")
+    LA.create_table(_filled_events(spark, feed_dir), f"{root}/table")
+    LA.start_updates(SI.report_stream(spark, feed_dir), f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return LA.read_arrivals(spark, f"{root}/table")
+
+
 def score_events_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Score the stored training table read as a stream with the saved bundle."""
     _, path = model_bundle(spark, feed_dir)

@@ -25,6 +25,12 @@ def read_delay_reports(spark: SparkSession, feed_dir: str) -> DataFrame:
     return conform_reports(spark.read.parquet(f"{feed_dir.rstrip('/')}/delay_reports.parquet"))
 
 
+def read_delay_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The recorded delays of past service days; ``service_date`` is ``yyyyMMdd`` text."""
+    return spark.read.parquet(f"{feed_dir.rstrip('/')}/delay_history.parquet").select(
+        F.col("service_date").cast("string"), F.col("trip_id").cast("string"), F.col("stop_sequence").cast("int"), F.col("delay_minutes").cast("int"))
+
+
 def distinct_reports(reports: DataFrame) -> DataFrame:
     """One row per report_id; re-deliveries repeat the whole row, so any copy will do.
 

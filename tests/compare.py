@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-FEED_TABLES = ["routes", "stops", "trips", "stop_times", "calendar", "calendar_dates", "delay_reports"]
+FEED_TABLES = ["routes", "stops", "trips", "stop_times", "calendar", "calendar_dates", "delay_reports", "delay_history"]
 
 
 def data_dir(name: str) -> str:
