@@ -69,9 +69,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2
                 yield from windows.add(shard.column("doc_id").to_numpy(), terms, order)
         yield from windows.close()
 
+    # Sorting by range reads its input twice, so the terms are kept.
+    routed = stored(tokens.mapInArrow(route, f"{_TOKENS}, first_term int, second_term int"), "packing-terms")
     order = ["first_term", "second_term", "doc_id"]
-    return (tokens.mapInArrow(route, f"{_TOKENS}, first_term int, second_term int")
-            .repartitionByRange(*order).sortWithinPartitions(*order, "ids").mapInArrow(pack, _PIECES))
+    return (routed.repartitionByRange(*order).sortWithinPartitions(*order, "ids").mapInArrow(pack, _PIECES))
 
 
 def _tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
