@@ -50,7 +50,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2
     """
     vocabulary = Tokenizer.from_file(tokenizer)
     dtype, size = id_type(vocabulary), vocabulary.get_vocab_size(with_added_tokens=True)
-    tokens = stored(_tokenize(docs, tokenizer, end_id), "packing-tokens")
+    tokens = stored(_tokenize(docs, tokenizer, end_id), "packing-tokens", "zstd")
     weights = _Weights(dtype, *_term_statistics(tokens, dtype, size))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +70,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2
         yield from windows.close()
 
     # Sorting by range reads its input twice, so the terms are kept.
-    routed = stored(tokens.mapInArrow(route, f"{_TOKENS}, first_term int, second_term int"), "packing-terms")
+    routed = stored(tokens.mapInArrow(route, f"{_TOKENS}, first_term int, second_term int"), "packing-terms", "zstd")
     order = ["first_term", "second_term", "doc_id"]
     return (routed.repartitionByRange(*order).sortWithinPartitions(*order, "ids").mapInArrow(pack, _PIECES))
 
