@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from stopwise.operators.transfers import transfer_pairs
+from stopwise.operators.transfers import _match_table, cap_transfer_pairs, transfer_pairs
 
 EVENTS = ("trip_id string, stop_sequence int, stop_id string, route_id string, arrival_s bigint, "
           "departure_s bigint, arrival_hour int, is_peak_hour int, delay_minutes int")
@@ -82,3 +82,19 @@ def test_window_ends_are_inclusive(spark):
     got = {(r["in_trip_id"], r["out_trip_id"]) for r in transfer_pairs(_ev(spark, rows), "first_eligible").collect()}
     assert ("A", "B") in got and ("C", "D") in got
     assert transfer_pairs(_ev(spark, rows), "nearest").where(F.col("in_trip_id") == "A").count() == 0
+
+
+def test_few_departures_are_sent_twice(spark):
+    rows = [(f"t{i}", 1, "S", "R", 97 * i, 97 * i + 30, 0, 0, 0) for i in range(800)]
+    departures = _match_table(_ev(spark, rows), 0, 1200).where("_kind = 0")
+    assert 800 <= departures.count() < 900
+
+
+def test_capped_pairs_are_those_of_the_first_stops(spark):
+    rows = [(f"{stop}{i}", 1, stop, "R", 300 * i, 300 * i, 0, 0, i) for stop in "ABC" for i in range(4)]
+    events = _ev(spark, rows)
+    for mode in ("nearest", "first_eligible"):
+        pairs = transfer_pairs(events, mode)
+        at_a = pairs.where("stop_id = 'A'").count()
+        want = {tuple(r) for r in pairs.where("stop_id != 'C'").collect()}
+        assert {tuple(r) for r in cap_transfer_pairs(events, at_a + 1, mode).select(pairs.columns).collect()} == want
