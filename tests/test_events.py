@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopwise.functions.clock import clock_seconds
-from stopwise.operators.events import build_stop_events, day_events, stop_headways
+from stopwise.operators.events import build_day_events, build_stop_events, day_events, stop_headways
 from tests import feeds
 
 
@@ -54,6 +54,8 @@ def test_events_of_one_service_day(spark):
         "stop_sequence = 1").collect()}
     assert trips("2026-03-04") == {"l1": (0, 0)} and trips("2026-03-05") == {"l2": (0, 0)}
     assert trips("2026-03-07") == {"m1": (0, 1)} and trips("2026-04-01") == {}
+    for date in ("2026-03-04", "2026-03-05", "2026-03-07"):
+        assert set(build_day_events(st, t, r, s, calendar, changes, date).collect()) == set(day_events(events, calendar, changes, date).collect())
 
 
 def test_edge_rows(spark):
