@@ -32,10 +32,10 @@ def _bucket(buckets: int):
 
 
 def _write(visits: DataFrame, table_dir: str, buckets: int, batch_id: int) -> None:
-    """Write whole buckets as a new version, then make it the current one."""
+    """Write whole buckets, each of which lies in one partition, as a new version, then make it the current one."""
     version = f"{batch_id}-{uuid.uuid4().hex}"
     path = f"{table_dir}/versions/{version}"
-    visits.withColumn("bucket", _bucket(buckets)).repartition("bucket").write.partitionBy("bucket").parquet(path)
+    visits.write.partitionBy("bucket").parquet(path)
     written = visits.sparkSession.read.parquet(path).select("bucket").distinct()
     written.select(F.lit(batch_id).cast("bigint").alias("batch"), F.lit(version).alias("version"), "bucket",
                    F.lit(buckets).alias("buckets")).coalesce(1).write.mode("append").parquet(f"{table_dir}/current")
@@ -44,7 +44,8 @@ def _write(visits: DataFrame, table_dir: str, buckets: int, batch_id: int) -> No
 def create_table(visits: DataFrame, table_dir: str, buckets: int = BUCKETS) -> None:
     """Start a table in a new folder from the visits with their scheduled ``arrival_s``; no delay is known yet."""
     latest = "struct<observed_at: timestamp, report_id: bigint, delay_minutes: int>"
-    _write(visits.select(*EVENT_KEY, "arrival_s", F.lit(None).cast(latest).alias("latest"), F.lit(None).cast("int").alias("delay_minutes"),
+    placed = visits.select(*EVENT_KEY, "arrival_s", _bucket(buckets).alias("bucket")).repartition("bucket")
+    _write(placed.select("*", F.lit(None).cast(latest).alias("latest"), F.lit(None).cast("int").alias("delay_minutes"),
                          F.lit(None).cast("int").alias("reported_sequence")), table_dir.rstrip("/"), buckets, _FIRST)
 
 
@@ -55,20 +56,26 @@ def _versions(spark: SparkSession, table_dir: str) -> dict[int, str]:
 
 
 def update(reports: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Bring the trips of some reports up to date. Reports on visits that aren't scheduled are ignored."""
+    """Bring the trips of some reports up to date. Reports on visits that aren't scheduled are ignored.
+
+    Visits and reports are sent to their buckets together, once; all else happens there.
+    """
     spark, table_dir = reports.sparkSession, table_dir.rstrip("/")
     buckets = spark.read.parquet(f"{table_dir}/current").first().buckets
-    news = (reports.where(F.col("delay_minutes").isNotNull()).groupBy(*EVENT_KEY)
-            .agg(F.max(F.struct("observed_at", "report_id", "delay_minutes")).alias("reported")))
+    news = reports.where(F.col("delay_minutes").isNotNull() & F.col("trip_id").isNotNull()).select(
+        *EVENT_KEY, F.struct("observed_at", "report_id", "delay_minutes").alias("latest"), _bucket(buckets).alias("bucket"))
     versions = _versions(spark, table_dir)
-    touched = [versions[row.bucket] for row in news.select(_bucket(buckets).alias("bucket")).distinct().collect() if row.bucket in versions]
+    touched = [versions[row.bucket] for row in news.select("bucket").distinct().collect() if row.bucket in versions]
     if not touched:
         return
-    so_far = Window.partitionBy("trip_id").orderBy("stop_sequence")
+    so_far = Window.partitionBy("bucket", "trip_id").orderBy("stop_sequence")
     known = F.last(F.when(F.col("latest").isNotNull(), F.struct("latest.delay_minutes", "stop_sequence")), ignorenulls=True).over(so_far)
-    visits = spark.read.parquet(*touched).join(news, EVENT_KEY, "left").select(
-        *EVENT_KEY, "arrival_s", F.greatest("latest", "reported").alias("latest"))
-    _write(visits.withColumn("known", known).select(*EVENT_KEY, "arrival_s", "latest", "known.delay_minutes",
+    scheduled = spark.read.parquet(*touched).select(
+        *EVENT_KEY, "latest", _bucket(buckets).alias("bucket"), "arrival_s", F.lit(True).alias("scheduled"))
+    visits = (scheduled.unionByName(news, allowMissingColumns=True).repartition("bucket").groupBy("bucket", *EVENT_KEY)
+              .agg(F.max("latest").alias("latest"), F.max("arrival_s").alias("arrival_s"), F.max("scheduled").alias("scheduled"))
+              .where("scheduled"))
+    _write(visits.withColumn("known", known).select("bucket", *EVENT_KEY, "arrival_s", "latest", "known.delay_minutes",
                                                     F.col("known.stop_sequence").alias("reported_sequence")), table_dir, buckets, batch_id)
 
 

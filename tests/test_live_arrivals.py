@@ -1,9 +1,12 @@
 """The table of expected arrivals, with small made-up reports."""
 
 import datetime
+import shutil
 
 from pyspark.sql import functions as F
 
+from stopwise.plans import jobs
+from stopwise.plans.workspace import stored_path
 from stopwise.sources.delay_feed import DELAY_REPORT_SCHEMA
 from stopwise.streaming import live_arrivals as LA
 from stopwise.streaming.delay_ingest import report_stream
@@ -56,3 +59,9 @@ def test_a_stopped_stream_goes_on_where_it_was(spark, scratch):
     assert arrivals(spark, f"{scratch}/table") == EXPECTED
     batches = spark.read.parquet(f"{scratch}/table/current").agg(F.max("batch")).first()[0]
     assert batches == 1
+
+
+def test_no_event_table_is_made_for_arrivals(spark, smoke_dir, scratch):
+    feed = shutil.copytree(smoke_dir, f"{scratch}/feed")
+    assert jobs.live_arrivals(spark, feed).count() > 0
+    assert stored_path(spark, "stop_events", feed) is None and stored_path(spark, "labelled_events", feed) is None
