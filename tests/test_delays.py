@@ -101,3 +101,10 @@ def test_a_report_that_arrives_days_late_is_settled_and_folding_changes_nothing(
 
 def _fields(spark):
     return spark.createDataFrame([], DELAY_REPORT_SCHEMA).schema
+
+
+def test_a_visit_without_reports_has_no_observed_delay(spark):
+    events = spark.createDataFrame([("t1", 1, 0), ("t1", 2, 60)], "trip_id string, stop_sequence int, arrival_s bigint")
+    settled = settle_delays(spark.createDataFrame(REPORTS, DELAY_REPORT_SCHEMA))
+    found = label_events(events, settled, observed="seen").orderBy("stop_sequence").select("delay_minutes", "seen").collect()
+    assert [tuple(r) for r in found] == [(4, 4), (0, None)]
