@@ -122,3 +122,15 @@ def test_isotonic_calibration_reads_a_bounded_number_of_scores(spark, monkeypatc
     assert len(fitted.boundaries) <= 16
     scores = [r.delay_risk for r in M.calibrated(fitted, rows).orderBy("raw_score").collect()]
     assert scores == sorted(scores) and scores[0] < 0.1 and scores[-1] > 0.9
+
+
+def test_folds_are_even_among_the_rows_that_are_taken(spark, monkeypatch):
+    monkeypatch.setattr(FT, "TRAINING_CAP", 300)
+    monkeypatch.setattr(FT.stratified_cap, "__defaults__", ("delay_target", 300, FT.DEFAULT_SEED))
+    rows = spark.range(3000).select(
+        F.col("id").cast("string").alias("trip_id"), F.lit(1).alias("stop_sequence"), (F.col("id") % 4 == 0).cast("int").alias("delay_target"),
+        F.lit(False).alias("is_test"), F.lit(False).alias("is_valid"), F.lit(1.0).alias("weight"),
+        F.array(*[F.col("id").cast("double")] * len(FT.FEATURES)).alias("features"))
+    taken, _ = M.boosting_rows(rows)
+    sizes = [r["count"] for r in taken.groupBy("fold").count().collect()]
+    assert sum(sizes) == 300 and max(sizes) - min(sizes) <= 2
