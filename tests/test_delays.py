@@ -108,3 +108,10 @@ def test_a_visit_without_reports_has_no_observed_delay(spark):
     settled = settle_delays(spark.createDataFrame(REPORTS, DELAY_REPORT_SCHEMA))
     found = label_events(events, settled, observed="seen").orderBy("stop_sequence").select("delay_minutes", "seen").collect()
     assert [tuple(r) for r in found] == [(4, 4), (0, None)]
+
+
+def test_latest_delays_are_the_settled_ones(spark):
+    from stopwise.operators.delays import latest_delays
+    reports = spark.createDataFrame(REPORTS, DELAY_REPORT_SCHEMA)
+    want = settle_delays(reports).select("trip_id", "stop_sequence", "delay_minutes").collect()
+    assert want and sorted(map(tuple, latest_delays(reports).collect())) == sorted(map(tuple, want))

@@ -137,3 +137,22 @@ def test_missing_transfer_columns_are_named(spark):
     df = spark.createDataFrame([("t", 1)], "trip_id string, stop_sequence int")
     with pytest.raises(MissingColumnsError, match="arrival_s"):
         transfer_pairs(df)
+
+
+def test_row_features_are_made_again_from_the_stored_columns(spark, smoke_dir):
+    from stopwise.operators.events import EVENT_COLUMNS, ROW_FEATURES, add_row_features, build_stop_events
+    from stopwise.sources.feed import read_feed
+    f = read_feed(spark, smoke_dir)
+    events = build_stop_events(f.stop_times, f.trips, f.routes, f.stops).cache()
+    again = add_row_features(events.drop(*ROW_FEATURES))
+    assert again.columns == EVENT_COLUMNS and again.dtypes == events.dtypes
+    assert events.exceptAll(again).count() == 0 and again.count() == events.count()
+    events.unpersist()
+
+
+def test_stored_events_leave_out_what_follows_from_other_columns(spark, smoke_dir):
+    from stopwise.plans import jobs
+    from stopwise.plans.workspace import stored_path
+    jobs.align_features(spark, smoke_dir)
+    stored = spark.read.parquet(stored_path(spark, "labelled_events", smoke_dir)).columns
+    assert not {"speed_kmh", "speed_normalized", "actual_arrival_s", "arrival_hour", "delay_risk"} & set(stored)
