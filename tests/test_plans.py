@@ -1,6 +1,7 @@
 """Physical plans of the heavy jobs: no Python in the hot path, no single-task exchange, pruned scans."""
 
 import re
+import shutil
 
 import pytest
 
@@ -8,6 +9,8 @@ from stopwise.operators.delays import label_events, settle_delays
 from stopwise.operators.events import build_stop_events
 from stopwise.operators.features import stratified_split
 from stopwise.operators.transfers import transfer_pairs
+from stopwise.plans import jobs
+from stopwise.plans.workspace import stored_path
 from stopwise.sources.delay_feed import read_delay_reports
 from stopwise.sources.feed import read_feed
 
@@ -64,3 +67,15 @@ def test_labels_join_without_shuffling_the_events(spark, smoke_dir):
 def test_splits_do_not_shuffle_the_rows(spark):
     rows = spark.range(100).selectExpr("cast(id as string) trip_id", "1 stop_sequence", "cast(id % 2 as int) delay_target", "id * 0.5 feature")
     assert "Exchange hashpartitioning" not in _plan(stratified_split(rows)) and "Exchange range" not in _plan(stratified_split(rows))
+
+
+def test_reports_need_no_headways(spark, smoke_dir):
+    plan = _plan(jobs._new_labelled_events(spark, smoke_dir).select(*jobs.SCORED_COLUMNS))
+    assert "hashpartitioning(trip_id" in plan and "hashpartitioning(route_id" not in plan and "headway" not in plan
+
+
+def test_reports_store_only_what_they_read(spark, smoke_dir, scratch):
+    feed = shutil.copytree(smoke_dir, f"{scratch}/feed")
+    jobs.route_events(spark, feed)
+    assert stored_path(spark, "labelled_events", feed) is None
+    assert spark.read.parquet(stored_path(spark, "scored_events", feed)).columns == jobs.SCORED_COLUMNS
