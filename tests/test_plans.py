@@ -79,3 +79,10 @@ def test_reports_store_only_what_they_read(spark, smoke_dir, scratch):
     jobs.route_events(spark, feed)
     assert stored_path(spark, "labelled_events", feed) is None
     assert spark.read.parquet(stored_path(spark, "scored_events", feed)).columns == jobs.SCORED_COLUMNS
+
+
+def test_transfers_are_matched_without_headways_or_stored_events(spark, smoke_dir, scratch):
+    feed = shutil.copytree(smoke_dir, f"{scratch}/feed")
+    plan = _plan(jobs.transfer_reliability(spark, feed))
+    assert "hashpartitioning(route_id" not in plan
+    assert stored_path(spark, "labelled_events", feed) is None
