@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from stopwise.llm import language
@@ -42,6 +43,17 @@ def test_documents_in_a_language_that_was_not_learned_are_dropped(spark):
     assert {r.doc_id for r in language.keep_recognised(docs).collect()} == set(range(400))
 
 
+def test_every_labelled_document_is_learned_from(spark):
+    # Made-up texts of random words.
+    draw = random.Random(4)
+    texts = [" ".join(draw.choice(WORDS["de"].split()) for _ in range(5)) for _ in range(1500)]
+    docs = documents(spark, texts, lang=["de"] * len(texts))
+    learned = [r.text for r in docs.where(~language.held_out(F.col("doc_id"))).collect()]
+    expected = language.Profile.of(np.mean([language.frequencies(text) for text in learned], 0))
+    assert len(learned) > 1000
+    assert np.allclose(language.train_recogniser(docs).profiles["de"].weights, expected.weights, atol=2e-3)
+
+
 def test_without_labels_no_language_is_known(spark):
     docs = documents(spark, ["some text", None])
     assert {r.lang_pred for r in language.predict(docs, language.train(docs)).collect()} == {"und"}
